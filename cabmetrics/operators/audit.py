@@ -14,9 +14,15 @@ from cabmetrics.functions.time import year_month
 from cabmetrics.operators.filters import filter_month
 from cabmetrics.schema import DAY, IDENTITY, VERSION
 
-# Relative standard deviation of the HyperLogLog estimates: 0.5 %, so an estimate strays
-# more than 3 % only at six standard deviations.
-APPROX_RSD = 0.005
+# Size of the HyperLogLog sketches, as log2 of the number of buckets. At 16 the relative
+# standard error is about 0.4 %, so an estimate strays 3 % only at seven standard errors;
+# small groups stay in the sketch's exact list mode. A sketch is about 32 KiB per group.
+SKETCH_LG_K = 16
+
+
+def approx_distinct(*cols: str) -> F.Column:
+    """Estimated number of distinct value tuples of ``cols`` in a group."""
+    return F.hll_sketch_estimate(F.hll_sketch_agg(F.xxhash64(*cols), SKETCH_LG_K)).cast("double")
 
 
 def monthly_counts(df: DataFrame, yyyymm: int | None = None) -> DataFrame:
@@ -35,15 +41,14 @@ def dedup_audit(df: DataFrame) -> DataFrame:
     )
 
 
-def approx_dedup_audit(df: DataFrame, rsd: float = APPROX_RSD) -> DataFrame:
-    """Per pickup month: exact stored rows, estimated distinct identities and duplicates."""
-    identity = F.xxhash64(*IDENTITY)
+def approx_dedup_audit(df: DataFrame) -> DataFrame:
+    """Per pickup month: exact stored rows, estimated distinct identities and duplicates.
+
+    Sketches merge map-side, so the only shuffle carries one sketch per month per task.
+    """
     return (
         df.groupBy(year_month(DAY).alias("month"))
-        .agg(
-            F.count(F.lit(1)).alias("stored"),
-            F.approx_count_distinct(identity, rsd).cast("double").alias("unique_estimate"),
-        )
+        .agg(F.count(F.lit(1)).alias("stored"), approx_distinct(*IDENTITY).alias("unique_estimate"))
         .withColumn("duplicates_estimate", F.col("stored") - F.col("unique_estimate"))
     )
 

@@ -1,6 +1,6 @@
 """Estimated measures for tables too large for exact distinct counts or sorts.
 
-Distinct counts use HyperLogLog sketches (``approx_count_distinct``), quantiles use
+Distinct counts use HyperLogLog sketches (``hll_sketch_agg``), quantiles use
 Greenwald-Khanna summaries (``percentile_approx``); both merge map-side, so no group's rows
 are ever gathered in one place. The heavy-hitter view counts per pickup zone id with a
 map-side combine: zone ids are few, so the count is exact at no extra cost.
@@ -32,9 +32,7 @@ def approx_dedup_audit(spark: SparkSession, root: str) -> DataFrame:
 def approx_distinct_routes(spark: SparkSession, root: str) -> DataFrame:
     """Estimated distinct (pickup id, drop-off id) pairs per pickup borough."""
     return _final(spark, root).groupBy("pickup_borough").agg(
-        F.approx_count_distinct(F.struct("PULocationID", "DOLocationID"), audit.APPROX_RSD)
-        .cast("double")
-        .alias("routes_estimate")
+        audit.approx_distinct("PULocationID", "DOLocationID").alias("routes_estimate")
     )
 
 
