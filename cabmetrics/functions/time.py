@@ -8,7 +8,7 @@ field functions instead.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from cabmetrics.schema import PICKUP
@@ -45,9 +45,25 @@ def hour_of_day(ts: Column | str = PICKUP) -> Column:
     return F.lpad(F.hour(_col(ts)).cast("string"), 2, "0")
 
 
+# Session time zones in which converting a wall-clock time to an instant and back is exact.
+UTC_ZONES = frozenset({"UTC", "Etc/UTC", "GMT", "Etc/GMT", "Z", "+00:00", "Zulu", "UCT"})
+
+
+def _session_zone() -> str | None:
+    spark = SparkSession.getActiveSession()
+    return spark.conf.get("spark.sql.session.timeZone") if spark is not None else None
+
+
 def truncate_to_second(ts: Column | str) -> Column:
-    """Drop the fraction of a second from a wall-clock timestamp, keeping TIMESTAMP_NTZ."""
+    """Drop the fraction of a second from a wall-clock timestamp, keeping TIMESTAMP_NTZ.
+
+    In a UTC session ``date_trunc`` is exact and cheapest. Elsewhere the timestamp is rebuilt
+    from its fields, because ``date_trunc`` passes through the session zone and would move
+    wall-clock times that fall in a daylight-saving gap.
+    """
     t = _col(ts)
+    if _session_zone() in UTC_ZONES:
+        return F.date_trunc("second", t).cast("timestamp_ntz")
     return F.make_timestamp_ntz(
         F.year(t), F.month(t), F.dayofmonth(t), F.hour(t), F.minute(t), F.second(t)
     )

@@ -215,17 +215,26 @@ class MetricsView:
         grouped = df.groupingSets([[c] for c in distinct_cols], *distinct_cols).agg(
             F.grouping_id().alias("_gid"), *[m.column() for m in ms]
         )
-        parts = []
-        for d in ds:
-            i = distinct_cols.index(d.column)
-            gid = (1 << n) - 1 - (1 << (n - 1 - i))
-            parts.append(
-                grouped.where(F.col("_gid") == gid).select(
-                    F.lit(d.name).alias("dimension"),
-                    F.col(d.column).cast("string").alias("value"),
-                    *[F.col(m.name) for m in ms],
-                )
+
+        def gid(column: str) -> int:
+            return (1 << n) - 1 - (1 << (n - 1 - distinct_cols.index(column)))
+
+        measures_out = [F.col(m.name) for m in ms]
+        if len(distinct_cols) == len(cols):
+            # one dimension per grouped column: label each group in the same pass
+            name = F.lit(None).cast("string")
+            value = F.lit(None).cast("string")
+            for d in reversed(ds):
+                hit = F.col("_gid") == gid(d.column)
+                name = F.when(hit, F.lit(d.name)).otherwise(name)
+                value = F.when(hit, F.col(d.column).cast("string")).otherwise(value)
+            return grouped.select(name.alias("dimension"), value.alias("value"), *measures_out)
+        parts = [
+            grouped.where(F.col("_gid") == gid(d.column)).select(
+                F.lit(d.name).alias("dimension"), F.col(d.column).cast("string").alias("value"), *measures_out
             )
+            for d in ds
+        ]
         out = parts[0]
         for p in parts[1:]:
             out = out.unionByName(p)

@@ -16,6 +16,21 @@ from cabmetrics.sources.landing import Landing
 from cabmetrics.sources.zones import zone_lookup
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan that yields fewer partitions than the session has cores.
+
+    A small table in one Parquet row group is read by a single task, and every projection
+    after it (enrichment, partial aggregation) would run on one core. Large inputs split
+    into many partitions on their own and pass through unchanged. Rows are dealt round-robin,
+    so columns a query does not read are pruned before the exchange and a hot zone id does
+    not pile up in one partition.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores)
+
+
 class Warehouse:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
@@ -24,18 +39,19 @@ class Warehouse:
     def path(self, table: str) -> str:
         return f"{self.root}/{table}.parquet"
 
-    def table(self, table: str) -> DataFrame:
-        return self.spark.read.parquet(self.path(table))
+    def table(self, table: str, spread_small: bool = False) -> DataFrame:
+        df = self.spark.read.parquet(self.path(table))
+        return spread(df) if spread_small else df
 
     @property
     def trips(self) -> DataFrame:
         """Landed trips in the older file layout."""
-        return self.table("trip_records")
+        return self.table("trip_records", spread_small=True)
 
     @property
     def recent_trips(self) -> DataFrame:
         """Landed trips in the newer file layout."""
-        return self.table("trip_records_recent")
+        return self.table("trip_records_recent", spread_small=True)
 
     @property
     def landing(self) -> Landing:
@@ -54,7 +70,7 @@ class Warehouse:
     @property
     def stored(self) -> DataFrame:
         """The serving table as stored, in serving column order."""
-        return self.table("stored_trips").select(*SERVING_COLUMNS)
+        return self.table("stored_trips", spread_small=True).select(*SERVING_COLUMNS)
 
     @property
     def ledger(self) -> DataFrame:

@@ -65,6 +65,18 @@ def test_wall_clock_functions_ignore_session_zone(spark, zone):
         spark.conf.set("spark.sql.session.timeZone", old)
 
 
+@pytest.mark.parametrize("zone", ["UTC", "America/New_York"])
+def test_truncation_both_paths(spark, zone):
+    old = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", zone)
+    try:
+        df = spark.sql("SELECT timestamp_ntz'2024-03-10 02:30:15.700' AS t, timestamp_ntz'1900-01-01 00:00:00.5' AS u")
+        row = df.select(truncate_to_second("t"), truncate_to_second("u")).first()
+        assert tuple(row) == (datetime(2024, 3, 10, 2, 30, 15), datetime(1900, 1, 1, 0, 0, 0))
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)
+
+
 def test_bucket_rejects_sub_hour(spark):
     with pytest.raises(ValueError):
         bucket_start("t", "minute")
