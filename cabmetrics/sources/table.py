@@ -26,12 +26,26 @@ def _layout(df: DataFrame) -> DataFrame:
     The rebalance hint lets adaptive execution split a hot day over several tasks and merge
     small days, so one busy day never lands on a single task; each file stays sorted.
     """
-    return df.select(*SERVING_COLUMNS).hint("rebalance", DAY).sortWithinPartitions(DAY, *IDENTITY)
+    rest = [c for c in IDENTITY if c != DAY]
+    return df.select(*SERVING_COLUMNS).hint("rebalance", DAY).sortWithinPartitions(DAY, *rest)
 
 
-def write_partitioned(df: DataFrame, path: str, mode: str = "append", dynamic: bool = False) -> None:
-    """Write serving rows as Snappy Parquet, one folder per pickup day."""
-    writer = _layout(df).write.mode(mode).option("compression", "snappy").partitionBy(DAY)
+def write_partitioned(
+    df: DataFrame,
+    path: str,
+    mode: str = "append",
+    dynamic: bool = False,
+    observation: Observation | None = None,
+) -> None:
+    """Write serving rows as Snappy Parquet, one folder per pickup day.
+
+    With ``observation``, the rows written are counted under ``rows`` in the write's final
+    stage, whose task results count once even when tasks or executors are lost and rerun.
+    """
+    laid_out = _layout(df)
+    if observation is not None:
+        laid_out = laid_out.observe(observation, F.count(F.lit(1)).alias("rows"))
+    writer = laid_out.write.mode(mode).option("compression", "snappy").partitionBy(DAY)
     if mode == "overwrite":
         writer = writer.option("partitionOverwriteMode", "dynamic" if dynamic else "static")
     writer.parquet(path)
@@ -83,11 +97,8 @@ class ServingTable:
         With ``observation``, the number of rows written is recorded under ``rows`` during the
         write itself.
         """
-        rows = df.select(*SERVING_COLUMNS)
-        if observation is not None:
-            rows = rows.observe(observation, F.count(F.lit(1)).alias("rows"))
         with fs.exclusive(self.spark, self.lock_path):
-            write_partitioned(rows, self.path, mode="append")
+            write_partitioned(df, self.path, mode="append", observation=observation)
 
     def compact(self, days: Iterable[date] | DataFrame | None = None) -> DataFrame:
         """Rewrite chosen day partitions (all by default) to one row per identity.
