@@ -24,11 +24,12 @@ from cabmetrics.operators.dedup import latest
 from cabmetrics.operators.enrich import enrich_for_serving
 from cabmetrics.plans.enrichment import DEFAULT_CLOCK
 from cabmetrics.plans.warehouse import Warehouse
-from cabmetrics.schema import DAY, SERVING_COLUMNS, SOURCE_FILE, VERSION
+from cabmetrics.schema import DAY, SOURCE_FILE, VERSION
 from cabmetrics.sources import fs
-from cabmetrics.sources.landing import Landing, file_month
+from cabmetrics.sources.landing import Landing, file_month, file_name
 from cabmetrics.sources.ledger import Ledger
-from cabmetrics.sources.table import ServingTable, write_partitioned
+from cabmetrics.sources.table import ServingTable
+from cabmetrics.sources.zones import broadcast_if_small
 
 FIRST_MONTH = 201301
 # "Today" of the sample dataset, used by the jobs below unless given another day.
@@ -194,8 +195,6 @@ def backfill(
 
 
 def _file_names(months: Iterable[int]) -> list[str]:
-    from cabmetrics.sources.landing import file_name
-
     return [file_name(m) for m in months]
 
 
@@ -233,8 +232,8 @@ def _rows_per_month(raw: DataFrame, lookup: DataFrame) -> list[tuple[int, int]]:
     do = fan.select(F.col("zone_id").alias("_do"), F.col("_m").alias("_md"))
     per_pair = raw.groupBy(SOURCE_FILE, "PULocationID", "DOLocationID").agg(F.count(F.lit(1)).alias("_n"))
     weighted = (
-        per_pair.join(F.broadcast(pu), per_pair["PULocationID"] == pu["_pu"], "left")
-        .join(F.broadcast(do), per_pair["DOLocationID"] == do["_do"], "left")
+        per_pair.join(broadcast_if_small(pu), per_pair["PULocationID"] == pu["_pu"], "left")
+        .join(broadcast_if_small(do), per_pair["DOLocationID"] == do["_do"], "left")
         .select(
             file_month(SOURCE_FILE).alias("month"),
             (F.col("_n") * F.coalesce("_mp", F.lit(1)) * F.coalesce("_md", F.lit(1))).alias("_rows"),
@@ -287,19 +286,3 @@ PENDING_MONTHS_SQL = """
 SELECT CAST(strftime(d, '%Y%m') AS INTEGER) AS month
 FROM range(DATE '2013-01-01', DATE '2024-04-01' + INTERVAL 1 MONTH, INTERVAL 1 MONTH) AS t(d)
 WHERE CAST(strftime(d, '%Y%m') AS INTEGER) NOT IN (SELECT month FROM load_ledger)"""
-
-__all__ = [
-    "LoadResult",
-    "FutureMonthError",
-    "SERVING_COLUMNS",
-    "appended_rows",
-    "backfill",
-    "catch_up",
-    "etl_month",
-    "load_month",
-    "load_next",
-    "next_pending_month",
-    "pending_months",
-    "rebuild",
-    "write_partitioned",
-]

@@ -20,14 +20,26 @@ from cabmetrics.schema import DAY, IDENTITY, SERVING_COLUMNS, SERVING_SCHEMA, se
 from cabmetrics.sources import fs
 
 
+# Without adaptive execution, each day is spread over this many hash buckets of the identity.
+DAY_SPREAD_WITHOUT_AQE = 16
+
+
 def _layout(df: DataFrame) -> DataFrame:
     """Rows ready for a day-partitioned write: balanced by day, sorted by identity.
 
     The rebalance hint lets adaptive execution split a hot day over several tasks and merge
-    small days, so one busy day never lands on a single task; each file stays sorted.
+    small days, so one busy day never lands on a single task; each file stays sorted. If
+    adaptive execution is off, a day is instead spread over a fixed number of identity hash
+    buckets.
     """
     rest = [c for c in IDENTITY if c != DAY]
-    return df.select(*SERVING_COLUMNS).hint("rebalance", DAY).sortWithinPartitions(DAY, *rest)
+    rows = df.select(*SERVING_COLUMNS)
+    if str(rows.sparkSession.conf.get("spark.sql.adaptive.enabled", "true")).lower() == "true":
+        rows = rows.hint("rebalance", DAY)
+    else:
+        bucket = F.pmod(F.xxhash64(*rest), F.lit(DAY_SPREAD_WITHOUT_AQE))
+        rows = rows.repartition(F.col(DAY), bucket)
+    return rows.sortWithinPartitions(DAY, *rest)
 
 
 def write_partitioned(

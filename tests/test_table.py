@@ -95,3 +95,14 @@ def test_replace_swaps_contents(spark, workdir, golden_rows):
     table.replace(golden_rows.where(F.col("PULocationID") == 3))
     assert table.read(final=False).count() == 1
     assert fs.list_names(spark, table.path, "pickup_datetime=*") == ["pickup_datetime=2013-01-03"]
+
+
+def test_append_without_adaptive_execution(spark, workdir, golden_rows):
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        table = ServingTable(spark, f"{workdir}/t")
+        table.create()
+        table.append(golden_rows)
+        assert table.read(final=False).count() == 7
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
