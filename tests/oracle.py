@@ -1,7 +1,6 @@
 """Compare Spark results with DuckDB statements over the same Parquet tables."""
 
 import datetime as dt
-import math
 
 import duckdb
 

@@ -1,7 +1,6 @@
 """Estimates against exact answers computed by brute force on the same rows."""
 
 import pytest
-from pyspark.sql import functions as F
 
 from cabmetrics.functions.time import year_month
 from cabmetrics.operators.dedup import latest

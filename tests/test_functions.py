@@ -1,7 +1,6 @@
 from datetime import date, datetime, timezone
 
 import pytest
-from pyspark.sql import functions as F
 
 from cabmetrics.functions import (
     bucket_start,
