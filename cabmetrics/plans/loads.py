@@ -213,7 +213,7 @@ def rebuild(
     v = version_stamp(now)
     raw = landing.raw()
     rows = enrich_for_serving(raw, lookup, version=v)
-    result = table.replace(latest(rows))
+    result = table.replace(latest(rows), deduplicated=True)
     per_month = _rows_per_month(raw, lookup)
     for month, count in per_month:
         ledger.record(month, v, count)

@@ -14,9 +14,10 @@ from datetime import date
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from cabmetrics.operators.dedup import latest
-from cabmetrics.schema import DAY, IDENTITY, SERVING_COLUMNS, SERVING_SCHEMA, serving_ddl
+from cabmetrics.schema import DAY, IDENTITY, SERVING_COLUMNS, SERVING_SCHEMA, VERSION, serving_ddl
 from cabmetrics.sources import fs
 
 
@@ -63,14 +64,29 @@ def write_partitioned(
     writer.parquet(path)
 
 
+COMPACTION_LOG_SCHEMA = T.StructType(
+    [
+        T.StructField(DAY, T.DateType()),
+        T.StructField("newest_version", T.LongType()),
+        T.StructField("rows", T.LongType()),
+    ]
+)
+
+
+def _day_stats(rows: DataFrame) -> DataFrame:
+    """Newest version and row count per day; reads only the day and ``_version``."""
+    return rows.groupBy(DAY).agg(F.max(VERSION).alias("newest_version"), F.count(F.lit(1)).alias("rows"))
+
+
 class ServingTable:
     """A serving table at ``path`` (any Hadoop-compatible file system)."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path.rstrip("/")
-        # Beside the table folder, so that replacing the table's contents leaves it alone.
+        # Beside the table folder, so that replacing the table's contents leaves them alone.
         self.lock_path = self.path + ".writer-lock"
+        self.compaction_log_path = self.path + ".compaction-log"
 
     def create(self, name: str | None = None, database: str | None = None) -> DataFrame:
         """Create the folder and, if named, the catalog database and table, when absent.
@@ -99,9 +115,38 @@ class ServingTable:
 
         ``final=True`` keeps one row per identity, the one with the newest version, so that
         replayed loads count once; ``final=False`` shows rows as stored.
+
+        Only days that may hold repeats are deduplicated. Compaction logs each day it leaves
+        clean with the day's newest version and row count; a day whose current figures still
+        match its log entry is read as stored, and every other day goes through the
+        deduplicating aggregate. The figures come from the ``_version`` column alone, which is
+        constant within each file and costs almost nothing to scan; the resulting day lists
+        (at most one entry per calendar day) become partition filters, so every file is read
+        once and the clean days are never shuffled.
         """
         rows = self.spark.read.schema(SERVING_SCHEMA).parquet(self.path).select(*SERVING_COLUMNS)
-        return latest(rows) if final else rows
+        if not final:
+            return rows
+        log = self._compaction_log()
+        if log is None:
+            return latest(rows)
+        keys = [DAY, "newest_version", "rows"]
+        logged = log.select(*keys).distinct().withColumn("_clean", F.lit(True))
+        status = _day_stats(rows).join(logged, keys, "left").select(DAY, F.col("_clean").isNotNull())
+        dirty = [r[0] for r in status.collect() if not r[1]]
+        if not dirty:
+            return rows
+        in_dirty = F.col(DAY).isin(dirty)
+        return rows.where(~in_dirty).unionByName(latest(rows.where(in_dirty)))
+
+    def _compaction_log(self) -> DataFrame | None:
+        if not fs.exists(self.spark, self.compaction_log_path):
+            return None
+        return self.spark.read.schema(COMPACTION_LOG_SCHEMA).parquet(self.compaction_log_path)
+
+    def _log_clean(self, chosen: DataFrame) -> None:
+        """Record the figures of days that now hold one row per identity."""
+        _day_stats(chosen).coalesce(1).write.mode("append").parquet(self.compaction_log_path)
 
     def append(self, df: DataFrame, observation: Observation | None = None) -> None:
         """Append serving rows, one partition per pickup day, sorted by identity.
@@ -117,24 +162,31 @@ class ServingTable:
 
         ``days`` is a list of dates or a DataFrame with a ``pickup_datetime`` column. The
         deduplicated rows are staged in the checkpoint folder first; then only the chosen
-        partitions are replaced, and other days keep their files. Idempotent. Returns the
-        whole table as stored afterwards.
+        partitions are replaced, and other days keep their files. The chosen days become a
+        partition filter, so only their files are read. Idempotent. Returns the whole table
+        as stored afterwards.
         """
+        if isinstance(days, DataFrame):
+            # at most one entry per calendar day; fixed before any file changes
+            days = [r[0] for r in days.select(DAY).distinct().collect()]
         with fs.exclusive(self.spark, self.lock_path):
             stored = self.read(final=False)
-            if days is None:
-                chosen = stored
-            elif isinstance(days, DataFrame):
-                chosen = stored.join(days.select(DAY).distinct(), DAY, "left_semi")
-            else:
-                chosen = stored.where(F.col(DAY).isin(list(days)))
+            chosen = stored if days is None else stored.where(F.col(DAY).isin(list(days)))
             self._replace(latest(chosen), dynamic=True, label="compact")
+            after = self.read(final=False)
+            self._log_clean(after if days is None else after.where(F.col(DAY).isin(list(days))))
         return self.read(final=False)
 
-    def replace(self, df: DataFrame) -> DataFrame:
-        """Replace the whole table with ``df``, staged completely before the old rows go."""
+    def replace(self, df: DataFrame, deduplicated: bool = False) -> DataFrame:
+        """Replace the whole table with ``df``, staged completely before the old rows go.
+
+        With ``deduplicated``, ``df`` holds one row per identity and every day is logged as
+        clean.
+        """
         with fs.exclusive(self.spark, self.lock_path):
             self._replace(df, dynamic=False, label="rebuild")
+            if deduplicated:
+                self._log_clean(self.read(final=False))
         return self.read(final=False)
 
     def _replace(self, df: DataFrame, dynamic: bool, label: str) -> None:

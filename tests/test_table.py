@@ -1,3 +1,5 @@
+import contextlib
+import io
 from datetime import date
 
 import pytest
@@ -106,3 +108,37 @@ def test_append_without_adaptive_execution(spark, workdir, golden_rows):
         assert table.read(final=False).count() == 7
     finally:
         spark.conf.set("spark.sql.adaptive.enabled", "true")
+
+
+def test_final_read_skips_clean_days(spark, workdir, golden_rows):
+    from cabmetrics.operators.dedup import latest
+
+    table = ServingTable(spark, f"{workdir}/t")
+    table.create()
+    table.append(golden_rows)
+    table.append(golden_rows)
+    expected = sorted(latest(table.read(final=False)).collect())
+    assert sorted(table.read().collect()) == expected
+    table.compact(days=[date(2013, 1, 1), date(2013, 1, 3)])
+    # compacted days are read as stored, the others still deduplicated
+    assert sorted(table.read().collect()) == expected
+    # a replay into a compacted day makes it dirty again, even under the same version
+    table.append(golden_rows.where(F.col("PULocationID") == 1))
+    assert table.read(final=False).count() == 9 + 4
+    assert sorted(table.read().collect()) == sorted(latest(table.read(final=False)).collect())
+    table.compact()
+    table.append(golden_rows.where(F.col("PULocationID") == 3))
+    final = table.read()
+    assert sorted(final.collect()) == sorted(latest(table.read(final=False)).collect())
+    # only the day that received the replay is aggregated; both branches prune by day
+    plan = _explain(table.read())
+    assert "NOT (pickup_datetime#" in plan and "= 2013-01-03)]" in plan
+    table.compact()
+    assert "HashAggregate" not in _explain(table.read())
+
+
+def _explain(df) -> str:
+    buf = io.StringIO()
+    with contextlib.redirect_stdout(buf):
+        df.explain()
+    return buf.getvalue()
