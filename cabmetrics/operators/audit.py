@@ -80,3 +80,30 @@ def partition_day_counts(df: DataFrame) -> DataFrame:
         "versions",
         "newest_version",
     )
+
+
+def load_reconciliation(ledger: DataFrame, stored: DataFrame) -> DataFrame:
+    """Per ledger row: rows the table still holds under that load's version, and their days.
+
+    Loads write one version each, so a load whose rows were all replaced by a later replay
+    and compacted away shows 0 stored rows; versions in the table that no ledger row names
+    are listed with a NULL month. The table side is aggregated per version before the join,
+    so only one row per version meets the ledger.
+    """
+    per_version = stored.groupBy(VERSION).agg(
+        F.count(F.lit(1)).alias("stored_rows"),
+        F.countDistinct(DAY).alias("stored_days"),
+        F.min(DAY).alias("first_day"),
+        F.max(DAY).alias("last_day"),
+    )
+    loads = ledger.select("month", VERSION, "row_count")
+    joined = loads.join(per_version, VERSION, "full_outer")
+    return joined.select(
+        "month",
+        VERSION,
+        "row_count",
+        F.coalesce("stored_rows", F.lit(0)).cast("bigint").alias("stored_rows"),
+        F.coalesce("stored_days", F.lit(0)).cast("bigint").alias("stored_days"),
+        "first_day",
+        "last_day",
+    )

@@ -143,3 +143,21 @@ WITH per_day AS (
 )
 SELECT per_day.pickup_datetime, rows, uniq."unique", versions, newest_version
 FROM per_day JOIN uniq USING (pickup_datetime)"""
+
+
+def load_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    """Per recorded load: rows and pickup days the serving table still holds under its version."""
+    wh = Warehouse(spark, root)
+    return audit.load_reconciliation(wh.ledger, wh.stored)
+
+
+LOAD_RECONCILIATION_SQL = """
+WITH per_version AS (
+    SELECT _version, COUNT(*) AS stored_rows, COUNT(DISTINCT pickup_datetime) AS stored_days,
+           MIN(pickup_datetime) AS first_day, MAX(pickup_datetime) AS last_day
+    FROM stored_trips GROUP BY _version
+)
+SELECT l.month, coalesce(l._version, v._version) AS _version, l.row_count,
+       coalesce(v.stored_rows, 0) AS stored_rows, coalesce(v.stored_days, 0) AS stored_days,
+       v.first_day, v.last_day
+FROM load_ledger l FULL OUTER JOIN per_version v ON l._version = v._version"""

@@ -30,6 +30,7 @@ CASES = [
     (serving.monthly_trip_count, serving.MONTHLY_TRIP_COUNT_SQL),
     (serving.version_history, serving.VERSION_HISTORY_SQL),
     (serving.partition_day_counts, serving.PARTITION_DAY_COUNTS_SQL),
+    (serving.load_reconciliation, serving.LOAD_RECONCILIATION_SQL),
     (dashboard.total_trips, dashboard.TOTAL_TRIPS_SQL),
     (dashboard.average_trip_distance, dashboard.AVERAGE_TRIP_DISTANCE_SQL),
     (dashboard.total_fare_amount, dashboard.TOTAL_FARE_AMOUNT_SQL),
