@@ -76,6 +76,11 @@ def _integral_code(c: Column, data_type: T.DataType) -> Column:
     return c.cast("bigint")
 
 
+def _read_files(spark: SparkSession, schema: T.StructType, paths: list[str]) -> DataFrame:
+    """Read landed files of one layout, naming each row's file in ``source_file``."""
+    return spark.read.schema(schema).parquet(*paths).withColumn(SOURCE_FILE, F.col("_metadata.file_name"))
+
+
 class Landing:
     """A set of landed monthly trip files, in one or more layouts."""
 
@@ -93,6 +98,7 @@ class Landing:
         self.layouts = list(layouts)
         self._files = None if files is None else sorted(set(files))
         self._root = root
+        self._groups: list[tuple[T.StructType, list[str]]] | None = None
 
     @classmethod
     def from_tables(cls, *tables: DataFrame) -> Landing:
@@ -110,11 +116,10 @@ class Landing:
             path = root.rstrip("/") + "/" + name
             schema = spark.read.parquet(path).schema
             groups.setdefault(schema.json(), (schema, []))[1].append(path)
-        layouts = [
-            spark.read.schema(schema).parquet(*paths).withColumn(SOURCE_FILE, F.col("_metadata.file_name"))
-            for schema, paths in groups.values()
-        ]
-        return cls(layouts, names, root)
+        layouts = [_read_files(spark, schema, paths) for schema, paths in groups.values()]
+        landing = cls(layouts, names, root)
+        landing._groups = list(groups.values())
+        return landing
 
     def file_names(self) -> list[str]:
         """Names of all landed files (a small distinct query for table-backed landings)."""
@@ -160,6 +165,16 @@ class Landing:
         """
         parts = []
         chosen = None if files is None else sorted(set(files))
+        if self._groups is not None and chosen is not None:
+            # a folder: read only the chosen files, each with its layout's schema
+            spark = self.layouts[0].sparkSession
+            for schema, paths in self._groups:
+                picked = [p for p in paths if p.rsplit("/", 1)[-1] in chosen]
+                if picked:
+                    parts.append(canonical_raw(_read_files(spark, schema, picked)))
+            if not parts:
+                raise MissingFileError(f"no landed file named {', '.join(chosen)}")
+            return reduce(DataFrame.unionByName, parts)
         for layout in self.layouts:
             part = layout if chosen is None else layout.where(F.col(SOURCE_FILE).isin(chosen))
             parts.append(canonical_raw(part))

@@ -3,8 +3,10 @@
 Loads only ever append. A replayed or backfilled month therefore adds a second copy of its
 trips under a newer ``_version``; :meth:`ServingTable.read` with ``final=True`` shows one row
 per identity, and :meth:`ServingTable.compact` rewrites chosen day partitions so that only
-those rows remain. Every write holds a lock file so that one writer runs at a time, and
-rewrites are staged in the checkpoint folder before any partition is replaced.
+those rows remain. Compaction logs the days it leaves clean, and a final read deduplicates
+only the days changed since, so a compacted table is read without a shuffle. Every write
+holds a lock file so that one writer runs at a time, and rewrites are staged in the
+checkpoint folder before any partition is replaced.
 """
 
 from __future__ import annotations

@@ -41,6 +41,8 @@ def test_folder_with_two_layouts(spark, workdir):
     assert dict(own.dtypes)["payment_type"] == "double" and "cbd_congestion_fee" in own.columns
     months = landing.months([202402, 202403])
     assert sorted((r["month"], r["payment_type"]) for r in months.collect()) == [(202402, 1), (202403, 2)]
+    one = landing.months([202402])
+    assert [f.rsplit("/", 1)[-1] for f in one.inputFiles()] == [file_name(202402)]
     merged = landing.merged()
     assert "airport_fee" in merged.columns and "Airport_fee" not in merged.columns
     assert merged.columns[-1] == "source_file"
