@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cabmetrics.schema import IDENTITY, VERSION
@@ -20,16 +20,19 @@ from cabmetrics.schema import IDENTITY, VERSION
 def latest(df: DataFrame, key: Sequence[str] = IDENTITY, version: str = VERSION) -> DataFrame:
     """One row per ``key``: the one with the highest ``version``; columns keep their order.
 
-    If the key covers every other column this is an aggregate. With a narrower key the row
-    with the highest version wins and ties break on the remaining columns, ascending.
+    If the key covers every other column this is ``max(version)`` per key. With a narrower key
+    the row with the highest version wins and ties break on the remaining columns, ascending,
+    NULL first. Both forms are aggregates that combine map-side, so even a key holding a third
+    of all rows is reduced within each task before the shuffle.
     """
     key = list(key)
     others = [c for c in df.columns if c not in key and c != version]
     if not others:
         return df.groupBy(*key).agg(F.max(version).alias(version)).select(*df.columns)
-    order = [F.col(version).desc()] + [F.col(c).asc_nulls_first() for c in others]
-    w = Window.partitionBy(*key).orderBy(*order)
-    return df.withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") == 1).drop("_rank")
+    order = F.struct((-F.col(version)).alias("_v"), *[F.col(c) for c in others])
+    payload = F.struct(*[F.col(c) for c in others], F.col(version))
+    best = df.groupBy(*key).agg(F.min_by(payload, order).alias("_row"))
+    return best.select(*key, "_row.*").select(*df.columns)
 
 
 def distinct_identities(df: DataFrame, key: Sequence[str] = IDENTITY) -> DataFrame:

@@ -162,3 +162,13 @@ def test_validate_zones(spark):
     reasons = sorted((r["LocationID"] or "", r["reason"]) for r in bad.collect())
     assert reasons == [("", "not_integer"), ("105", "duplicate_id"), ("105", "duplicate_id"), ("n/a", "not_integer")]
     assert sorted(r["LocationID"] for r in clean.collect()) == [" 77 ", "1"]
+
+
+def test_latest_with_narrower_key(spark):
+    df = spark.createDataFrame(
+        [("a", 1, "x", 5), ("a", 1, "w", 5), ("a", 1, "z", 9), ("b", 2, None, 3), ("b", 2, "y", 3), ("c", 3, "q", 1)],
+        "k string, d int, name string, _version bigint",
+    )
+    got = sorted(tuple(r) for r in latest(df, key=["k", "d"]).collect())
+    assert got == [("a", 1, "z", 9), ("b", 2, None, 3), ("c", 3, "q", 1)]
+    assert latest(df, key=["k", "d"]).columns == df.columns
