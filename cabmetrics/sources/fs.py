@@ -39,6 +39,15 @@ def list_names(spark: SparkSession, path: str, pattern: str = "*") -> list[str]:
     return sorted(str(s.getPath().getName()) for s in statuses)
 
 
+def total_bytes(spark: SparkSession, paths: list[str]) -> int:
+    """Sum of the sizes of the given files."""
+    total = 0
+    for path in paths:
+        p, fs = _path(spark, path)
+        total += int(fs.getFileStatus(p).getLen())
+    return total
+
+
 def qualified(spark: SparkSession, path: str) -> str:
     p, fs = _path(spark, path)
     return str(fs.makeQualified(p).toString())

@@ -11,9 +11,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cabmetrics.functions.codes import integer_id
+from cabmetrics.sources import fs
 
 # Largest lookup, in rows, that is shipped to every task instead of shuffled.
 BROADCAST_ROW_LIMIT = 1_000_000
+# A lookup read from files totalling at most this many bytes is broadcast without counting.
+BROADCAST_FILE_BYTES = 16 * 1024 * 1024
 
 ZONE_ID = "zone_id"
 
@@ -46,11 +49,16 @@ def write_zones_csv(zones: DataFrame, path: str) -> None:
 
 
 def broadcast_if_small(df: DataFrame, row_limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Hint a broadcast join for ``df`` only when it holds at most ``row_limit`` rows.
+    """Hint a broadcast join for ``df`` only when it is known to be small.
 
-    Above the limit the DataFrame is returned as is and Spark plans a shuffled join, with
-    adaptive execution splitting skewed keys.
+    A DataFrame read from files whose sizes add up to at most 16 MiB is small from file
+    metadata alone; otherwise its rows are counted (up to ``row_limit`` + 1). Above the
+    limit the DataFrame is returned as is and Spark plans a shuffled join, with adaptive
+    execution splitting skewed keys.
     """
+    files = df.inputFiles()
+    if files and fs.total_bytes(df.sparkSession, files) <= BROADCAST_FILE_BYTES:
+        return F.broadcast(df)
     n = df.limit(row_limit + 1).count()
     return F.broadcast(df) if n <= row_limit else df
 

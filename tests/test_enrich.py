@@ -172,3 +172,14 @@ def test_latest_with_narrower_key(spark):
     got = sorted(tuple(r) for r in latest(df, key=["k", "d"]).collect())
     assert got == [("a", 1, "z", 9), ("b", 2, None, 3), ("c", 3, "q", 1)]
     assert latest(df, key=["k", "d"]).columns == df.columns
+
+
+def test_broadcast_only_when_small(spark, workdir, golden_zones):
+    from cabmetrics.sources.zones import broadcast_if_small
+
+    golden_zones.write.parquet(f"{workdir}/z")
+    from_files = spark.read.parquet(f"{workdir}/z")
+    assert "broadcast" in from_files.join(broadcast_if_small(from_files), "LocationID")._jdf.queryExecution().analyzed().toString().lower()
+    big = spark.range(20)
+    assert broadcast_if_small(big, row_limit=10) is big
+    assert broadcast_if_small(big, row_limit=30) is not big
