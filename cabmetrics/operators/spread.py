@@ -1,0 +1,20 @@
+"""Spreading small scans over the session's cores."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan that yields fewer partitions than the session has cores.
+
+    A small table in one Parquet row group is read by a single task, and every projection
+    after it (enrichment, partial aggregation) would run on one core. Large inputs split
+    into many partitions on their own and pass through unchanged. Rows are dealt round-robin,
+    so columns a query does not read are pruned before the exchange and a hot zone id does
+    not pile up in one partition.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores)

@@ -11,26 +11,12 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cabmetrics.operators.spread import spread
 from cabmetrics.schema import SERVING_COLUMNS
 from cabmetrics.sources.landing import Landing
 from cabmetrics.sources.zones import zone_lookup
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a scan that yields fewer partitions than the session has cores.
-
-    A small table in one Parquet row group is read by a single task, and every projection
-    after it (enrichment, partial aggregation) would run on one core. Large inputs split
-    into many partitions on their own and pass through unchanged. Rows are dealt round-robin,
-    so columns a query does not read are pruned before the exchange and a hot zone id does
-    not pile up in one partition.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
-        return df
-    return df.repartition(cores)
-
-
 class Warehouse:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
@@ -56,7 +42,7 @@ class Warehouse:
     @property
     def landing(self) -> Landing:
         """All landed files, both layouts."""
-        return Landing.from_tables(self.trips, self.recent_trips)
+        return Landing.from_tables(self.table("trip_records"), self.table("trip_records_recent"))
 
     @property
     def zones(self) -> DataFrame:

@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from cabmetrics.operators.spread import spread
 from cabmetrics.schema import RAW_TRIP_SCHEMA, SOURCE_FILE
 from cabmetrics.sources import fs
 
@@ -135,6 +136,13 @@ class Landing:
         wanted = sorted(set(names))
         if self._files is not None:
             present = set(self._files)
+        elif len(wanted) == 1:
+            # one file: stop at its first row
+            probe = reduce(
+                DataFrame.unionByName,
+                [t.select(SOURCE_FILE).where(F.col(SOURCE_FILE) == wanted[0]).limit(1) for t in self.layouts],
+            )
+            present = set(wanted) if probe.limit(1).count() > 0 else set()
         else:
             found = reduce(
                 DataFrame.unionByName,
@@ -161,8 +169,11 @@ class Landing:
     def raw(self, files: Iterable[str] | None = None) -> DataFrame:
         """The nine raw trip columns of the chosen files (all by default) with ``source_file``.
 
-        Each layout is cast before the union.
+        Each layout is cast before the union; a small result is spread over the cores.
         """
+        return spread(self._raw(files))
+
+    def _raw(self, files: Iterable[str] | None = None) -> DataFrame:
         parts = []
         chosen = None if files is None else sorted(set(files))
         if self._groups is not None and chosen is not None:
@@ -205,4 +216,4 @@ class Landing:
         """
         merged = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), self.layouts)
         cols = [c for c in merged.columns if c != SOURCE_FILE] + [SOURCE_FILE]
-        return merged.select(*cols)
+        return spread(merged.select(*cols))
