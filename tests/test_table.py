@@ -142,3 +142,14 @@ def _explain(df) -> str:
     with contextlib.redirect_stdout(buf):
         df.explain()
     return buf.getvalue()
+
+
+def test_empty_table_compacts_and_reads(spark, workdir):
+    table = ServingTable(spark, f"{workdir}/t")
+    table.create()
+    assert table.compact().count() == 0
+    assert table.read().count() == 0
+    from cabmetrics.plans.metrics import default_view
+
+    row = default_view().query(table.read()).first()
+    assert row["total_trips_measure"] == 0 and row["total_revenue_measure"] is None
