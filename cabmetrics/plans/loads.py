@@ -32,7 +32,7 @@ from cabmetrics.sources.table import ServingTable
 from cabmetrics.sources.zones import broadcast_if_small
 
 FIRST_MONTH = 201301
-# "Today" of the sample dataset, used by the jobs below unless given another day.
+# The day the warehouse jobs below take as today unless given another.
 DEFAULT_TODAY = date(2024, 4, 15)
 
 
@@ -47,11 +47,6 @@ class LoadResult:
     row_count: int
 
 
-def _month_after(yyyymm: int) -> int:
-    year, month = divmod(int(yyyymm), 100)
-    return (year + 1) * 100 + 1 if month == 12 else year * 100 + month + 1
-
-
 def _month_start(yyyymm: int) -> date:
     return date(int(yyyymm) // 100, int(yyyymm) % 100, 1)
 
@@ -165,7 +160,8 @@ def catch_up(
         v = version_stamp(clock())
         if last is not None and v <= last:
             v = last + 1
-        result = load_next(landing, lookup, table, ledger, start=start, today=today, version=v)
+        result = load_month(landing, lookup, table, month, version=v)
+        ledger.record(result.month, result.version, result.row_count)
         done.append(result)
         last = result.version
 
