@@ -66,6 +66,10 @@ def write_partitioned(
     writer.parquet(path)
 
 
+class StagedReplaceError(RuntimeError):
+    """Replacing partitions failed after the new rows were staged; the stage is kept."""
+
+
 COMPACTION_LOG_SCHEMA = T.StructType(
     [
         T.StructField(DAY, T.DateType()),
@@ -192,11 +196,23 @@ class ServingTable:
         return self.read(final=False)
 
     def _replace(self, df: DataFrame, dynamic: bool, label: str) -> None:
+        """Write ``df`` to a stage, then replace table partitions from the stage.
+
+        The stage is a complete copy of the new partitions, written before the table is
+        touched, so a failure while computing them leaves the table as it was. If replacing
+        fails, the stage is kept and named in the error, so the table can be restored from
+        it; after success it is removed.
+        """
         stage = fs.scratch_dir(self.spark, f"stage-{label}")
         try:
             write_partitioned(df, stage, mode="errorifexists")
-            staged = self.spark.read.schema(SERVING_SCHEMA).parquet(stage)
-            write_partitioned(staged, self.path, mode="overwrite", dynamic=dynamic)
-        finally:
+        except Exception:
             if fs.exists(self.spark, stage):
                 fs.delete_created(self.spark, stage)
+            raise
+        staged = self.spark.read.schema(SERVING_SCHEMA).parquet(stage)
+        try:
+            write_partitioned(staged, self.path, mode="overwrite", dynamic=dynamic)
+        except Exception as exc:
+            raise StagedReplaceError(f"replacing partitions of {self.path} failed; the new rows are kept in {stage}") from exc
+        fs.delete_created(self.spark, stage)
