@@ -217,3 +217,23 @@ class Landing:
         merged = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), self.layouts)
         cols = [c for c in merged.columns if c != SOURCE_FILE] + [SOURCE_FILE]
         return spread(merged.select(*cols))
+
+
+def read_trips(spark: SparkSession, *paths: str) -> DataFrame:
+    """Read landed trip files whose layouts may differ as one table of all their columns.
+
+    Each file is read with its own schema and the files are unioned by name (case-insensitive):
+    a column a file lacks is NULL, and where types differ the wider one holds. Unlike the
+    Parquet reader's schema merging, integer and floating columns of different widths merge.
+    """
+    if not paths:
+        raise ValueError("no paths given")
+    frames = [
+        spark.read.parquet(p).withColumn(SOURCE_FILE, F.col("_metadata.file_name")) for p in paths
+    ]
+    return Landing(frames).merged()
+
+
+def read_months(spark: SparkSession, root: str, months: Iterable[int]) -> DataFrame:
+    """Raw trips of the landed files for ``months`` (YYYYMM) in ``root``, tagged by month."""
+    return Landing.from_folder(spark, root).months(months)

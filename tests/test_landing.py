@@ -60,3 +60,25 @@ def test_table_landing_missing_file(spark):
     with pytest.raises(MissingFileError):
         landing.file(file_name(202401))
     assert landing.raw().where(F.col("source_file") == file_name(202403)).count() == 1
+
+
+def test_read_trips_merges_layouts(spark, workdir):
+    from cabmetrics.sources.landing import read_months, read_trips
+
+    a = land(spark, spark.createDataFrame([(T, T, 1, 2, 1.0, 2.0, 0.0, 2.0, 1, 1.25)], OLD), f"{workdir}/l", file_name(202402))
+    b = land(spark, spark.createDataFrame([(T, T, 1, 2, 1.0, 2.0, 0.0, 2.0, 2.0, 1.75, 0.75)], NEW), f"{workdir}/l", file_name(202403))
+    merged = read_trips(spark, a, b)
+    types = dict(merged.dtypes)
+    assert types["payment_type"] == "double" and types["PULocationID"] == "bigint"
+    assert merged.count() == 2
+    assert read_months(spark, f"{workdir}/l", [202403]).first()["payment_type"] == 2
+
+
+def test_version_zone():
+    from datetime import timezone
+
+    from cabmetrics.functions.version import version_stamp
+
+    now = datetime(2024, 1, 15, 10, 0, 0, tzinfo=timezone.utc)
+    assert version_stamp(now) == 1705332600
+    assert version_stamp(now, tz="UTC") == 1705312800
