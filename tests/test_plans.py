@@ -49,3 +49,22 @@ def test_month_filter_prunes_day_partitions(spark, data_dir, workdir):
 def test_dedup_is_one_aggregate_shuffle(spark, data_dir, job):
     plan = _plan(job(spark, f"{data_dir}/sf0.001"))
     assert "Window" not in plan
+
+
+def test_time_range_prunes_day_partitions(spark, data_dir, workdir):
+    from datetime import datetime
+
+    from cabmetrics.operators.filters import filter_time_range
+
+    table = ServingTable(spark, f"{workdir}/t")
+    table.create()
+    table.append(serving.Warehouse(spark, f"{data_dir}/sf0.001").stored)
+    df = filter_time_range(table.read(final=False), datetime(2023, 10, 15, 6), datetime(2023, 11, 2))
+    plan = _plan(df)
+    assert "PartitionFilters: [" in plan and "pickup_datetime" in plan.split("PartitionFilters: [")[1][:300]
+    assert "PushedFilters" in plan and "tpep_pickup_datetime" in plan.split("PushedFilters")[1][:400]
+
+
+def test_leaderboard_is_a_top_k(spark, data_dir):
+    df = dashboard.dimension_leaderboard(spark, f"{data_dir}/sf0.001")
+    assert "TakeOrderedAndProject" in df._jdf.queryExecution().sparkPlan().toString()
