@@ -282,3 +282,67 @@ PENDING_MONTHS_SQL = """
 SELECT CAST(strftime(d, '%Y%m') AS INTEGER) AS month
 FROM range(DATE '2013-01-01', DATE '2024-04-01' + INTERVAL 1 MONTH, INTERVAL 1 MONTH) AS t(d)
 WHERE CAST(strftime(d, '%Y%m') AS INTEGER) NOT IN (SELECT month FROM load_ledger)"""
+
+
+def serving_rows_sql(version: int, where: str = "TRUE") -> str:
+    """DuckDB SQL for the serving rows a load of the landed files matching ``where`` appends.
+
+    Both file layouts are cast to one schema, zones are matched by trimmed integer id with
+    fan-out, and NULLs are filled as the load fills them. ``source_file`` is kept.
+    """
+    return f"""
+WITH zones AS (
+    SELECT CAST(trim("LocationID") AS BIGINT) AS zone_id, "Borough", "Zone"
+    FROM taxi_zones WHERE regexp_full_match(trim("LocationID"), '[+-]?[0-9]+')
+), landed AS (
+    SELECT tpep_pickup_datetime AS p, tpep_dropoff_datetime AS d, PULocationID AS pu, DOLocationID AS dl,
+           trip_distance, fare_amount, tip_amount, total_amount, CAST(payment_type AS VARCHAR) AS pay, source_file
+    FROM trip_records
+    UNION ALL
+    SELECT tpep_pickup_datetime, tpep_dropoff_datetime, CAST(PULocationID AS BIGINT), CAST(DOLocationID AS BIGINT),
+           trip_distance, fare_amount, tip_amount, total_amount,
+           CASE WHEN payment_type = floor(payment_type) THEN CAST(CAST(payment_type AS BIGINT) AS VARCHAR) END,
+           source_file
+    FROM trip_records_recent
+)
+SELECT coalesce(date_trunc('second', l.p), TIMESTAMP '1970-01-01 00:00:00') AS tpep_pickup_datetime,
+       coalesce(date_trunc('second', l.d), TIMESTAMP '1970-01-01 00:00:00') AS tpep_dropoff_datetime,
+       coalesce(CAST(l.p AS DATE), DATE '1970-01-01') AS pickup_datetime,
+       coalesce(CAST(l.pu AS INTEGER), 0) AS PULocationID,
+       coalesce(CAST(l.dl AS INTEGER), 0) AS DOLocationID,
+       coalesce(l.trip_distance, 0) AS trip_distance, coalesce(l.fare_amount, 0) AS fare_amount,
+       coalesce(l.tip_amount, 0) AS tip_amount, coalesce(l.total_amount, 0) AS total_amount,
+       coalesce(l.pay, '') AS payment_type,
+       coalesce(round((trunc(epoch(l.d)) - trunc(epoch(l.p))) / 60.0, 2), 0) AS trip_duration,
+       coalesce(lpad(CAST(hour(l.p) AS VARCHAR), 2, '0'), '') AS hour_of_day,
+       coalesce(pz."Borough", '') AS pickup_borough, coalesce(pz."Zone", '') AS pickup_zone,
+       coalesce(dz."Borough", '') AS dropoff_borough, coalesce(dz."Zone", '') AS dropoff_zone,
+       CAST({int(version)} AS BIGINT) AS _version,
+       l.source_file
+FROM landed l
+LEFT JOIN zones pz ON l.pu = pz.zone_id
+LEFT JOIN zones dz ON l.dl = dz.zone_id
+WHERE {where}"""
+
+
+_SERVING_COLUMN_LIST = ", ".join(
+    [
+        "tpep_pickup_datetime", "tpep_dropoff_datetime", "pickup_datetime", "PULocationID", "DOLocationID",
+        "trip_distance", "fare_amount", "tip_amount", "total_amount", "payment_type", "trip_duration",
+        "hour_of_day", "pickup_borough", "pickup_zone", "dropoff_borough", "dropoff_zone", "_version",
+    ]
+)
+
+# etl_month with its defaults: the 2024-01 file under the version of the default clock.
+ETL_MONTH_SQL = (
+    f"SELECT {_SERVING_COLUMN_LIST} FROM ("
+    + serving_rows_sql(version_stamp(DEFAULT_CLOCK), "l.source_file = 'yellow_tripdata_2024-01.parquet'")
+    + ")"
+)
+
+# rebuild_serving_table: every landed file, one row per identity, under the default clock.
+REBUILD_SERVING_TABLE_SQL = (
+    f"SELECT DISTINCT {_SERVING_COLUMN_LIST} FROM (" + serving_rows_sql(version_stamp(DEFAULT_CLOCK)) + ")"
+)
+
+SINK_PARTITIONED_SORTED_SQL = f"SELECT {_SERVING_COLUMN_LIST} FROM stored_trips"

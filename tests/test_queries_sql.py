@@ -7,6 +7,9 @@ from oracle import assert_same_rows, duck
 
 CASES = [
     (loads.pending_months_job, loads.PENDING_MONTHS_SQL),
+    (loads.etl_month, loads.ETL_MONTH_SQL),
+    (loads.rebuild_serving_table, loads.REBUILD_SERVING_TABLE_SQL),
+    (loads.sink_partitioned_sorted, loads.SINK_PARTITIONED_SORTED_SQL),
     (enrichment.scan_trips_parquet, enrichment.SCAN_TRIPS_PARQUET_SQL),
     (enrichment.scan_merge_schema, enrichment.SCAN_MERGE_SCHEMA_SQL),
     (enrichment.scan_months, enrichment.SCAN_MONTHS_SQL),
