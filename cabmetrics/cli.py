@@ -10,6 +10,7 @@ its rows are written. Errors propagate and give a non-zero exit status.
 
     python -m cabmetrics.cli load-next --landing DIR --zone-data PATH --output PATH --ledger PATH
     python -m cabmetrics.cli compact --output PATH [--day 2024-01-31 ...]
+    python -m cabmetrics.cli ingest --landing DIR --zone-data PATH --output PATH --checkpoint DIR
 """
 
 from __future__ import annotations
@@ -26,6 +27,7 @@ from cabmetrics.sources.landing import Landing, canonical_raw, file_name
 from cabmetrics.sources.ledger import Ledger
 from cabmetrics.sources.table import ServingTable
 from cabmetrics.sources.zones import read_zones_csv, zone_lookup
+from cabmetrics.streaming.ingest import ingest_stream
 
 log = logging.getLogger("cabmetrics")
 
@@ -49,6 +51,11 @@ def _parser() -> argparse.ArgumentParser:
     cmp_ = sub.add_parser("compact", help="keep the newest version of each trip")
     cmp_.add_argument("--output", required=True)
     cmp_.add_argument("--day", action="append", type=date.fromisoformat)
+    ing = sub.add_parser("ingest", help="stream newly landed files into the table, then stop")
+    ing.add_argument("--landing", required=True)
+    ing.add_argument("--zone-data", required=True)
+    ing.add_argument("--output", required=True)
+    ing.add_argument("--checkpoint", required=True)
     return p
 
 
@@ -80,6 +87,12 @@ def main(argv: list[str] | None = None) -> int:
             Ledger(spark, args.ledger),
             start=args.start,
         )
+    elif args.command == "ingest":
+        table = ServingTable(spark, args.output)
+        table.create()
+        ingest_stream(spark, args.landing, zone_lookup(read_zones_csv(spark, args.zone_data)), table, args.checkpoint)
+        log.info("ingested landed files from %s", args.landing)
+        return 0
     else:
         ServingTable(spark, args.output).compact(days=args.day)
         log.info("compacted %s", args.output)

@@ -36,3 +36,16 @@ def test_jdbc_options():
     opts = jdbc_write_options("jdbc:x://h/db", "taxi_trips", user="u", password="p", num_partitions=4)
     assert opts["batchsize"] == "100000" and opts["isolationLevel"] == "NONE"
     assert opts["numPartitions"] == "4" and opts["user"] == "u" and opts["dbtable"] == "taxi_trips"
+
+
+def test_commands_in_process(spark, workdir, golden_trips, golden_zones):
+    raw = golden_trips.drop("label")
+    land(spark, raw, f"{workdir}/landing", "yellow_tripdata_2013-01.parquet")
+    write_zones_csv(golden_zones, f"{workdir}/zones")
+    Ledger(spark, f"{workdir}/ledger").create()
+    common = ["--zone-data", f"{workdir}/zones", "--output", f"{workdir}/out"]
+    assert cli.main(["load-next", "--landing", f"{workdir}/landing", "--ledger", f"{workdir}/ledger", *common]) == 0
+    assert cli.main(["compact", "--output", f"{workdir}/out"]) == 0
+    assert ServingTable(spark, f"{workdir}/out").read(final=False).count() == 6
+    assert cli.main(["ingest", "--landing", f"{workdir}/landing", "--checkpoint", f"{workdir}/ckpt", *common]) == 0
+    assert ServingTable(spark, f"{workdir}/out").read().count() == 6
