@@ -93,6 +93,7 @@ class ServingTable:
         # Beside the table folder, so that replacing the table's contents leaves them alone.
         self.lock_path = self.path + ".writer-lock"
         self.compaction_log_path = self.path + ".compaction-log"
+        self.catalog_name: str | None = None
 
     def create(self, name: str | None = None, database: str | None = None) -> DataFrame:
         """Create the folder and, if named, the catalog database and table, when absent.
@@ -110,9 +111,17 @@ class ServingTable:
                 f"CREATE TABLE IF NOT EXISTS {qualified} ({serving_ddl()}) "
                 f"USING parquet OPTIONS (compression 'snappy') PARTITIONED BY ({DAY}) LOCATION '{location}'"
             )
-            self.spark.sql(f"ALTER TABLE {qualified} RECOVER PARTITIONS")
+            self.catalog_name = qualified
+            self._refresh()
         return self.read(final=False)
 
+    def _refresh(self) -> None:
+        """Make the catalog and cached plans see the partitions a write added or replaced."""
+        if self.catalog_name:
+            self.spark.sql(f"ALTER TABLE {self.catalog_name} RECOVER PARTITIONS")
+            self.spark.sql(f"REFRESH TABLE {self.catalog_name}")
+        self.spark.catalog.refreshByPath(self.path)
+
     def exists(self) -> bool:
         return fs.exists(self.spark, self.path)
 
@@ -162,6 +171,7 @@ class ServingTable:
         """
         with fs.exclusive(self.spark, self.lock_path):
             write_partitioned(df, self.path, mode="append", observation=observation)
+            self._refresh()
 
     def compact(self, days: Iterable[date] | DataFrame | None = None) -> DataFrame:
         """Rewrite chosen day partitions (all by default) to one row per identity.
@@ -179,6 +189,7 @@ class ServingTable:
             stored = self.read(final=False)
             chosen = stored if days is None else stored.where(F.col(DAY).isin(list(days)))
             self._replace(latest(chosen), dynamic=True, label="compact")
+            self._refresh()
             after = self.read(final=False)
             self._log_clean(after if days is None else after.where(F.col(DAY).isin(list(days))))
         return self.read(final=False)
@@ -191,6 +202,7 @@ class ServingTable:
         """
         with fs.exclusive(self.spark, self.lock_path):
             self._replace(df, dynamic=False, label="rebuild")
+            self._refresh()
             if deduplicated:
                 self._log_clean(self.read(final=False))
         return self.read(final=False)

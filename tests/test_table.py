@@ -30,6 +30,11 @@ def test_create_is_idempotent(spark, workdir, golden_rows):
     assert again.count() == 7
     assert tuple(again.columns) == SERVING_COLUMNS
     assert spark.table("taxi_db_test.taxi_trips_t1").count() == 7
+    # later writes are visible through the catalog
+    table.append(golden_rows)
+    assert spark.table("taxi_db_test.taxi_trips_t1").count() == 14
+    table.compact()
+    assert spark.table("taxi_db_test.taxi_trips_t1").count() == 6
 
 
 def test_append_partitions_by_day_sorted(spark, workdir, golden_rows):
