@@ -2,7 +2,7 @@
 
 The file is read with its header and no type inference, so every column is text exactly as
 written. Joins use :func:`zone_lookup`, which keeps rows whose id reads as an integer and
-hints a broadcast only after checking the row count.
+hints a broadcast only after checking the lookup's size (file sizes, else a row count).
 """
 
 from __future__ import annotations
