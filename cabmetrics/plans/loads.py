@@ -11,6 +11,7 @@ row per trip identity.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 from datetime import date, datetime, timezone
@@ -67,7 +68,7 @@ def load_month(
     v = version if version is not None else version_stamp(now)
     raw = landing.month_rows(yyyymm)
     rows = enrich_for_serving(raw, lookup, version=v)
-    observed = Observation(f"load_{yyyymm}_{v}")
+    observed = Observation(f"load_{yyyymm}_{v}_{uuid.uuid4().hex[:8]}")
     table.append(rows, observed)
     return LoadResult(int(yyyymm), v, int(observed.get["rows"]))
 
