@@ -70,3 +70,17 @@ def test_counters_survive_restart(spark, workdir, golden_trips, golden_zones):
     assert hourly.agg(F.sum("trips")).first()[0] == 7
     row = hourly.where((F.col("hour") == datetime(2013, 1, 1, 8)) & (F.col("PULocationID") == 1)).first()
     assert row["trips"] == 3
+
+
+def test_batch_versions_are_stable_across_replays(spark, workdir):
+    from cabmetrics.streaming.ingest import _BatchVersions
+
+    fixed = datetime(2024, 1, 15, 10, tzinfo=timezone.utc)
+    versions = _BatchVersions(spark, f"{workdir}/versions", lambda: fixed)
+    first = versions.version_for(0)
+    assert versions.version_for(0) == first
+    second = versions.version_for(1)
+    assert second == first + 1
+    # a restarted stream reading the same folder sees the same versions
+    again = _BatchVersions(spark, f"{workdir}/versions", lambda: fixed)
+    assert again.version_for(1) == second
