@@ -9,7 +9,7 @@ ignored), ``--zone-data`` the zone lookup CSV (header, every column a string) an
 its rows are written. Errors propagate and give a non-zero exit status.
 
     python -m cabmetrics.cli load-next --landing DIR --zone-data PATH --output PATH --ledger PATH
-    python -m cabmetrics.cli compact --output PATH [--day 2024-01-31 ...]
+    python -m cabmetrics.cli compact --output PATH [--day 2024-01-31 ... | --dirty]
     python -m cabmetrics.cli ingest --landing DIR --zone-data PATH --output PATH --checkpoint DIR
 """
 
@@ -51,6 +51,7 @@ def _parser() -> argparse.ArgumentParser:
     cmp_ = sub.add_parser("compact", help="keep the newest version of each trip")
     cmp_.add_argument("--output", required=True)
     cmp_.add_argument("--day", action="append", type=date.fromisoformat)
+    cmp_.add_argument("--dirty", action="store_true", help="only days changed since their last compaction")
     ing = sub.add_parser("ingest", help="stream newly landed files into the table, then stop")
     ing.add_argument("--landing", required=True)
     ing.add_argument("--zone-data", required=True)
@@ -94,7 +95,7 @@ def main(argv: list[str] | None = None) -> int:
         log.info("ingested landed files from %s", args.landing)
         return 0
     else:
-        ServingTable(spark, args.output).compact(days=args.day)
+        ServingTable(spark, args.output).compact(days="dirty" if args.dirty else args.day)
         log.info("compacted %s", args.output)
         return 0
     log.info("loaded month %s: %s rows under version %s", result.month, result.row_count, result.version)

@@ -142,18 +142,31 @@ class ServingTable:
         rows = self.spark.read.schema(SERVING_SCHEMA).parquet(self.path).select(*SERVING_COLUMNS)
         if not final:
             return rows
-        log = self._compaction_log()
-        if log is None:
+        if not fs.exists(self.spark, self.compaction_log_path):
             return latest(rows)
-        keys = [DAY, "newest_version", "rows"]
-        logged = log.select(*keys).distinct().withColumn("_clean", F.lit(True))
-        status = _day_stats(rows).join(logged, keys, "left").select(DAY, F.col("_clean").isNotNull())
-        dirty = [r[0] for r in status.collect() if not r[1]]
+        dirty = self.dirty_days(rows)
         if not dirty:
             return rows
         in_dirty = F.col(DAY).isin(dirty)
         return rows.where(~in_dirty).unionByName(latest(rows.where(in_dirty)))
 
+    def dirty_days(self, rows: DataFrame | None = None) -> list[date]:
+        """Days that may hold more than one row per identity: days never compacted, and days
+        whose newest version or row count changed since their last compaction.
+
+        At most one entry per calendar day; computed from the day and ``_version`` columns.
+        """
+        if rows is None:
+            rows = self.read(final=False)
+        stats = _day_stats(rows)
+        log = self._compaction_log()
+        if log is None:
+            return sorted(r[0] for r in stats.select(DAY).collect())
+        keys = [DAY, "newest_version", "rows"]
+        logged = log.select(*keys).distinct().withColumn("_clean", F.lit(True))
+        status = stats.join(logged, keys, "left").select(DAY, F.col("_clean").isNotNull())
+        return sorted(r[0] for r in status.collect() if not r[1])
+
     def _compaction_log(self) -> DataFrame | None:
         if not fs.exists(self.spark, self.compaction_log_path):
             return None
@@ -173,16 +186,21 @@ class ServingTable:
             write_partitioned(df, self.path, mode="append", observation=observation)
             self._refresh()
 
-    def compact(self, days: Iterable[date] | DataFrame | None = None) -> DataFrame:
+    def compact(self, days: Iterable[date] | DataFrame | str | None = None) -> DataFrame:
         """Rewrite chosen day partitions (all by default) to one row per identity.
 
-        ``days`` is a list of dates or a DataFrame with a ``pickup_datetime`` column. The
+        ``days`` is a list of dates, a DataFrame with a ``pickup_datetime`` column, or
+        ``"dirty"`` for the days changed since their last compaction (:meth:`dirty_days`). The
         deduplicated rows are staged in the checkpoint folder first; then only the chosen
         partitions are replaced, and other days keep their files. The chosen days become a
         partition filter, so only their files are read. Idempotent. Returns the whole table
         as stored afterwards.
         """
-        if isinstance(days, DataFrame):
+        if isinstance(days, str):
+            if days != "dirty":
+                raise ValueError("days must be dates, a DataFrame of days, 'dirty' or None")
+            days = self.dirty_days()
+        elif isinstance(days, DataFrame):
             # at most one entry per calendar day; fixed before any file changes
             days = [r[0] for r in days.select(DAY).distinct().collect()]
         with fs.exclusive(self.spark, self.lock_path):

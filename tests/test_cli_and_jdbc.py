@@ -45,7 +45,7 @@ def test_commands_in_process(spark, workdir, golden_trips, golden_zones):
     Ledger(spark, f"{workdir}/ledger").create()
     common = ["--zone-data", f"{workdir}/zones", "--output", f"{workdir}/out"]
     assert cli.main(["load-next", "--landing", f"{workdir}/landing", "--ledger", f"{workdir}/ledger", *common]) == 0
-    assert cli.main(["compact", "--output", f"{workdir}/out"]) == 0
+    assert cli.main(["compact", "--output", f"{workdir}/out", "--dirty"]) == 0
     assert ServingTable(spark, f"{workdir}/out").read(final=False).count() == 6
     assert cli.main(["ingest", "--landing", f"{workdir}/landing", "--checkpoint", f"{workdir}/ckpt", *common]) == 0
     assert ServingTable(spark, f"{workdir}/out").read().count() == 6

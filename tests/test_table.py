@@ -158,3 +158,19 @@ def test_empty_table_compacts_and_reads(spark, workdir):
 
     row = default_view().query(table.read()).first()
     assert row["total_trips_measure"] == 0 and row["total_revenue_measure"] is None
+
+
+def test_compact_dirty_days_only(spark, workdir, golden_rows):
+    table = ServingTable(spark, f"{workdir}/t")
+    table.create()
+    table.append(golden_rows)
+    assert len(table.dirty_days()) == 5
+    table.compact(days="dirty")
+    assert table.dirty_days() == []
+    table.append(golden_rows.where(F.col("PULocationID") == 3))
+    assert table.dirty_days() == [date(2013, 1, 3)]
+    before = _files(spark, table, date(2013, 1, 1))
+    table.compact(days="dirty")
+    assert table.dirty_days() == []
+    assert _files(spark, table, date(2013, 1, 1)) == before
+    assert table.read(final=False).count() == 6
