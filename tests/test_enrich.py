@@ -183,3 +183,19 @@ def test_broadcast_only_when_small(spark, workdir, golden_zones):
     big = spark.range(20)
     assert broadcast_if_small(big, row_limit=10) is big
     assert broadcast_if_small(big, row_limit=30) is not big
+
+
+@pytest.mark.parametrize("zone", ["Asia/Kolkata", "America/New_York"])
+def test_serving_rows_do_not_depend_on_session_zone(spark, data_dir, zone):
+    from cabmetrics.plans.warehouse import Warehouse
+
+    wh = Warehouse(spark, f"{data_dir}/odd")
+    lookup = zone_lookup(wh.zones)
+    in_utc = sorted(enrich_for_serving(wh.trips, lookup, version=1).collect())
+    old = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", zone)
+    try:
+        elsewhere = sorted(enrich_for_serving(wh.trips, lookup, version=1).collect())
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)
+    assert elsewhere == in_utc
