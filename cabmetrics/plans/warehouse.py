@@ -18,6 +18,8 @@ from cabmetrics.sources.zones import zone_lookup
 
 
 class Warehouse:
+    """Readers for the tables under ``root``; scans of small trip tables are spread over cores."""
+
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
@@ -26,6 +28,7 @@ class Warehouse:
         return f"{self.root}/{table}.parquet"
 
     def table(self, table: str, spread_small: bool = False) -> DataFrame:
+        """One table as read; with ``spread_small``, a scan of few partitions is spread."""
         df = self.spark.read.parquet(self.path(table))
         return spread(df) if spread_small else df
 
