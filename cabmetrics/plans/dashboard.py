@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from cabmetrics.operators.dedup import latest
 from cabmetrics.operators.enrich import enrich_for_serving
 from cabmetrics.plans.metrics import default_view
+from cabmetrics.plans.rollup import build_rollup
 from cabmetrics.plans.warehouse import Warehouse
 from cabmetrics.schema import IDENTITY
 
@@ -437,3 +438,12 @@ SELECT PULocationID, DOLocationID, total_trips_measure, total_revenue_measure, C
     FROM ({FINAL_ROWS_SQL}) AS final
     GROUP BY 1, 2
 ) WHERE rank <= 20"""
+
+
+def metrics_rollup(spark: SparkSession, root: str, grain: str = "hour") -> DataFrame:
+    """Hourly partial aggregates of every measure per dimension value, from the final rows.
+
+    Dashboards answer totals and single-dimension breakdowns over whole hours from this
+    table (see :mod:`cabmetrics.plans.rollup`) instead of deduplicating the trip table.
+    """
+    return build_rollup(VIEW, final_rows(spark, root), grain)
