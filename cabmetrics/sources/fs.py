@@ -4,6 +4,7 @@ stores and local disks behave alike. Only metadata moves through the Spark drive
 from __future__ import annotations
 
 import tempfile
+import time
 import uuid
 from contextlib import contextmanager
 
@@ -67,16 +68,19 @@ def rename(spark: SparkSession, src: str, dst: str) -> None:
 
 
 @contextmanager
-def exclusive(spark: SparkSession, lock: str):
+def exclusive(spark: SparkSession, lock: str, wait_seconds: float = 0.0, poll_seconds: float = 5.0):
     """Hold the lock file ``lock`` for the duration of a write: one writer at a time.
 
-    Creating the file is atomic on Hadoop file systems, so a second writer fails at once
-    instead of interleaving with the first.
+    Creating the file is atomic on Hadoop file systems, so a second writer never interleaves
+    with the first: it waits up to ``wait_seconds`` for the lock, then fails.
     """
     p, fs = _path(spark, lock)
     fs.mkdirs(p.getParent())
-    if not fs.createNewFile(p):
-        raise TableLockedError(f"another job is writing (lock file {lock} exists)")
+    deadline = time.monotonic() + wait_seconds
+    while not fs.createNewFile(p):
+        if time.monotonic() >= deadline:
+            raise TableLockedError(f"another job is writing (lock file {lock} exists)")
+        time.sleep(poll_seconds)
     try:
         yield
     finally:

@@ -176,13 +176,13 @@ class ServingTable:
         """Record the figures of days that now hold one row per identity."""
         _day_stats(chosen).coalesce(1).write.mode("append").parquet(self.compaction_log_path)
 
-    def append(self, df: DataFrame, observation: Observation | None = None) -> None:
+    def append(self, df: DataFrame, observation: Observation | None = None, wait_seconds: float = 0.0) -> None:
         """Append serving rows, one partition per pickup day, sorted by identity.
 
         With ``observation``, the number of rows written is recorded under ``rows`` during the
-        write itself.
+        write itself. If another job holds the table, wait up to ``wait_seconds`` for it.
         """
-        with fs.exclusive(self.spark, self.lock_path):
+        with fs.exclusive(self.spark, self.lock_path, wait_seconds):
             write_partitioned(df, self.path, mode="append", observation=observation)
             self._refresh()
 

@@ -87,17 +87,19 @@ def ingest_stream(
     clock: Callable[[], datetime] | None = None,
     files_per_batch: int = 1,
     until_done: bool = True,
+    lock_wait_seconds: float = 600.0,
 ):
     """Stream landed files into the serving table.
 
     With ``until_done`` the query takes every file available now and stops (a scheduled
-    catch-up run); otherwise it keeps running and the caller owns the returned query.
+    catch-up run); otherwise it keeps running and the caller owns the returned query. A batch
+    waits up to ``lock_wait_seconds`` while another job (a compaction, say) writes the table.
     """
     versions = _BatchVersions(spark, checkpoint.rstrip("/") + "/batch_versions", clock or (lambda: datetime.now(timezone.utc)))
 
     def load_batch(batch: DataFrame, batch_id: int) -> None:
         v = versions.version_for(batch_id)
-        table.append(enrich_for_serving(canonical_raw(batch), lookup, version=v))
+        table.append(enrich_for_serving(canonical_raw(batch), lookup, version=v), wait_seconds=lock_wait_seconds)
 
     writer = (
         landed_file_stream(spark, landing_dir, schema, files_per_batch)

@@ -174,3 +174,17 @@ def test_compact_dirty_days_only(spark, workdir, golden_rows):
     assert table.dirty_days() == []
     assert _files(spark, table, date(2013, 1, 1)) == before
     assert table.read(final=False).count() == 6
+
+
+def test_writer_waits_for_the_lock(spark, workdir, golden_rows):
+    import threading
+
+    table = ServingTable(spark, f"{workdir}/t")
+    table.create()
+    held = fs.exclusive(spark, table.lock_path)
+    held.__enter__()
+    timer = threading.Timer(1.0, lambda: held.__exit__(None, None, None))
+    timer.start()
+    table.append(golden_rows, wait_seconds=30)
+    timer.join()
+    assert table.read(final=False).count() == 7
