@@ -39,11 +39,11 @@ SELECT
     t.payment_type,
     t.trip_duration,
     t.hour_of_day,
-    pz.Borough AS pickup_borough,
-    pz.Zone AS pickup_zone,
-    dz.Borough AS dropoff_borough,
-    dz.Zone AS dropoff_zone,
+    pickup_zones.Borough AS pickup_borough,
+    pickup_zones.Zone AS pickup_zone,
+    dropoff_zones.Borough AS dropoff_borough,
+    dropoff_zones.Zone AS dropoff_zone,
     t._version
 FROM trips AS t
-LEFT JOIN zones AS pz ON t.PULocationID = pz.zone_id
-LEFT JOIN zones AS dz ON t.DOLocationID = dz.zone_id
+LEFT JOIN zones AS pickup_zones ON t.PULocationID = pickup_zones.zone_id
+LEFT JOIN zones AS dropoff_zones ON t.DOLocationID = dropoff_zones.zone_id
