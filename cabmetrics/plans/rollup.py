@@ -12,13 +12,14 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterable
-from datetime import datetime
+from datetime import date, datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cabmetrics.functions.time import bucket_start
 from cabmetrics.plans.metrics import Measure, MetricsView
+from cabmetrics.schema import DAY
 
 _DECOMPOSABLE = re.compile(r"^\s*(COUNT|SUM|AVG|MIN|MAX)\s*\(\s*(\*|[A-Za-z_][A-Za-z0-9_]*)\s*\)\s*$", re.I)
 BUCKET = "bucket"
@@ -116,3 +117,40 @@ def query_rollup(
         else:
             out.append(F.max(f"max_{col}").alias(m.name))
     return rows.groupBy(*keys).agg(*out) if keys else rows.agg(*out)
+
+
+ROLLUP_DAY = "bucket_day"
+
+
+def write_rollup(
+    view: MetricsView,
+    final_rows: DataFrame,
+    path: str,
+    days: Iterable[date] | None = None,
+    grain: str = "hour",
+) -> None:
+    """Write (or refresh) a rollup table partitioned by the bucket's day.
+
+    With ``days``, only those days are recomputed from ``final_rows`` and only their
+    partitions are replaced, so after a load or a compaction the rollup is brought up to date
+    by re-aggregating the touched days alone.
+    """
+    rows = final_rows
+    if days is not None:
+        days = list(days)
+        # the serving table's day column is the pickup date and prunes day partitions
+        day = F.col(DAY) if DAY in rows.columns else F.to_date(view.timeseries)
+        rows = rows.where(day.isin(days))
+    rollup = build_rollup(view, rows, grain).withColumn(ROLLUP_DAY, F.to_date(BUCKET))
+    (
+        rollup.repartition(ROLLUP_DAY)
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(ROLLUP_DAY)
+        .parquet(path)
+    )
+
+
+def read_rollup(spark: SparkSession, path: str) -> DataFrame:
+    """A rollup table written by :func:`write_rollup`."""
+    return spark.read.parquet(path).drop(ROLLUP_DAY)
