@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from cabmetrics.operators.dedup import latest
 from cabmetrics.operators.enrich import enrich_for_serving
 from cabmetrics.plans.metrics import default_view
-from cabmetrics.plans.rollup import build_rollup
+from cabmetrics.plans.rollup import build_rollup, measure_parts
 from cabmetrics.plans.warehouse import Warehouse
 from cabmetrics.schema import IDENTITY
 
@@ -328,47 +328,33 @@ GROUP BY hour_of_day"""
 
 
 def stored_vs_final_measures(spark: SparkSession, root: str) -> DataFrame:
-    """The ten measures over the rows as stored and over the final rows, as two rows.
+    """The measures over the rows as stored and over the final rows, as two rows.
 
-    One scan and one shuffle: rows are grouped by identity once, counting copies; the stored
-    measures weight each identity by its copies, the final measures count it once. Copies of
-    one identity share every measured value, so maximum and minimum are the same for both.
+    One scan and one shuffle: rows are grouped by identity once, counting copies; each
+    stored measure weights an identity by its copies and each final measure counts it once.
+    Copies of one identity share every measured value, so extremes agree for both.
     """
     stored = Warehouse(spark, root).stored
     per_identity = stored.groupBy(*IDENTITY).agg(F.count(F.lit(1)).alias("_copies"))
-    n = F.col("_copies")
-
-    def weighted(c: str):
-        return F.sum(F.col(c) * n)
-
-    agg = per_identity.agg(
-        F.sum(n).alias("s_count"),
-        weighted("trip_distance").alias("s_dist"),
-        F.sum(F.when(F.col("trip_distance").isNotNull(), n)).alias("s_dist_n"),
-        weighted("fare_amount").alias("s_fare"),
-        F.sum(F.when(F.col("fare_amount").isNotNull(), n)).alias("s_fare_n"),
-        weighted("tip_amount").alias("s_tip"),
-        F.sum(F.when(F.col("tip_amount").isNotNull(), n)).alias("s_tip_n"),
-        weighted("total_amount").alias("s_total"),
-        weighted("trip_duration").alias("s_dur"),
-        F.sum(F.when(F.col("trip_duration").isNotNull(), n)).alias("s_dur_n"),
-        *[m.column() for m in VIEW.measures],
+    copies = F.col("_copies")
+    weighted = []
+    for m in VIEW.measures:
+        fn, col = measure_parts(m)
+        if fn == "COUNT":
+            w = F.sum(copies) if col == "*" else F.sum(F.when(F.col(col).isNotNull(), copies))
+            weighted.append(F.coalesce(w, F.lit(0)).cast("bigint").alias(m.name))
+        elif fn == "SUM":
+            weighted.append(F.sum(F.col(col) * copies).alias(m.name))
+        elif fn == "AVG":
+            w = F.sum(F.col(col) * copies) / F.sum(F.when(F.col(col).isNotNull(), copies))
+            weighted.append(w.alias(m.name))
+        else:
+            weighted.append(m.column())
+    both = per_identity.agg(
+        F.struct(F.lit("stored").alias("reading"), *weighted).alias("stored"),
+        F.struct(F.lit("final").alias("reading"), *[m.column() for m in VIEW.measures]).alias("final"),
     )
-    stored_row = F.struct(
-        F.lit("stored").alias("reading"),
-        F.col("s_count").cast("bigint").alias("total_trips_measure"),
-        (F.col("s_dist") / F.col("s_dist_n")).alias("average_trip_distance_measure"),
-        F.col("s_fare").alias("total_fare_amount_measure"),
-        (F.col("s_fare") / F.col("s_fare_n")).alias("average_fare_amount_measure"),
-        F.col("s_tip").alias("total_tip_amount_measure"),
-        (F.col("s_tip") / F.col("s_tip_n")).alias("average_tip_amount_measure"),
-        F.col("s_total").alias("total_revenue_measure"),
-        (F.col("s_dur") / F.col("s_dur_n")).alias("average_trip_duration_measure"),
-        F.col("max_trip_distance_measure"),
-        F.col("min_trip_distance_measure"),
-    )
-    final_row = F.struct(F.lit("final").alias("reading"), *[F.col(m.name) for m in VIEW.measures])
-    return agg.select(F.explode(F.array(stored_row, final_row)).alias("r")).select("r.*")
+    return both.select(F.explode(F.array("stored", "final")).alias("r")).select("r.*")
 
 
 STORED_VS_FINAL_MEASURES_SQL = f"""

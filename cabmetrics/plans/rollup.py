@@ -25,7 +25,8 @@ _DECOMPOSABLE = re.compile(r"^\s*(COUNT|SUM|AVG|MIN|MAX)\s*\(\s*(\*|[A-Za-z_][A-
 BUCKET = "bucket"
 
 
-def _parts(measure: Measure) -> tuple[str, str]:
+def measure_parts(measure: Measure) -> tuple[str, str]:
+    """The aggregate (COUNT, SUM, AVG, MIN, MAX) and column of a decomposable measure."""
     match = _DECOMPOSABLE.match(measure.expression)
     if not match:
         raise ValueError(f"measure {measure.name!r} ({measure.expression}) cannot be rolled up")
@@ -35,7 +36,7 @@ def _parts(measure: Measure) -> tuple[str, str]:
 def _measured_columns(view: MetricsView) -> list[str]:
     cols = []
     for m in view.measures:
-        fn, col = _parts(m)
+        fn, col = measure_parts(m)
         if col != "*" and col not in cols:
             cols.append(col)
     return cols
@@ -104,7 +105,7 @@ def query_rollup(
         keys = [F.col("value").alias(d.column)]
     out = []
     for m in ms:
-        fn, col = _parts(m)
+        fn, col = measure_parts(m)
         if fn == "COUNT":
             expr = F.sum("rows") if col == "*" else F.sum(f"count_{col}")
             out.append(F.coalesce(expr, F.lit(0)).cast("bigint").alias(m.name))
