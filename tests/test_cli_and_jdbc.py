@@ -49,3 +49,25 @@ def test_commands_in_process(spark, workdir, golden_trips, golden_zones):
     assert ServingTable(spark, f"{workdir}/out").read(final=False).count() == 6
     assert cli.main(["ingest", "--landing", f"{workdir}/landing", "--checkpoint", f"{workdir}/ckpt", *common]) == 0
     assert ServingTable(spark, f"{workdir}/out").read().count() == 6
+
+
+def test_module_entry_point_runs(spark, workdir, golden_trips, golden_zones):
+    import os
+    import subprocess
+    import sys
+
+    path = land(spark, golden_trips.drop("label"), f"{workdir}/in", "yellow_tripdata_2013-01.parquet")
+    write_zones_csv(golden_zones, f"{workdir}/zones")
+    repo = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+    env = dict(os.environ, PYTHONPATH=repo + os.pathsep + os.environ.get("PYTHONPATH", ""))
+    args = [
+        sys.executable, "-m", "cabmetrics.cli", "etl-month", "--taxi-data", path, "--zone-data", f"{workdir}/zones",
+        "--output", f"{workdir}/out", "--year", "2013", "--month", "1",
+    ]
+    done = subprocess.run(args, env=env, capture_output=True, text=True, timeout=300)
+    assert done.returncode == 0, done.stderr[-2000:]
+    assert ServingTable(spark, f"{workdir}/out").read(final=False).count() == 7
+    missing = list(args)
+    missing[missing.index("--taxi-data") + 1] = f"{workdir}/in/yellow_tripdata_2013-02.parquet"
+    failed = subprocess.run(missing, env=env, capture_output=True, text=True, timeout=300)
+    assert failed.returncode != 0
