@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterable, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -112,10 +113,12 @@ class Landing:
         names = [n for n in fs.list_names(spark, root, FILE_PREFIX + "*.parquet") if FILE_PATTERN.match(n)]
         if not names:
             raise MissingFileError(f"no landed trip files in {root}")
+        paths = [root.rstrip("/") + "/" + name for name in names]
+        # one footer per file, read concurrently: object stores answer slowly but in parallel
+        with ThreadPoolExecutor(max_workers=min(16, len(paths))) as pool:
+            schemas = list(pool.map(lambda p: spark.read.parquet(p).schema, paths))
         groups: dict[str, tuple[T.StructType, list[str]]] = {}
-        for name in names:
-            path = root.rstrip("/") + "/" + name
-            schema = spark.read.parquet(path).schema
+        for path, schema in zip(paths, schemas):
             groups.setdefault(schema.json(), (schema, []))[1].append(path)
         layouts = [_read_files(spark, schema, paths) for schema, paths in groups.values()]
         landing = cls(layouts, names, root)
