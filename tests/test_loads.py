@@ -135,3 +135,15 @@ def test_rebuild_one_row_per_identity(spark, setup, workdir):
     assert rebuilt.count() == 6
     assert {r["_version"] for r in rebuilt.collect()} == {1704067200 + 19800}
     assert sorted(tuple(r)[:1] + tuple(r)[2:] for r in ledger.read().collect()) == [(201212, 1), (201301, 7)]
+
+
+def test_pending_months_calendar(spark):
+    ledger = spark.createDataFrame(
+        [(201311, 1, 1), (201311, 2, 1), (201401, 3, 1)], "month int, _version bigint, row_count bigint"
+    )
+    got = [r[0] for r in loads.pending_months(ledger, date(2014, 3, 1), start=201310).orderBy("month").collect()]
+    assert got == [201310, 201312, 201402, 201403]
+    empty = spark.createDataFrame([], "month int, _version bigint, row_count bigint")
+    assert [r[0] for r in loads.pending_months(empty, date(2013, 2, 28)).orderBy("month").collect()] == [201301, 201302]
+    assert loads.next_pending_month(ledger, start=201310) == 201310
+    assert loads.next_pending_month(ledger, start=201311) == 201312
