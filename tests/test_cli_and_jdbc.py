@@ -22,14 +22,19 @@ def test_etl_month_command(spark, workdir, golden_trips, golden_zones):
 
 def test_zone_csv_round_trip_keeps_text(spark, workdir):
     # made-up lookup rows with padding, commas, quotes and a decomposed accent
-    rows = [(" 77 ", "Eastbank ", 'Say "hi", Quay', None), ("2", "Nord", "Cafe\u0301", "x"), ("3", "", None, None)]
+    rows = [
+        (" 77 ", "Eastbank ", 'Say "hi", Quay', None),
+        ("2", "Nord", "Cafe\u0301", "x"),
+        ("3", "", None, None),
+        ("4", "South", "Line one\nline two", "y"),
+    ]
     zones = spark.createDataFrame(rows, "LocationID string, Borough string, Zone string, service_zone string")
     from cabmetrics.sources.zones import read_zones_csv
 
     write_zones_csv(zones, f"{workdir}/z")
     back = sorted(tuple(r) for r in read_zones_csv(spark, f"{workdir}/z").collect())
     # an empty field reads as NULL
-    assert back == sorted([rows[0], rows[1], ("3", None, None, None)])
+    assert back == sorted([rows[0], rows[1], ("3", None, None, None), rows[3]])
 
 
 def test_jdbc_options():
