@@ -12,7 +12,16 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cabmetrics.llm import license_scan, packing, personal_data, repeated_passages, spot_signatures, token_store, toxicity
+from cabmetrics.llm import (
+    license_scan,
+    near_duplicates,
+    packing,
+    personal_data,
+    repeated_passages,
+    spot_signatures,
+    token_store,
+    toxicity,
+)
 from cabmetrics.llm.byte_bpe import ByteBpe
 from cabmetrics.sources.fs import scratch_dir
 
@@ -113,3 +122,9 @@ def without_repeated_passages(spark: SparkSession, root: str) -> DataFrame:
         "n_spans",
         F.sha2("kept", 256).alias("kept_sha256"),
     )
+
+
+def near_duplicate_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Groups of documents that share 85 % of their three-word shingles; the first one is kept."""
+    groups = near_duplicates.near_duplicate_groups(documents(spark, root), words=3, percent=85)
+    return groups.withColumn("kept", F.col("doc_id") == F.col("component_id"))
