@@ -21,6 +21,7 @@ from cabmetrics.llm import (
     spot_signatures,
     token_store,
     toxicity,
+    vector_links,
 )
 from cabmetrics.llm.byte_bpe import ByteBpe
 from cabmetrics.sources.fs import scratch_dir
@@ -87,7 +88,7 @@ def toxicity_grades(spark: SparkSession, root: str) -> DataFrame:
     docs = documents(spark, root).select("doc_id", "text")
     model = toxicity.train(docs, spark.read.parquet(f"{root}/labels.parquet"))
     graded = toxicity.with_severity(docs, model)
-    return graded.select("doc_id", "severity", (F.col("severity") >= 0.5).alias("toxic"))
+    return graded.select("doc_id", "severity", (F.col("severity") >= toxicity.TOXIC).alias("toxic"))
 
 
 def license_notices(spark: SparkSession, root: str) -> DataFrame:
@@ -128,3 +129,9 @@ def near_duplicate_documents(spark: SparkSession, root: str) -> DataFrame:
     """Groups of documents that share 85 % of their three-word shingles; the first one is kept."""
     groups = near_duplicates.near_duplicate_groups(documents(spark, root), words=3, percent=85)
     return groups.withColumn("kept", F.col("doc_id") == F.col("component_id"))
+
+
+def near_duplicate_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """Links and groups of embeddings of one label; the first vector of a group is kept."""
+    linked = vector_links.link_vectors(spark.read.parquet(f"{root}/embeddings.parquet"))
+    return linked.withColumn("kept", F.col("vec_id") == F.col("component_id"))

@@ -28,7 +28,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cabmetrics.sources.fs import scratch_dir
@@ -213,19 +213,17 @@ def cut(text: bytes, starts: list[int], stops: list[int]) -> tuple[bytes, int]:
     return b"".join(parts) + text[done:], count
 
 
-def remove_repeats(docs: DataFrame, *, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """``doc_id``, ``n_bytes``, ``kept`` (remaining bytes) and ``n_spans`` of every document."""
+def _cut_all(docs: DataFrame) -> DataFrame:
+    """Add ``kept`` (remaining bytes) and ``n_spans`` to the columns ``doc_id``, ``text`` (bytes)
+    and, if there is one, ``row``."""
     spark = docs.sparkSession
-    source = docs.select(
-        F.col(id_column).cast("long").alias("doc_id"),
-        F.coalesce(F.col(text_column), F.lit("")).cast("binary").alias("text"),
-    )
-    known = source.where(F.col("doc_id").isNotNull())
+    known = docs.where(F.col("doc_id").isNotNull())
+    texts = known.select("doc_id", "text")
     path = scratch_dir(spark, "repeated-runs")
-    _repeats(known.mapInArrow(_find_runs, _FOUND)).write.parquet(path)
+    _repeats(texts.mapInArrow(_find_runs, _FOUND)).write.parquet(path)
     runs = spark.read.parquet(path)
 
-    mixed = known.join(_spans(runs.where(~F.col("repeated"))), "doc_id")
+    mixed = texts.join(_spans(runs.where(~F.col("repeated"))), "doc_id")
     strings = _repeats(mixed.mapInArrow(_find_strings, _FOUND)).where("repeated")
     spans = _spans(runs.where("repeated").unionByName(strings))
 
@@ -239,12 +237,38 @@ def remove_repeats(docs: DataFrame, *, id_column: str = "doc_id", text_column: s
             names=["kept", "n_spans"],
         )
 
-    unknown = source.where(F.col("doc_id").isNull()).select(
-        "doc_id", F.length("text").cast("long").alias("n_bytes"), F.col("text").alias("kept"), F.lit(0).cast("long").alias("n_spans")
+    done = known.join(spans, "doc_id", "left").withColumn("cut", cut_all("text", "starts", "stops"))
+    unknown = docs.where(F.col("doc_id").isNull())
+    return done.select(*docs.columns, "cut.kept", "cut.n_spans").unionByName(
+        unknown.withColumn("kept", F.col("text")).withColumn("n_spans", F.lit(0).cast("long"))
     )
-    return (
-        known.join(spans, "doc_id", "left")
-        .withColumn("cut", cut_all("text", "starts", "stops"))
-        .select("doc_id", F.length("text").cast("long").alias("n_bytes"), "cut.kept", "cut.n_spans")
-        .unionByName(unknown)
+
+
+def _bytes(text_column: str) -> Column:
+    return F.coalesce(F.col(text_column), F.lit("")).cast("binary").alias("text")
+
+
+def remove_repeats(docs: DataFrame, *, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+    """``doc_id``, ``n_bytes``, ``kept`` (remaining bytes) and ``n_spans`` of every document."""
+    source = docs.select(F.col(id_column).cast("long").alias("doc_id"), _bytes(text_column))
+    return _cut_all(source).select("doc_id", F.length("text").cast("long").alias("n_bytes"), "kept", "n_spans")
+
+
+def replace_texts(docs: DataFrame, *, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+    """``docs`` with repeats removed from the text column; texts without repeats stay as they are.
+
+    What is left of a character that was cut in part is dropped.
+    """
+
+    @F.arrow_udf("string")
+    def decoded(kept: pa.Array) -> pa.Array:
+        return pa.array([k.as_py().decode(errors="ignore") for k in kept], pa.string())
+
+    source = docs.select(
+        F.col(id_column).cast("long").alias("doc_id"), _bytes(text_column), F.struct(*docs.columns).alias("row")
+    )
+    text = F.when(F.col("n_spans") == 0, F.col("row")[text_column]).otherwise(decoded("kept"))
+    done = _cut_all(source).withColumn("text", text)
+    return done.select(
+        *[F.col("text").alias(c) if c == text_column else F.col("row")[c].alias(c) for c in docs.columns]
     )

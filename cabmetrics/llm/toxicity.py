@@ -23,6 +23,8 @@ from pyspark.sql import functions as F
 from cabmetrics.llm.units import Memory
 
 FEATURES = 1 << 18
+# Expected grade from which a document counts as toxic.
+TOXIC = 0.6
 _WORD = re.compile(r"[^\W\d_]+")
 
 
@@ -53,7 +55,7 @@ class SeverityModel:
         return _chance(evidence[:, None] - self.thresholds).sum(axis=1)
 
 
-def fit(texts: list[str | None], grades: list[int], rounds: int = 300, sparsity: float = 3e-4) -> SeverityModel:
+def fit(texts: list[str | None], grades: list[int], rounds: int = 500, sparsity: float = 2e-4) -> SeverityModel:
     """Fit by accelerated proximal gradient steps; ``sparsity`` weighs the L1 penalty.
 
     Without two different grades there is nothing to learn, and every text is graded 0.
