@@ -16,7 +16,9 @@ far below one row per offset:
    shuffle, so a passage that a third of all documents share gives one row per
    worker batch, not one per document.
 2. The first of equal runs is settled too if no other run has its anchor. Else it may repeat an
-   earlier string in part: only such runs are taken apart into their strings.
+   earlier one in part: the text of such runs is sent to the task of their anchor, which takes
+   them apart into strings. An anchor with very many runs is dealt to several tasks, whose
+   first strings are then compared with one another.
 3. Strings that start earlier elsewhere, and runs, are merged into spans and cut from the text.
 
 Null texts count as empty. Rows without an id are returned whole, and ids are taken as unique.
@@ -37,6 +39,8 @@ LENGTH = 100
 GRAM = 16
 # Bytes of text hashed together (the arrays then fit a core's cache), and rows settled together.
 _BYTES, _ROWS = 1 << 18, 1 << 20
+# Runs of one anchor that a task takes apart at a time.
+_CROWD = 1 << 13
 
 _A, _B = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F)
 _BYTE_NAMES = np.random.default_rng(1).integers(0, 1 << 63, 256, np.uint64)
@@ -97,22 +101,21 @@ def _runs(data: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, ...]:
     return grams[place], content * _B, first, last
 
 
-def _batches(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, list]]:
-    """Long enough texts put together: bytes, end offsets, ids and further columns of each."""
-    held, ids, more, size = [], [], [], 0
+def _batches(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Long enough texts put together: bytes, end offsets and ids."""
+    held, ids, size = [], [], 0
     for rows in batches:
-        for i, (doc_id, text) in enumerate(zip(rows[0].to_pylist(), rows[1])):
+        for doc_id, text in zip(rows["doc_id"].to_pylist(), rows["text"]):
             data = text.as_buffer()
             if data is not None and data.size >= LENGTH:
                 held.append(np.frombuffer(data, np.uint8))
                 ids.append(doc_id)
-                more.append([rows[c][i] for c in range(2, rows.num_columns)])
                 size += data.size
             if size >= _BYTES:
-                yield np.concatenate(held), np.cumsum([len(h) for h in held]), np.array(ids, np.int64), more
-                held, ids, more, size = [], [], [], 0
+                yield np.concatenate(held), np.cumsum([len(h) for h in held]), np.array(ids, np.int64)
+                held, ids, size = [], [], 0
     if held:
-        yield np.concatenate(held), np.cumsum([len(h) for h in held]), np.array(ids, np.int64), more
+        yield np.concatenate(held), np.cumsum([len(h) for h in held]), np.array(ids, np.int64)
 
 
 _FOUND = "bucket long, content long, doc_id long, start int, stop int, repeated boolean"
@@ -157,7 +160,7 @@ def _in_rows(parts: Iterator[tuple[np.ndarray, ...]]) -> Iterator[pa.RecordBatch
 
 def _find_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     def parts():
-        for data, ends, ids, _ in _batches(batches):
+        for data, ends, ids in _batches(batches):
             bucket, content, first, last = _runs(data, ends)
             doc = np.searchsorted(ends, first, "right")
             offset = np.r_[0, ends][doc]
@@ -166,34 +169,73 @@ def _find_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     return _in_rows(parts())
 
 
-def _find_strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Every string of the runs listed in columns 2 (starts) and 3 (stops)."""
+_TAKEN = "task long, whole boolean, doc_id long, start int, text binary"
 
-    def parts():
-        for data, ends, ids, more in _batches(batches):
-            _, halves = _buckets(data)
-            starts = [np.array(m[0].as_py(), np.int64) for m in more]
-            stops = [np.array(m[1].as_py(), np.int64) for m in more]
-            doc = np.repeat(np.arange(len(ids)), [len(s) for s in starts])
-            first, count = np.concatenate(starts), np.concatenate(stops) - np.concatenate(starts) - LENGTH + 1
-            place = np.repeat(first - np.r_[0, np.cumsum(count)[:-1]], count) + np.arange(count.sum())
-            doc = np.repeat(doc, count)
-            name = _string_names(halves, place + np.r_[0, ends][doc])
-            yield name, name, ids[doc], place, place + LENGTH
 
-    return _in_rows(parts())
+def _take_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The text of each run listed beside a document."""
+    for rows in batches:
+        taken = [
+            (run["task"], run["whole"], doc_id, run["start"], text[run["start"] : run["stop"]])
+            for doc_id, text, runs in zip(*(rows[c].to_pylist() for c in ("doc_id", "text", "runs")))
+            for run in runs
+        ]
+        kinds = [pa.int64(), pa.bool_(), pa.int64(), pa.int32(), pa.binary()]
+        columns = list(zip(*taken)) or [[]] * len(kinds)
+        names = [f.split()[0] for f in _TAKEN.split(", ")]
+        yield pa.record_batch([pa.array(c, k) for c, k in zip(columns, kinds)], names=names)
+
+
+def _take_apart(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Compare the strings of the runs of each task; first strings only go on if others may match."""
+
+    def compared(held: list[pa.RecordBatch]) -> pa.RecordBatch:
+        rows = pa.Table.from_batches(held)
+        texts = [np.frombuffer(t.as_buffer(), np.uint8) for t in rows["text"]]
+        size = np.array([len(t) for t in texts])
+        _, halves = _buckets(np.concatenate(texts))
+        count = size - LENGTH + 1
+        within = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
+        run = np.repeat(np.arange(len(texts)), count)
+        name = _string_names(halves, within + (np.cumsum(size) - size)[run])
+        start = within + rows["start"].to_numpy()[run]
+        found = _settled([(name, name, rows["doc_id"].to_numpy()[run], start, start + LENGTH)])
+        return found if not rows["whole"][0].as_py() else found.filter(found["repeated"])
+
+    held, size = [], 0
+    for rows in batches:
+        if not rows.num_rows:
+            continue
+        task = rows["task"].to_numpy()
+        edges = np.r_[0, np.flatnonzero(task[1:] != task[:-1]) + 1, len(task)].tolist()
+        for start, stop in zip(edges, edges[1:]):
+            part = rows.slice(start, stop - start)
+            new = not held or held[-1]["task"][0] != part["task"][0]
+            if held and new and (size >= _CROWD or held[-1]["whole"][0] != part["whole"][0]):
+                yield compared(held)
+                held, size = [], 0
+            held.append(part)
+            size += part.num_rows
+    if held:
+        yield compared(held)
 
 
 def _repeats(found: DataFrame) -> DataFrame:
-    """Mark rows with an equal one earlier, and those whose bucket holds different contents."""
+    """Rows with an equal one earlier, and those whose bucket holds different contents.
+
+    The latter are given the task that takes them apart, and whether it sees the whole bucket.
+    """
     same = Window.partitionBy("bucket", "content")
     bucket = Window.partitionBy("bucket")
     place = F.struct("doc_id", "start")
+    parts = F.ceil(F.count(F.lit(1)).over(bucket) / _CROWD)
     return (
         found.withColumn("repeated", F.col("repeated") | (F.min(place).over(same) < place))
         .withColumn("mixed", F.min("content").over(bucket) != F.max("content").over(bucket))
+        .withColumn("parts", parts)
         .where(F.col("repeated") | F.col("mixed"))
-        .select("doc_id", "start", "stop", "repeated")
+        .withColumn("task", F.xxhash64("bucket", F.pmod(F.xxhash64("doc_id"), F.col("parts"))))
+        .select("doc_id", "start", "stop", "repeated", "task", (F.col("parts") == 1).alias("whole"))
     )
 
 
@@ -223,9 +265,12 @@ def _cut_all(docs: DataFrame) -> DataFrame:
     _repeats(texts.mapInArrow(_find_runs, _FOUND)).write.parquet(path)
     runs = spark.read.parquet(path)
 
-    mixed = texts.join(_spans(runs.where(~F.col("repeated"))), "doc_id")
-    strings = _repeats(mixed.mapInArrow(_find_strings, _FOUND)).where("repeated")
-    spans = _spans(runs.where("repeated").unionByName(strings))
+    mixed = runs.where(~F.col("repeated")).groupBy("doc_id").agg(
+        F.collect_list(F.struct("task", "whole", "start", "stop")).alias("runs")
+    )
+    taken = texts.join(mixed, "doc_id").mapInArrow(_take_runs, _TAKEN)
+    strings = taken.repartition("task").sortWithinPartitions("whole", "task").mapInArrow(_take_apart, _FOUND)
+    spans = _spans(runs.where("repeated").unionByName(_repeats(strings).where("repeated")))
 
     @F.arrow_udf("struct<kept:binary,n_spans:long>")
     def cut_all(text: pa.Array, starts: pa.Array, stops: pa.Array) -> pa.Array:
