@@ -25,7 +25,7 @@ import xxhash
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-from cabmetrics.llm.units import Memory, encode_before_spaces
+from cabmetrics.llm.units import Memory, encode_before_spaces, is_word, is_word_with_mark
 
 # Splits text into contractions, words, numbers, other symbols and white space.
 SPLIT_PATTERN = (
@@ -112,8 +112,10 @@ class Vocabulary:
         self._units = Memory(self._encode_unit, remembered)
 
     def _encode_unit(self, text: str) -> bytes:
-        if text[1:].isalpha() and (text[0] == " " or text[0].isalpha()):
+        if is_word(text):
             return self._pieces[text]
+        if is_word_with_mark(text):
+            return self._pieces[text[:-1]] + self._pieces[text[-1]]
         return b"".join(map(self._pieces.__getitem__, self._split.findall(text)))
 
     def _encode_piece(self, piece: str) -> bytes:

@@ -9,21 +9,33 @@ from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from cabmetrics.llm.units import Memory, encode_before_spaces, encode_between_spaces
+from cabmetrics.llm.units import Memory, encode_before_spaces, encode_between_spaces, is_word, is_word_with_mark
+
+
+# The letter that stands for a space in byte-level vocabularies.
+_SPACE = "\u0120"
 
 
 class UnitTokenizer:
     """Encodes whole texts without special tokens, remembering the units met lately."""
 
-    def __init__(self, definition: bytes, remembered: int = 700_000):
+    def __init__(self, definition: bytes, remembered: int = 500_000):
         self._tokenizer = Tokenizer.from_str(definition.decode())
         self._tokenizer.encode_special_tokens = True  # their strings in a text are plain text
+        self._model = self._tokenizer.model
         self._memory = Memory(self._encode_unit, remembered)
         # A tokenizer that drops white space gives a space no id; its units need no space.
-        drops_space = not self._encode_unit(" ")
-        self._encode = encode_between_spaces if drops_space else encode_before_spaces
+        self._drops_space = not self._tokenizer.encode(" ", add_special_tokens=False).ids
+        self._encode = encode_between_spaces if self._drops_space else encode_before_spaces
 
     def _encode_unit(self, text: str) -> bytes:
+        if text.isascii() and text:
+            if is_word(text):
+                # One word of plain letters: all that normalising and splitting would leave to do.
+                word = text.strip().lower() if self._drops_space else text.replace(" ", _SPACE)
+                return array("I", [token.id for token in self._model.tokenize(word)]).tobytes()
+            if is_word_with_mark(text):
+                return self._memory[text[:-1]] + self._memory[text[-1]]
         return array("I", self._tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
 
     def encode(self, text: str | None) -> bytes:

@@ -12,8 +12,7 @@ import re
 from collections.abc import Callable
 from typing import Any
 
-# White space next to a space, or a space at either end: such a text is encoded in one piece.
-_LOOSE_SPACE = re.compile(r" \s|\s |^ | $")
+_WIDE_SPACE = re.compile(r"\s\s")
 
 
 class Memory(dict):
@@ -41,11 +40,22 @@ class Memory(dict):
 
 def encode_before_spaces(text: str, memory: Memory) -> bytes:
     """Ids of ``text`` for patterns in which a word takes the one space before it."""
-    if "\0" in text or _LOOSE_SPACE.search(text):
+    if "\0" in text or _WIDE_SPACE.search(text):
         return memory[text]
-    return b"".join(map(memory.__getitem__, text.replace(" ", "\0 ").split("\0")))
+    units = text.replace(" ", "\0 ").replace("\n", "\0\n\0").split("\0")
+    return b"".join(map(memory.__getitem__, units))
 
 
 def encode_between_spaces(text: str, memory: Memory) -> bytes:
     """Ids of ``text`` for tokenizers that drop white space."""
     return b"".join(map(memory.__getitem__, text.replace("\n", " ").split(" ")))
+
+
+def is_word(unit: str) -> bool:
+    """Whether a unit is only letters, but for a space before them."""
+    return unit[1:].isalpha() and (unit[0] == " " or unit[0].isalpha())
+
+
+def is_word_with_mark(unit: str) -> bool:
+    """Whether a unit is a word followed by one full stop or comma."""
+    return unit[-1:] in (".", ",") and len(unit) > 2 and is_word(unit[:-1])
