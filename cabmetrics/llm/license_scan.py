@@ -78,7 +78,7 @@ class Scanner:
     """Finds the notices of one collection in texts."""
 
     def __init__(self, notices: dict[str, str]):
-        self._memory = Memory(_word_hash, 500_000)
+        self._memory = Memory(_word_hash, 200_000)
         self._notices = {name: np.unique(shingles(text, self._memory)) for name, text in notices.items()}
         # Notices by half a window, which holds any of them whole: (half, bands, names, minima).
         self._classes = []

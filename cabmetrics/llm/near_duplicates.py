@@ -38,7 +38,7 @@ _MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
 def _words_memory() -> Memory:
-    return Memory(xxhash.xxh3_64_intdigest, 500_000)
+    return Memory(xxhash.xxh3_64_intdigest, 200_000)
 
 
 def shingle_set(text: bytes, words: int, memory: Memory) -> np.ndarray:
@@ -171,7 +171,15 @@ def near_duplicate_groups(
     lists = leaders.select(
         "doc_id", size_class.alias("size_class"), F.explode("listed").alias("value")
     ).select("doc_id", F.explode(near_sizes).alias("list"))
-    shared = lists.groupBy("list").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("list")
+    # Near duplicates share many lists; of lists with the same documents one is enough.
+    shared = (
+        lists.groupBy("list")
+        .agg(F.count(F.lit(1)).alias("n"), F.bit_xor(F.xxhash64("doc_id")).alias("docs"), F.min("doc_id").alias("first"))
+        .where("n > 1")
+        .groupBy("n", "docs", "first")
+        .agg(F.min("list").alias("list"))
+        .select("list")
+    )
     listed = lists.join(shared, "list").join(leaders.select("doc_id", "n_shingles", "sketch"), "doc_id")
 
     def cluster(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

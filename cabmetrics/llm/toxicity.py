@@ -133,7 +133,7 @@ def with_severity(docs: DataFrame, model: SeverityModel, text_column: str = "tex
 
     @F.arrow_udf("double")
     def severity(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        evidence = Memory(shared.value.evidence, 500_000)
+        evidence = Memory(shared.value.evidence, 200_000)
         for texts in batches:
             found = np.array([sum(map(evidence.__getitem__, words(t.as_py()))) for t in texts], float)
             yield pa.array(shared.value.expected(found), pa.float64())
