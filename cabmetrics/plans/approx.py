@@ -30,8 +30,8 @@ def approx_dedup_audit(spark: SparkSession, root: str) -> DataFrame:
 
 
 def approx_distinct_routes(spark: SparkSession, root: str) -> DataFrame:
-    """Estimated distinct (pickup id, drop-off id) pairs per pickup borough."""
-    return _final(spark, root).groupBy("pickup_borough").agg(
+    """Estimated distinct (pickup id, drop-off id) pairs per pickup borough; repeats do not count."""
+    return Warehouse(spark, root).stored.groupBy("pickup_borough").agg(
         audit.approx_distinct("PULocationID", "DOLocationID").alias("routes_estimate")
     )
 

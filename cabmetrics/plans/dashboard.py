@@ -97,6 +97,11 @@ GROUP BY pickup_borough, hour_of_day
 # -- single measures over the final rows ----------------------------------------------
 
 
+def _extreme(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """A minimum or maximum, which repeated rows do not change: no deduplication."""
+    return VIEW.query(Warehouse(spark, root).stored, [name])
+
+
 def _measure(spark: SparkSession, root: str, name: str) -> DataFrame:
     return VIEW.query(final_rows(spark, root), [name])
 
@@ -143,12 +148,12 @@ def average_trip_duration(spark: SparkSession, root: str) -> DataFrame:
 
 def max_trip_distance(spark: SparkSession, root: str) -> DataFrame:
     """Longest trip distance among the final rows."""
-    return _measure(spark, root, "max_trip_distance_measure")
+    return _extreme(spark, root, "max_trip_distance_measure")
 
 
 def min_trip_distance(spark: SparkSession, root: str) -> DataFrame:
     """Shortest trip distance among the final rows."""
-    return _measure(spark, root, "min_trip_distance_measure")
+    return _extreme(spark, root, "min_trip_distance_measure")
 
 
 def _single_measure_sql(expression: str, name: str) -> str:

@@ -3,7 +3,7 @@
 -- the named parameter version.
 WITH zones AS (
     SELECT
-        CASE WHEN trim(LocationID) RLIKE '^[+-]?[0-9]+$' THEN try_cast(trim(LocationID) AS BIGINT) END AS zone_id,
+        CASE WHEN regexp_replace(LocationID, r'^\s+|\s+$', '') RLIKE '^[+-]?[0-9]+$' THEN try_cast(regexp_replace(LocationID, r'^\s+|\s+$', '') AS BIGINT) END AS zone_id,
         Borough,
         Zone
     FROM {zones}

@@ -183,19 +183,6 @@ SELECT tpep_pickup_datetime, lpad(CAST(hour(tpep_pickup_datetime) AS VARCHAR), 2
 FROM trip_records"""
 
 
-def version_of_load(spark: SparkSession, root: str, now: datetime = DEFAULT_CLOCK) -> DataFrame:
-    """The one version a load of the landed trips run at ``now`` stamps on its rows.
-
-    The trip rows do not change the value; an empty load still gives the row.
-    """
-    v = version_stamp(now)
-    loaded = Warehouse(spark, root).trips.agg(F.count(F.lit(1)).alias("_rows"))
-    return loaded.select(F.lit(v).cast("bigint").alias("_version"))
-
-
-VERSION_STAMP_SQL = f"SELECT CAST({version_stamp(DEFAULT_CLOCK)} AS BIGINT) AS _version"
-
-
 def sql_template(spark: SparkSession, root: str, now: datetime = DEFAULT_CLOCK) -> DataFrame:
     """The enrichment run from its SQL template, with trips and zones bound to placeholders."""
     wh = Warehouse(spark, root)

@@ -30,13 +30,16 @@ from cabmetrics.sources import fs
 from cabmetrics.sources.landing import Landing, file_month, file_name
 from cabmetrics.sources.ledger import Ledger
 from cabmetrics.sources.table import ServingTable
-from cabmetrics.sources.zones import broadcast_if_small
 
 FIRST_MONTH = 201301
 # The day the warehouse jobs below take as today unless given another.
 DEFAULT_TODAY = date(2024, 4, 15)
 
 
+class StaleVersionError(ValueError):
+    """A load's version is not newer than the rows already stored."""
+
+
 class FutureMonthError(ValueError):
     """The month to load starts after today."""
 
@@ -110,6 +113,16 @@ def next_pending_month(ledger: DataFrame, start: int = FIRST_MONTH) -> int:
     return int(row[0]) if row and row[0] is not None else int(start)
 
 
+def require_newest(table: ServingTable, ledger: Ledger, version: int) -> None:
+    """Raise :class:`StaleVersionError` unless ``version`` is newer than all that is stored.
+
+    Rows with an older version would lose to the stored ones in every comparison.
+    """
+    newest = [df.agg(F.max(VERSION)).first()[0] for df in (table.read(final=False), ledger.read())]
+    if any(stored is not None and stored >= version for stored in newest):
+        raise StaleVersionError(f"version {version} is not newer than the stored {max(v for v in newest if v is not None)}")
+
+
 def load_next(
     landing: Landing,
     lookup: DataFrame,
@@ -129,7 +142,9 @@ def load_next(
     month = next_pending_month(ledger.read(), start)
     if _month_start(month) > today:
         raise FutureMonthError(f"month {month} starts after {today}")
-    result = load_month(landing, lookup, table, month, now=now, version=version)
+    version = version_stamp(now) if version is None else version
+    require_newest(table, ledger, version)
+    result = load_month(landing, lookup, table, month, version=version)
     ledger.record(result.month, result.version, result.row_count)
     return result
 
@@ -184,6 +199,7 @@ def backfill(
     months = [int(m) for m in months]
     v = version_stamp(now)
     landing.require(_file_names(months))
+    require_newest(table, ledger, v)
     for month in months:
         result = load_month(landing, lookup, table, month, version=v)
         ledger.record(result.month, result.version, result.row_count)
@@ -229,8 +245,8 @@ def _rows_per_month(raw: DataFrame, lookup: DataFrame) -> list[tuple[int, int]]:
     do = fan.select(F.col("zone_id").alias("_do"), F.col("_m").alias("_md"))
     per_pair = raw.groupBy(SOURCE_FILE, "PULocationID", "DOLocationID").agg(F.count(F.lit(1)).alias("_n"))
     weighted = (
-        per_pair.join(broadcast_if_small(pu), per_pair["PULocationID"] == pu["_pu"], "left")
-        .join(broadcast_if_small(do), per_pair["DOLocationID"] == do["_do"], "left")
+        per_pair.join(pu, per_pair["PULocationID"] == pu["_pu"], "left")
+        .join(do, per_pair["DOLocationID"] == do["_do"], "left")
         .select(
             file_month(SOURCE_FILE).alias("month"),
             (F.col("_n") * F.coalesce("_mp", F.lit(1)) * F.coalesce("_md", F.lit(1))).alias("_rows"),

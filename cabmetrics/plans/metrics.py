@@ -8,7 +8,7 @@ dimensions are columns. Breakdowns by every dimension share one scan through gro
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 from datetime import datetime
 from importlib import resources
 
@@ -30,9 +30,6 @@ class Measure:
 
     name: str
     expression: str
-    display_name: str = ""
-    description: str = ""
-    format_preset: str = ""
 
     def column(self) -> Column:
         return F.expr(self.expression).alias(self.name)
@@ -44,7 +41,6 @@ class Dimension:
 
     name: str
     column: str
-    display_name: str = ""
 
 
 @dataclass(frozen=True)
@@ -56,24 +52,15 @@ class MetricsView:
     dimensions: tuple[Dimension, ...]
     measures: tuple[Measure, ...]
     smallest_time_grain: str = "hour"
-    display_name: str = ""
-    database_schema: str = ""
-    extra: Mapping[str, object] = field(default_factory=dict)
 
     @classmethod
     def from_dict(cls, spec: Mapping[str, object]) -> MetricsView:
         dims = tuple(
-            Dimension(name=d.get("name") or d["column"], column=d.get("column") or d["name"], display_name=d.get("display_name", ""))
+            Dimension(name=d.get("name") or d["column"], column=d.get("column") or d["name"])
             for d in spec.get("dimensions", [])
         )
         measures = tuple(
-            Measure(
-                name=m["name"],
-                expression=m["expression"],
-                display_name=m.get("display_name", ""),
-                description=m.get("description", ""),
-                format_preset=m.get("format_preset", ""),
-            )
+            Measure(name=m["name"], expression=m["expression"])
             for m in spec.get("measures", [])
         )
         grain = str(spec.get("smallest_time_grain", "hour")).lower()
@@ -85,8 +72,6 @@ class MetricsView:
             dimensions=dims,
             measures=measures,
             smallest_time_grain=grain,
-            display_name=str(spec.get("display_name", "")),
-            database_schema=str(spec.get("database_schema", "")),
         )
 
     @classmethod

@@ -132,21 +132,32 @@ def write_rollup(
 ) -> None:
     """Write (or refresh) a rollup table partitioned by the bucket's day.
 
-    With ``days``, only those days are recomputed from ``final_rows`` and only their
-    partitions are replaced, so after a load or a compaction the rollup is brought up to date
-    by re-aggregating the touched days alone.
+    With ``days``, only the buckets that hold those days are recomputed from ``final_rows`` and
+    replaced, so after a load or a compaction the rollup is brought up to date by
+    re-aggregating what was touched. A bucket that has lost all its rows is replaced by an empty
+    entry. Without ``days`` the whole rollup is replaced.
     """
     rows = final_rows
+    touched = None
     if days is not None:
         days = list(days)
+        # whole buckets: one of a month also needs the month's other days
+        unit = "day" if grain == "hour" else grain
+        whole = [F.date_trunc(unit, F.lit(d)).cast("date") for d in days]
         # the serving table's day column is the pickup date and prunes day partitions
         day = F.col(DAY) if DAY in rows.columns else F.to_date(view.timeseries)
-        rows = rows.where(day.isin(days))
+        rows = rows.where(F.date_trunc(unit, day).cast("date").isin(whole)) if days else rows.limit(0)
+        spark = final_rows.sparkSession
+        starts = spark.createDataFrame([(d,) for d in days], "day date")
+        touched = starts.select(F.date_trunc(unit, "day").cast("date").alias(ROLLUP_DAY)).distinct()
     rollup = build_rollup(view, rows, grain).withColumn(ROLLUP_DAY, F.to_date(BUCKET))
+    if touched is not None:
+        empty = touched.select(ROLLUP_DAY, F.lit(0).cast(rollup.schema["rows"].dataType).alias("rows"))
+        rollup = rollup.unionByName(empty, allowMissingColumns=True)
     (
         rollup.repartition(ROLLUP_DAY)
         .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
+        .option("partitionOverwriteMode", "static" if touched is None else "dynamic")
         .partitionBy(ROLLUP_DAY)
         .parquet(path)
     )
@@ -154,4 +165,4 @@ def write_rollup(
 
 def read_rollup(spark: SparkSession, path: str) -> DataFrame:
     """A rollup table written by :func:`write_rollup`."""
-    return spark.read.parquet(path).drop(ROLLUP_DAY)
+    return spark.read.parquet(path).where("rows > 0").drop(ROLLUP_DAY)

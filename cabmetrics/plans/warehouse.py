@@ -11,14 +11,13 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cabmetrics.operators.spread import spread
 from cabmetrics.schema import SERVING_COLUMNS
 from cabmetrics.sources.landing import Landing
 from cabmetrics.sources.zones import zone_lookup
 
 
 class Warehouse:
-    """Readers for the tables under ``root``; scans of small trip tables are spread over cores."""
+    """Readers for the tables under ``root``."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
@@ -27,20 +26,18 @@ class Warehouse:
     def path(self, table: str) -> str:
         return f"{self.root}/{table}.parquet"
 
-    def table(self, table: str, spread_small: bool = False) -> DataFrame:
-        """One table as read; with ``spread_small``, a scan of few partitions is spread."""
-        df = self.spark.read.parquet(self.path(table))
-        return spread(df) if spread_small else df
+    def table(self, table: str) -> DataFrame:
+        return self.spark.read.parquet(self.path(table))
 
     @property
     def trips(self) -> DataFrame:
         """Landed trips in the older file layout."""
-        return self.table("trip_records", spread_small=True)
+        return self.table("trip_records")
 
     @property
     def recent_trips(self) -> DataFrame:
         """Landed trips in the newer file layout."""
-        return self.table("trip_records_recent", spread_small=True)
+        return self.table("trip_records_recent")
 
     @property
     def landing(self) -> Landing:
@@ -53,13 +50,13 @@ class Warehouse:
 
     @cached_property
     def lookup(self) -> DataFrame:
-        """Join-ready zone lookup (broadcast after a size check)."""
+        """Join-ready zone lookup."""
         return zone_lookup(self.zones)
 
     @property
     def stored(self) -> DataFrame:
         """The serving table as stored, in serving column order."""
-        return self.table("stored_trips", spread_small=True).select(*SERVING_COLUMNS)
+        return self.table("stored_trips").select(*SERVING_COLUMNS)
 
     @property
     def ledger(self) -> DataFrame:

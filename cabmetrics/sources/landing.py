@@ -19,7 +19,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from cabmetrics.operators.spread import spread
 from cabmetrics.schema import RAW_TRIP_SCHEMA, SOURCE_FILE
 from cabmetrics.sources import fs
 
@@ -27,6 +26,10 @@ FILE_PREFIX = "yellow_tripdata_"
 FILE_PATTERN = re.compile(r"^yellow_tripdata_(\d{4})-(\d{2})\.parquet$")
 
 
+class MissingColumnError(ValueError):
+    """Landed files lack a column that every load needs."""
+
+
 class MissingFileError(FileNotFoundError):
     """A requested landed file or month is not there."""
 
@@ -49,16 +52,17 @@ def canonical_raw(df: DataFrame) -> DataFrame:
     """The nine raw trip columns in their canonical types, plus ``source_file`` if present.
 
     Ids become bigint, a double payment code becomes bigint when integral and NULL otherwise,
-    amounts double. Column names match case-insensitively.
+    amounts double. Column names match case-insensitively. A file that lacks one of the nine
+    columns is of a layout that can't be loaded, and raises :class:`MissingColumnError`.
     """
     types = {f.name.lower(): f.dataType for f in df.schema.fields}
     names = {f.name.lower(): f.name for f in df.schema.fields}
+    missing = [f.name for f in RAW_TRIP_SCHEMA.fields if f.name.lower() not in names]
+    if missing:
+        raise MissingColumnError(f"landed trips lack the columns {', '.join(missing)}")
     cols = []
     for field in RAW_TRIP_SCHEMA.fields:
         key = field.name.lower()
-        if key not in names:
-            cols.append(F.lit(None).cast(field.dataType).alias(field.name))
-            continue
         src = F.col(names[key])
         if field.name == "payment_type":
             cols.append(_integral_code(src, types[key]).alias(field.name))
@@ -172,11 +176,8 @@ class Landing:
     def raw(self, files: Iterable[str] | None = None) -> DataFrame:
         """The nine raw trip columns of the chosen files (all by default) with ``source_file``.
 
-        Each layout is cast before the union; a small result is spread over the cores.
+        Each layout is cast before the union.
         """
-        return spread(self._raw(files))
-
-    def _raw(self, files: Iterable[str] | None = None) -> DataFrame:
         parts = []
         chosen = None if files is None else sorted(set(files))
         if self._groups is not None and chosen is not None:
@@ -219,7 +220,7 @@ class Landing:
         """
         merged = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), self.layouts)
         cols = [c for c in merged.columns if c != SOURCE_FILE] + [SOURCE_FILE]
-        return spread(merged.select(*cols))
+        return merged.select(*cols)
 
 
 def read_trips(spark: SparkSession, *paths: str) -> DataFrame:

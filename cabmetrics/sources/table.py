@@ -84,6 +84,10 @@ def _day_stats(rows: DataFrame) -> DataFrame:
     return rows.groupBy(DAY).agg(F.max(VERSION).alias("newest_version"), F.count(F.lit(1)).alias("rows"))
 
 
+class LocationConflictError(ValueError):
+    """A catalog table of the wanted name keeps its rows elsewhere."""
+
+
 class ServingTable:
     """A serving table at ``path`` (any Hadoop-compatible file system)."""
 
@@ -98,7 +102,8 @@ class ServingTable:
     def create(self, name: str | None = None, database: str | None = None) -> DataFrame:
         """Create the folder and, if named, the catalog database and table, when absent.
 
-        Creating again keeps existing rows. Returns the table's rows as stored.
+        Creating again keeps existing rows. A catalog table of that name at another location
+        raises :class:`LocationConflictError`. Returns the table's rows as stored.
         """
         fs.mkdirs(self.spark, self.path)
         if name:
@@ -111,6 +116,10 @@ class ServingTable:
                 f"CREATE TABLE IF NOT EXISTS {qualified} ({serving_ddl()}) "
                 f"USING parquet OPTIONS (compression 'snappy') PARTITIONED BY ({DAY}) LOCATION '{location}'"
             )
+            details = self.spark.sql(f"DESCRIBE TABLE EXTENDED {qualified}").where("col_name = 'Location'")
+            stored_at = fs.qualified(self.spark, details.first()["data_type"])
+            if stored_at != fs.qualified(self.spark, self.path):
+                raise LocationConflictError(f"{qualified} exists at {stored_at}, not at {self.path}")
             self.catalog_name = qualified
             self._refresh()
         return self.read(final=False)
@@ -221,6 +230,9 @@ class ServingTable:
         with fs.exclusive(self.spark, self.lock_path):
             self._replace(df, dynamic=False, label="rebuild")
             self._refresh()
+            if fs.exists(self.spark, self.compaction_log_path):
+                # what was logged describes rows that are gone
+                self._compaction_log().limit(0).write.mode("overwrite").parquet(self.compaction_log_path)
             if deduplicated:
                 self._log_clean(self.read(final=False))
         return self.read(final=False)

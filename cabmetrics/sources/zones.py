@@ -1,8 +1,8 @@
 """The zone lookup: a small CSV mapping zone ids to borough and zone names.
 
 The file is read with its header and no type inference, so every column is text exactly as
-written. Joins use :func:`zone_lookup`, which keeps rows whose id reads as an integer and
-hints a broadcast only after checking the lookup's size (file sizes, else a row count).
+written. Joins use :func:`zone_lookup`, which keeps rows whose id reads as an integer; Spark
+broadcasts it while it is below the session's size threshold.
 """
 
 from __future__ import annotations
@@ -10,13 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cabmetrics.functions.codes import integer_id
-from cabmetrics.sources import fs
-
-# Largest lookup, in rows, that is shipped to every task instead of shuffled.
-BROADCAST_ROW_LIMIT = 1_000_000
-# A lookup read from files totalling at most this many bytes is broadcast without counting.
-BROADCAST_FILE_BYTES = 16 * 1024 * 1024
+from cabmetrics.functions.codes import integer_id, is_integer_text
 
 ZONE_ID = "zone_id"
 
@@ -48,22 +42,7 @@ def write_zones_csv(zones: DataFrame, path: str) -> None:
     )
 
 
-def broadcast_if_small(df: DataFrame, row_limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Hint a broadcast join for ``df`` only when it is known to be small.
-
-    A DataFrame read from files whose sizes add up to at most 16 MiB is small from file
-    metadata alone; otherwise its rows are counted (up to ``row_limit`` + 1). Above the
-    limit the DataFrame is returned as is and Spark plans a shuffled join, with adaptive
-    execution splitting skewed keys.
-    """
-    files = df.inputFiles()
-    if files and fs.total_bytes(df.sparkSession, files) <= BROADCAST_FILE_BYTES:
-        return F.broadcast(df)
-    n = df.limit(row_limit + 1).count()
-    return F.broadcast(df) if n <= row_limit else df
-
-
-def zone_lookup(zones: DataFrame, row_limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+def zone_lookup(zones: DataFrame) -> DataFrame:
     """Join-ready lookup: ``zone_id`` (bigint), ``Borough``, ``Zone``.
 
     ``zone_id`` is ``LocationID`` trimmed and read as an integer; rows whose id does not read
@@ -72,13 +51,12 @@ def zone_lookup(zones: DataFrame, row_limit: int = BROADCAST_ROW_LIMIT) -> DataF
     lookup = zones.select(
         integer_id("LocationID").alias(ZONE_ID), F.col("Borough"), F.col("Zone")
     ).where(F.col(ZONE_ID).isNotNull())
-    return broadcast_if_small(lookup, row_limit)
+    return lookup
 
 
-def zone_ids(zones: DataFrame, row_limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+def zone_ids(zones: DataFrame) -> DataFrame:
     """Distinct valid zone ids, for match tests that must not fan out."""
-    ids = zones.select(integer_id("LocationID").alias(ZONE_ID)).where(F.col(ZONE_ID).isNotNull()).distinct()
-    return broadcast_if_small(ids, row_limit)
+    return zones.select(integer_id("LocationID").alias(ZONE_ID)).where(F.col(ZONE_ID).isNotNull()).distinct()
 
 
 def validate_zones(zones: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -98,7 +76,7 @@ def validate_zones(zones: DataFrame) -> tuple[DataFrame, DataFrame]:
     )
     flagged = keyed.join(repeated, ZONE_ID, "left").withColumn(
         "reason",
-        F.when(F.col(ZONE_ID).isNull(), F.lit("not_integer")).when(
+        F.when(~F.coalesce(is_integer_text("LocationID"), F.lit(False)), F.lit("not_integer")).when(
             F.col("_repeated"), F.lit("duplicate_id")
         ),
     )
@@ -117,7 +95,7 @@ def write_validated_zones(
     Returns both as read back.
     """
     clean, quarantined = validate_zones(zones)
-    clean.coalesce(1).write.mode("errorifexists").parquet(clean_path)
-    quarantined.coalesce(1).write.mode("errorifexists").parquet(quarantine_path)
+    clean.write.mode("errorifexists").parquet(clean_path)
+    quarantined.write.mode("errorifexists").parquet(quarantine_path)
     spark = zones.sparkSession
     return spark.read.parquet(clean_path), spark.read.parquet(quarantine_path)

@@ -7,6 +7,7 @@ from cabmetrics.operators.dedup import latest
 from cabmetrics.operators.enrich import conform, enrich, enrich_for_serving, project_trips, with_zone
 from cabmetrics.plans.metrics import default_view
 from cabmetrics.schema import RAW_TRIP_COLUMNS, SERVING_COLUMNS, SERVING_SCHEMA
+from cabmetrics.sources.landing import MissingColumnError, canonical_raw
 from cabmetrics.sources.zones import validate_zones, zone_lookup
 
 EXPECTED = {
@@ -174,15 +175,16 @@ def test_latest_with_narrower_key(spark):
     assert latest(df, key=["k", "d"]).columns == df.columns
 
 
-def test_broadcast_only_when_small(spark, workdir, golden_zones):
-    from cabmetrics.sources.zones import broadcast_if_small
+def test_zone_ids_are_trimmed_of_any_white_space(spark, golden_trips):
+    zones = spark.createDataFrame([("\t1\n", "North", "Harbor", None), ("1" * 20, "Far", "Off", None)], "LocationID string, Borough string, Zone string, service_zone string")
+    assert [r["zone_id"] for r in zone_lookup(zones).collect()] == [1]
+    clean, quarantined = validate_zones(zones)
+    assert clean.count() == 2 and quarantined.count() == 0
 
-    golden_zones.write.parquet(f"{workdir}/z")
-    from_files = spark.read.parquet(f"{workdir}/z")
-    assert "broadcast" in from_files.join(broadcast_if_small(from_files), "LocationID")._jdf.queryExecution().analyzed().toString().lower()
-    big = spark.range(20)
-    assert broadcast_if_small(big, row_limit=10) is big
-    assert broadcast_if_small(big, row_limit=30) is not big
+
+def test_files_without_a_needed_column_are_refused(golden_trips):
+    with pytest.raises(MissingColumnError, match="fare_amount"):
+        canonical_raw(golden_trips.drop("fare_amount"))
 
 
 @pytest.mark.parametrize("zone", ["Asia/Kolkata", "America/New_York"])

@@ -19,6 +19,18 @@ def test_enrichment_prunes_columns_and_broadcasts(spark, data_dir):
     assert "passenger_count" not in plan and "congestion_surcharge" not in plan
 
 
+@pytest.mark.parametrize("job", [enrichment.enrich_trips, serving.filter_month])
+def test_row_by_row_jobs_do_not_shuffle(spark, data_dir, job):
+    plan = _plan(job(spark, f"{data_dir}/sf0.001"))
+    assert "Exchange" not in plan.replace("BroadcastExchange", "")
+
+
+@pytest.mark.parametrize("job", [dashboard.max_trip_distance, dashboard.min_trip_distance])
+def test_extremes_read_one_column_without_deduplicating(spark, data_dir, job):
+    plan = _plan(job(spark, f"{data_dir}/sf0.001"))
+    assert "hashpartitioning" not in plan and "total_amount" not in plan
+
+
 def test_no_python_evaluation_in_queries(spark, data_dir):
     root = f"{data_dir}/sf0.001"
     for job in (dashboard.borough_hour_summary, dashboard.explore_all_dimensions, serving.dedup_audit):

@@ -22,7 +22,6 @@ CASES = [
     (enrichment.pickup_date_of_trips, enrichment.PICKUP_DATE_SQL),
     (enrichment.trip_duration_of_trips, enrichment.TRIP_DURATION_MINUTES_SQL),
     (enrichment.hour_of_day_of_trips, enrichment.HOUR_OF_DAY_SQL),
-    (enrichment.version_of_load, enrichment.VERSION_STAMP_SQL),
     (serving.year_month_of_pickup, serving.YEAR_MONTH_SQL),
     (serving.scan_serving_table, serving.SCAN_SERVING_TABLE_SQL),
     (serving.dedup_latest_version, serving.DEDUP_LATEST_VERSION_SQL),

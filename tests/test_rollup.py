@@ -41,7 +41,8 @@ def test_rollup_rejects_non_decomposable_measures(spark):
         build_rollup(view, spark.createDataFrame([(datetime(2024, 1, 1), "a")], "t timestamp_ntz, x string"))
 
 
-def test_rollup_refresh_of_touched_days(spark, workdir, golden_trips, golden_zones):
+@pytest.mark.parametrize("grain", ["hour", "month"])
+def test_rollup_refresh_of_touched_days(spark, workdir, golden_trips, golden_zones, grain):
     from datetime import date
 
     from pyspark.sql import functions as F
@@ -56,12 +57,26 @@ def test_rollup_refresh_of_touched_days(spark, workdir, golden_trips, golden_zon
     table = ServingTable(spark, f"{workdir}/t")
     table.create()
     table.append(rows.where(F.col("PULocationID") != 3))
-    write_rollup(view, table.read(), f"{workdir}/rollup")
+    write_rollup(view, table.read(), f"{workdir}/rollup", grain=grain)
     # a later load touches one day only
     table.append(rows.where(F.col("PULocationID") == 3).withColumn("_version", F.lit(2).cast("bigint")))
-    write_rollup(view, table.read(), f"{workdir}/rollup", days=[date(2013, 1, 3)])
+    write_rollup(view, table.read(), f"{workdir}/rollup", days=[date(2013, 1, 3)], grain=grain)
     rollup = read_rollup(spark, f"{workdir}/rollup")
     for dimension in (None, "pickup_zone"):
         got = query_rollup(view, rollup, "*", dimension).collect()
         want = view.query(table.read(), "*", [] if dimension is None else [dimension]).collect()
         assert_same_rows(got, want)
+
+
+def test_full_rollup_leaves_no_old_days(spark, workdir, golden_trips, golden_zones):
+    from cabmetrics.operators.enrich import enrich_for_serving
+    from cabmetrics.plans.rollup import read_rollup, write_rollup
+    from cabmetrics.sources.zones import zone_lookup
+
+    view = default_view()
+    rows = enrich_for_serving(golden_trips, zone_lookup(golden_zones), version=1)
+    write_rollup(view, rows, f"{workdir}/rollup")
+    fewer = rows.where("PULocationID = 2")
+    write_rollup(view, fewer, f"{workdir}/rollup")
+    got = query_rollup(view, read_rollup(spark, f"{workdir}/rollup"), "*", None).collect()
+    assert_same_rows(got, view.query(fewer, "*", []).collect())

@@ -188,3 +188,13 @@ def test_writer_waits_for_the_lock(spark, workdir, golden_rows):
     table.append(golden_rows, wait_seconds=30)
     timer.join()
     assert table.read(final=False).count() == 7
+
+
+def test_existing_catalog_table_keeps_its_place(spark, workdir):
+    from cabmetrics.sources.table import LocationConflictError
+
+    database = workdir.rsplit("/", 1)[-1].replace("-", "_")
+    ServingTable(spark, f"{workdir}/a").create(name="trips", database=database)
+    ServingTable(spark, f"{workdir}/a").create(name="trips", database=database)
+    with pytest.raises(LocationConflictError):
+        ServingTable(spark, f"{workdir}/b").create(name="trips", database=database)
