@@ -213,7 +213,7 @@ def examples(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         for start, end in candidates(text):
             x.append(describe(text, start, end))
             y.append(_silver(text, start, end, exact))
-    return np.array(x, float).reshape(len(x), -1), np.array(y, int)
+    return np.array(x, float).reshape(len(x), -1 if x else 0), np.array(y, int)
 
 
 def train(docs: DataFrame, text_column: str = "text", *, rows: int = 2000) -> BoostedTrees:
