@@ -25,7 +25,7 @@ import xxhash
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-from cabmetrics.llm.units import Memory, encode_before_spaces, is_word, is_word_with_mark
+from cabmetrics.llm.units import Memory, encode_texts, word_and_marks
 
 # Splits text into contractions, words, numbers, other symbols and white space.
 SPLIT_PATTERN = (
@@ -109,13 +109,12 @@ class Vocabulary:
         }
         self._split = regex.compile(SPLIT_PATTERN)
         self._pieces = Memory(self._encode_piece, remembered)
-        self._units = Memory(self._encode_unit, remembered)
+        self._units = Memory(self._encode_unit, remembered // 4)
 
     def _encode_unit(self, text: str) -> bytes:
-        if is_word(text):
-            return self._pieces[text]
-        if is_word_with_mark(text):
-            return self._pieces[text[:-1]] + self._pieces[text[-1]]
+        word, marks = word_and_marks(text)
+        if word:
+            return self._pieces[word] + self._pieces[marks] if marks else self._pieces[word]
         return b"".join(map(self._pieces.__getitem__, self._split.findall(text)))
 
     def _encode_piece(self, piece: str) -> bytes:
@@ -156,8 +155,8 @@ class Vocabulary:
                     heappush(heap, new << 32 | left)
         return [i for i in ids if i >= 0]
 
-    def encode(self, text: str | None) -> bytes:
-        return encode_before_spaces(text, self._units) if text else b""
+    def encode_all(self, texts: pa.Array) -> list[bytes]:
+        return encode_texts(texts, self._units)
 
     def decode(self, ids: bytes | None) -> bytes:
         return b"".join(map(self.entries.__getitem__, np.frombuffer(ids or b"", "<u4").tolist()))
@@ -183,7 +182,7 @@ class ByteBpe:
         def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             vocabulary = _vocabulary(shared.value)
             for texts in batches:
-                yield pa.array([vocabulary.encode(t.as_py()) for t in texts], pa.binary())
+                yield pa.array(vocabulary.encode_all(texts), pa.binary())
 
         @F.arrow_udf("binary")
         def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:

@@ -111,8 +111,8 @@ def pack_documents(
             for at in range(0, rows.num_rows, 500):
                 part = rows.slice(at, 500)
                 found = []
-                for doc_id, text in zip(part[0].to_pylist(), part[1].to_pylist()):
-                    found += packer.add(doc_id, tokenizer.encode(text) + end)
+                for doc_id, ids in zip(part[0].to_pylist(), tokenizer.encode_all(part[1])):
+                    found += packer.add(doc_id, ids + end)
                 yield batch(found)
         yield batch(list(packer.finish()))
 

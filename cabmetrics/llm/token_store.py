@@ -155,9 +155,8 @@ def write_token_store(
             )
 
         for rows in batches:
-            for doc_id, text in zip(rows[0], rows[1]):
-                packed = tokenizer.encode(text.as_py()) + end
-                doc_id = doc_id.as_py()
+            for doc_id, ids in zip(rows[0].to_pylist(), tokenizer.encode_all(rows[1])):
+                packed = ids + end
                 held.append((-1 if doc_id is None else doc_id, packed))
                 size += len(packed) // 4
                 if size >= block_tokens:

@@ -1,18 +1,29 @@
-"""Encoding texts unit by unit, with a bounded memory of what was encoded before.
+"""Working on the distinct words of many texts at once, with a bounded memory of earlier ones.
 
-Natural text repeats its words, so each worker remembers the ids of the space-separated units
-it has met. A unit is encoded on its own only where that gives the ids of the whole text: a
-single space between two visible characters is always a token boundary for tokenizers that
-split before words.
+Natural text repeats its words. A batch of texts is therefore split into units by Arrow, each
+distinct unit is looked up once, and NumPy puts the results back in the order of the text. A
+unit is encoded on its own only where that gives the ids of the whole text: a single space
+between two visible characters is always a token boundary for tokenizers that split before words.
 """
 
 from __future__ import annotations
 
-import re
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from itertools import pairwise
 from typing import Any
 
-_WIDE_SPACE = re.compile(r"\s\s")
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+
+# Bytes of text split at a time; a longer text is a slice of its own.
+SLICE_BYTES = 1 << 22
+
+# Two white-space characters in a row, or the character that marks the units' ends.
+_NOT_SPLIT = r"[\s\x0b\x1c-\x1f\x{85}\p{Z}]{2}|\x00"
+
+# Marks that form one token candidate after a word (an apostrophe may start a contraction).
+_MARKS = "!#$%&()*+,-./:;<=>?@[]^_{|}~"
 
 
 class Memory(dict):
@@ -38,24 +49,58 @@ class Memory(dict):
         return value
 
 
-def encode_before_spaces(text: str, memory: Memory) -> bytes:
-    """Ids of ``text`` for patterns in which a word takes the one space before it."""
-    if "\0" in text or _WIDE_SPACE.search(text):
-        return memory[text]
-    units = text.replace(" ", "\0 ").replace("\n", "\0\n\0").split("\0")
-    return b"".join(map(memory.__getitem__, units))
+def slices(texts: pa.Array) -> Iterator[pa.Array]:
+    """``texts`` in order, in parts of about ``SLICE_BYTES``; null texts become empty ones."""
+    texts = texts.fill_null("" if pa.types.is_string(texts.type) else b"")
+    place = np.cumsum(pc.binary_length(texts).to_numpy(zero_copy_only=False), dtype=np.int64) // SLICE_BYTES
+    edges = [0, *(np.flatnonzero(np.diff(place)) + 1).tolist(), len(texts)]
+    return (texts.slice(a, b - a) for a, b in pairwise(edges) if b > a)
 
 
-def encode_between_spaces(text: str, memory: Memory) -> bytes:
-    """Ids of ``text`` for tokenizers that drop white space."""
-    return b"".join(map(memory.__getitem__, text.replace("\n", " ").split(" ")))
+def distinct_units(lists: pa.ListArray) -> tuple[list, np.ndarray, np.ndarray]:
+    """The distinct units in lists of units, each unit's place among them, and the lists' edges."""
+    found = lists.flatten().dictionary_encode()
+    edges = lists.offsets.to_numpy()
+    units = found.dictionary.to_numpy(zero_copy_only=False).tolist()
+    return units, found.indices.to_numpy(), edges - edges[0]
 
 
-def is_word(unit: str) -> bool:
-    """Whether a unit is only letters, but for a space before them."""
-    return unit[1:].isalpha() and (unit[0] == " " or unit[0].isalpha())
+def encode_texts(texts: pa.Array, memory: Memory, *, drops_space: bool = False) -> list[bytes]:
+    """Packed 32-bit ids of each text, given a memory of the ids of units.
 
-
-def is_word_with_mark(unit: str) -> bool:
-    """Whether a unit is a word followed by one full stop or comma."""
-    return unit[-1:] in (".", ",") and len(unit) > 2 and is_word(unit[:-1])
+    With ``drops_space`` the tokenizer gives white space no ids; otherwise a word takes the
+    one space before it. Null texts count as empty.
+    """
+    encoded: list[bytes] = []
+    for part in slices(texts):
+        whole = []
+        if drops_space:
+            lists = pc.split_pattern(pc.replace_substring(part, "\n", " "), " ")
+        else:
+            not_split = pc.match_substring_regex(part, _NOT_SPLIT)
+            whole = np.flatnonzero(not_split.to_numpy(zero_copy_only=False)).tolist()
+            plain = pc.if_else(not_split, "", part)
+            marked = pc.replace_substring(pc.replace_substring(plain, " ", "\0 "), "\n", "\0\n\0")
+            lists = pc.split_pattern(marked, "\0")
+        units, places, edges = distinct_units(lists)
+        packed = [memory[unit] if unit else b"" for unit in units]
+        sizes = np.fromiter(map(len, packed), np.int64, len(packed)) // 4
+        ids = np.frombuffer(b"".join(packed), "<u4")
+        taken = sizes[places]
+        after = np.cumsum(taken)
+        shift = (np.cumsum(sizes) - sizes)[places] - (after - taken)
+        joined = ids[np.repeat(shift, taken) + np.arange(len(places) and after[-1])].tobytes()
+        ends = (4 * np.r_[0, after][edges]).tolist()
+        found = [joined[a:b] for a, b in pairwise(ends)]
+        for i in whole:
+            found[i] = memory[part[i].as_py()]
+        encoded += found
+    return encoded
+
+
+def word_and_marks(unit: str) -> tuple[str, str]:
+    """A unit's word, with the space before it, and the marks after it; no word if it is not so built."""
+    word = unit.rstrip(_MARKS)
+    if word.isalpha() or (word[:1] == " " and word[1:].isalpha()):
+        return word, unit[len(word) :]
+    return "", unit
