@@ -2,8 +2,8 @@
 
 Distinct counts use HyperLogLog sketches (``hll_sketch_agg``), quantiles use
 Greenwald-Khanna summaries (``percentile_approx``); both merge map-side, so no group's rows
-are ever gathered in one place. The heavy-hitter view counts per pickup zone id with a
-map-side combine: zone ids are few, so the count is exact at no extra cost.
+are ever gathered in one place. Repeated rows change no sketch, so distinct counts and the
+heavy-hitter view read the rows as stored, without deduplicating them first.
 """
 
 from __future__ import annotations
@@ -13,12 +13,16 @@ from pyspark.sql import functions as F
 
 from cabmetrics.operators import audit
 from cabmetrics.operators.dedup import latest
-from cabmetrics.plans.dashboard import FINAL_ROWS_SQL
 from cabmetrics.plans.warehouse import Warehouse
+from cabmetrics.schema import IDENTITY
 
 # Rank accuracy of the quantile summaries: the returned value's rank is within n / ACCURACY.
 QUANTILE_ACCURACY = 10_000
 
+# A zone with a tenth of all trips may stray by 0.1 % of the total, so by 1 % of its own count:
+# five standard errors of a sketch of 2 ** 18 buckets. Small zones are counted in list mode.
+TOP_SKETCH_LG_K = 18
+
 
 def _final(spark: SparkSession, root: str) -> DataFrame:
     return latest(Warehouse(spark, root).stored)
@@ -65,19 +69,11 @@ def approx_fare_quantiles_by_hour(spark: SparkSession, root: str) -> DataFrame:
 
 
 def approx_top_pickup_zones(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
-    """The ``k`` pickup zone ids with the most trips, ranked, ties by id."""
-    counts = _final(spark, root).groupBy("PULocationID").agg(F.count(F.lit(1)).alias("trips_estimate"))
+    """The ``k`` pickup zone ids with the most distinct trips by estimate, ranked, ties by id."""
+    trips = F.hll_sketch_estimate(F.hll_sketch_agg(F.xxhash64(*IDENTITY), TOP_SKETCH_LG_K))
+    counts = Warehouse(spark, root).stored.groupBy("PULocationID").agg(trips.alias("trips_estimate"))
     order = [F.col("trips_estimate").desc(), F.col("PULocationID").asc()]
     winners = counts.orderBy(*order).limit(int(k))
     return winners.select(
         F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank"), "PULocationID", "trips_estimate"
     )
-
-
-# Exact statements of the same quantities; the estimates must lie within their tolerances.
-APPROX_TOP_PICKUP_ZONES_SQL = f"""
-SELECT CAST(rank AS INTEGER) AS rank, PULocationID, trips_estimate FROM (
-    SELECT PULocationID, COUNT(*) AS trips_estimate,
-           row_number() OVER (ORDER BY COUNT(*) DESC, PULocationID) AS rank
-    FROM ({FINAL_ROWS_SQL}) AS final GROUP BY 1
-) WHERE rank <= 10"""

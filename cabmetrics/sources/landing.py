@@ -223,6 +223,11 @@ class Landing:
         return merged.select(*cols)
 
 
+def read_landed(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    """The nine raw trip columns of some landed files, each read with its own layout."""
+    return Landing([_read_files(spark, spark.read.parquet(p).schema, [p]) for p in paths]).raw()
+
+
 def read_trips(spark: SparkSession, *paths: str) -> DataFrame:
     """Read landed trip files whose layouts may differ as one table of all their columns.
 

@@ -1,6 +1,7 @@
 """Continuous ingestion of landed trip files into the serving table.
 
-The landing folder is read as a file stream with one fixed schema; the stream's checkpoint
+The stream carries the paths of landed files, not their rows, since monthly files come in more
+than one layout; each batch reads its files with their own schemas. The stream's checkpoint
 records which files were taken, so a restart resumes after the last committed batch and
 never takes a file twice. Each micro-batch is enriched against the static zone lookup,
 conformed and appended to the day-partitioned serving table through ``foreachBatch``.
@@ -23,7 +24,7 @@ from cabmetrics.functions.version import version_stamp
 from cabmetrics.operators.enrich import enrich_for_serving
 from cabmetrics.schema import RAW_TRIP_SCHEMA
 from cabmetrics.sources import fs
-from cabmetrics.sources.landing import FILE_PREFIX, canonical_raw
+from cabmetrics.sources.landing import FILE_PREFIX, read_landed
 from cabmetrics.sources.table import ServingTable
 
 BATCH_VERSIONS_SCHEMA = T.StructType(
@@ -44,6 +45,18 @@ def landed_file_stream(
     )
 
 
+def landed_path_stream(spark: SparkSession, landing_dir: str, files_per_batch: int = 1) -> DataFrame:
+    """A stream of the paths of monthly files landing in ``landing_dir``; no content is read."""
+    return (
+        spark.readStream.format("binaryFile")
+        .schema("path string, modificationTime timestamp, length long, content binary")
+        .option("maxFilesPerTrigger", files_per_batch)
+        .option("pathGlobFilter", FILE_PREFIX + "*.parquet")
+        .load(landing_dir)
+        .select("path")
+    )
+
+
 class _BatchVersions:
     """Load versions of micro-batches, kept beside the stream's checkpoint."""
 
@@ -83,7 +96,6 @@ def ingest_stream(
     lookup: DataFrame,
     table: ServingTable,
     checkpoint: str,
-    schema: T.StructType = RAW_TRIP_SCHEMA,
     clock: Callable[[], datetime] | None = None,
     files_per_batch: int = 1,
     until_done: bool = True,
@@ -98,11 +110,14 @@ def ingest_stream(
     versions = _BatchVersions(spark, checkpoint.rstrip("/") + "/batch_versions", clock or (lambda: datetime.now(timezone.utc)))
 
     def load_batch(batch: DataFrame, batch_id: int) -> None:
+        paths = [row["path"] for row in batch.collect()]  # at most files_per_batch
+        if not paths:
+            return
         v = versions.version_for(batch_id)
-        table.append(enrich_for_serving(canonical_raw(batch), lookup, version=v), wait_seconds=lock_wait_seconds)
+        table.append(enrich_for_serving(read_landed(spark, paths), lookup, version=v), wait_seconds=lock_wait_seconds)
 
     writer = (
-        landed_file_stream(spark, landing_dir, schema, files_per_batch)
+        landed_path_stream(spark, landing_dir, files_per_batch)
         .writeStream.foreachBatch(load_batch)
         .option("checkpointLocation", checkpoint.rstrip("/") + "/stream")
         .queryName(f"ingest_{abs(hash(checkpoint)) % 10**8}")

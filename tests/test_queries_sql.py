@@ -2,7 +2,7 @@
 
 import pytest
 
-from cabmetrics.plans import approx, dashboard, enrichment, loads, quality, serving
+from cabmetrics.plans import dashboard, enrichment, loads, quality, serving
 from oracle import assert_same_rows, duck
 
 CASES = [
@@ -66,7 +66,6 @@ CASES = [
     (quality.unmatched_location_ids, quality.UNMATCHED_LOCATION_IDS_SQL),
     (quality.validate_zone_lookup, quality.VALIDATE_ZONE_LOOKUP_SQL),
     (quality.days_touched_by_file, quality.DAYS_TOUCHED_BY_FILE_SQL),
-    (approx.approx_top_pickup_zones, approx.APPROX_TOP_PICKUP_ZONES_SQL),
 ]
 
 

@@ -50,6 +50,22 @@ def test_ingest_takes_each_file_once(spark, workdir, golden_trips, golden_zones)
     assert sorted(tuple(r)[:-1] for r in latest(stored).collect()) == sorted(tuple(r)[:-1] for r in expected)
 
 
+def test_ingest_takes_files_of_both_layouts(spark, workdir, golden_trips, golden_zones):
+    raw = golden_trips.drop("label")
+    newer = raw.withColumns({"PULocationID": F.col("PULocationID").cast("int"), "payment_type": F.col("payment_type").cast("double")})
+    landing = f"{workdir}/landing"
+    land(spark, raw, landing, "yellow_tripdata_2023-12.parquet")
+    land(spark, newer, landing, "yellow_tripdata_2024-03.parquet")
+    table = ServingTable(spark, f"{workdir}/taxi_trips")
+    table.create()
+    lookup = zone_lookup(golden_zones)
+    for _ in range(2):  # the restart repeats neither file
+        ingest_stream(spark, landing, lookup, table, f"{workdir}/ckpt", clock=_clock())
+        stored = table.read(final=False)
+        assert stored.count() == 2 * enrich_for_serving(raw, lookup, version=0).count()
+        assert latest(stored).count() == latest(enrich_for_serving(raw, lookup, version=0)).count()
+
+
 def test_counters_survive_restart(spark, workdir, golden_trips, golden_zones):
     raw = golden_trips.drop("label")
     landing = f"{workdir}/landing"
