@@ -46,12 +46,19 @@ _SCHEMA = (
 _SLOTS = 1 << 20
 
 
-def _frequent_pairs(pairs: np.ndarray, least: int) -> np.ndarray:
-    """The distinct values in ``pairs`` that occur ``least`` times or more, sorted."""
-    slot = ((pairs * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(44)).astype(np.int64)
-    likely = np.bincount(slot, minlength=_SLOTS) >= least  # never too few
-    values, counts = np.unique(pairs[likely[slot]], return_counts=True)
-    return values[counts >= least]
+def _frequent_pairs(pairs: np.ndarray, inside: np.ndarray, least: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct ``pairs`` that occur ``least`` times or more, sorted, where they are, and which is where.
+
+    Only places marked ``inside`` count.
+    """
+    slot = ((pairs * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(44)).view(np.int64)
+    at = np.flatnonzero(inside)
+    likely = np.bincount(slot[at], minlength=_SLOTS) >= least  # never too few
+    at = at[likely[slot[at]]]
+    values, which, counts = np.unique(pairs[at], return_inverse=True, return_counts=True)
+    frequent = counts >= least
+    kept = frequent[which]
+    return values[frequent], at[kept], (np.cumsum(frequent) - 1)[which[kept]]
 
 
 def compress(
@@ -67,24 +74,19 @@ def compress(
     asked = max(least, len(symbols) // 64)
     while True:
         pairs = symbols[:-1].astype(np.uint64) << np.uint64(32) | symbols[1:]
-        inside = ~ends[:-1]
-        frequent = _frequent_pairs(pairs[inside], asked)
+        frequent, where, which = _frequent_pairs(pairs, ~ends[:-1], asked)
         if len(frequent):
-            found = np.searchsorted(frequent, pairs)
-            found[found == len(frequent)] = 0
-            hit = inside & (frequent[found] == pairs)
             # Of overlapping pairs in a row, every other one is replaced.
-            at = np.arange(len(hit))
-            run_start = np.maximum.accumulate(np.where(hit & ~np.r_[False, hit[:-1]], at, 0))
-            hit &= (at - run_start) % 2 == 0
-            where = np.flatnonzero(hit)
+            run_start = np.maximum.accumulate(np.where(np.diff(where, prepend=-2) > 1, where, 0))
+            first_of_two = (where - run_start) % 2 == 0
+            where, which = where[first_of_two], which[first_of_two]
             new = np.stack([frequent >> np.uint64(32), frequent & np.uint64(0xFFFFFFFF)], 1)
             size = np.r_[np.ones(first_rule, np.uint32), lengths]
             fresh = first_rule + len(lengths)
             rules.append(new.astype(np.uint32))
             lengths = np.r_[lengths, size[new[:, 0]] + size[new[:, 1]]]
             symbols = symbols.copy()
-            symbols[where] = fresh + found[where]
+            symbols[where] = fresh + which
             keep = np.ones(len(symbols), bool)
             keep[where + 1] = False
             ends = ends.copy()
