@@ -1,12 +1,15 @@
 import base64
 
 import numpy as np
+import pyarrow as pa
+import pytest
 import tiktoken
 from tokenizers import Tokenizer
 
 from cabmetrics.llm.byte_bpe import SPLIT_PATTERN, ByteBpe, PerfectHash
 from cabmetrics.llm.packing import pack_documents
 from cabmetrics.llm.token_store import compress, expand, expand_slice, read_token_store, write_token_store
+from cabmetrics.llm.tokens import UnitTokenizer
 
 
 def _ids(packed):
@@ -38,6 +41,22 @@ def _encoded(docs, path):
     return {i: tokenizer.encode(text or "", add_special_tokens=False).ids + [1] for i, text in rows}
 
 
+@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
+def test_units_encode_like_whole_texts(tokenizers_dir, name):
+    # Made-up texts in which words, marks and white space meet in unusual ways.
+    texts = [
+        "Wow!! a-b -- ab,.;c , .", "don't!'s WE'LL go'll 's", "a  b\n\n c\na \n", "a\u00a0b \u3000c\x1cd", "x\0y z\0",
+        "\u00c9t\u00e9$$$ stra\u00dfe. e\u0301te\u0301", "\u0130x A\u0130B. \u0149 \u01c4\u01c5", "\u03a3\u0391\u03a3, 12 345,67.", "", None,
+    ]
+    path = f"{tokenizers_dir}/{name}"
+    whole = Tokenizer.from_file(path)
+    whole.encode_special_tokens = True
+    with open(path, "rb") as f:
+        packed = UnitTokenizer(f.read()).encode_all(pa.array(texts, pa.string()))
+    for text, ids in zip(texts, packed, strict=True):
+        assert _ids(ids) == whole.encode(text or "", add_special_tokens=False).ids, text
+
+
 def test_token_store_round_trip(spark, odd_docs, no_docs, workdir, tokenizers_dir):
     path = f"{tokenizers_dir}/word_bpe_49k.json"
     want, start = _encoded(odd_docs, path), 0
