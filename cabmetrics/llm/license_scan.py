@@ -4,17 +4,18 @@ Texts are cut into overlapping windows of words. MinHash bands of one row each r
 notices a window may hold: a notice is looked for in windows less than four times its length,
 so each band agrees with a chance over a quarter, and there are enough bands that all of them
 fail with a chance of at most ``MISSED``. Retrieved notices are then verified exactly: at least
-``CONTAINED`` of the notice's three-word shingles must lie in the window.
+``CONTAINED`` of the notice's three-word shingles must lie in the window. Where another licence's
+notice would pass for it that way, so must all shingles that tell the two apart.
 
-Words are runs of letters and digits in lower case. Null, empty and shorter texts than a notice
-match nothing, and repeated notices in a document give one row with the best match.
+A licence has several notices: its opening statement, short notices and file headers. Words are runs of letters and digits in lower case. Null, empty and shorter texts than a notice
+match nothing, and repeated notices of a licence in a document give one row with the best match.
 """
 
 from __future__ import annotations
 
 import re
 import zlib
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -47,6 +48,53 @@ NOTICES = {
     "Proprietary": "All rights reserved",
 }
 
+_GNU = {
+    "AGPL-3.0": ("Affero General", "3"),
+    "GPL-2.0": ("General", "2"),
+    "GPL-3.0": ("General", "3"),
+    "LGPL-2.0": ("Library General", "2"),
+    "LGPL-2.1": ("Lesser General", "2.1"),
+    "LGPL-3.0": ("Lesser General", "3"),
+}
+_CREATIVE_COMMONS = {
+    "CC-BY-4.0": "Attribution",
+    "CC-BY-NC-4.0": "Attribution-NonCommercial",
+    "CC-BY-NC-ND-4.0": "Attribution-NonCommercial-NoDerivatives",
+    "CC-BY-NC-SA-4.0": "Attribution-NonCommercial-ShareAlike",
+    "CC-BY-ND-4.0": "Attribution-NoDerivatives",
+    "CC-BY-SA-4.0": "Attribution-ShareAlike",
+}
+
+
+def _short_notices() -> dict[str, list[str]]:
+    found = {name: [f"SPDX-License-Identifier: {name}"] for name in (*NOTICES, *_GNU, *_CREATIVE_COMMONS)}
+    del found["Proprietary"]
+    found["MIT"] += [
+        "under the MIT License",
+        "under MIT License",
+        "under the terms of the MIT License",
+        "governed by an MIT-style license that can be found in the LICENSE file",
+    ]
+    found["BSD-3-Clause"] += ["governed by a BSD-style license that can be found in the LICENSE file"]
+    for name, (kind, version) in _GNU.items():
+        terms = f"under the terms of the GNU {kind} Public License"
+        found[name] += [
+            f"This work is licensed under the GNU {kind} Public License, version {version}",
+            f"{terms} as published by the Free Software Foundation, either version {version} of the License",
+            f"{terms} as published by the Free Software Foundation, version {version} of the License",
+            f"{terms} version {version} as published by the Free Software Foundation",
+        ]
+    for name, kind in _CREATIVE_COMMONS.items():
+        found[name] += [
+            f"This work is licensed under a Creative Commons {kind} 4.0 International License",
+            f"Licensed under {name.replace('-', ' ')}",
+        ]
+    return found
+
+
+# Short notices and file headers, by SPDX identifier.
+SHORT_NOTICES = _short_notices()
+
 _WORD = re.compile(r"[^\W_]+")
 _SEEDS = np.random.default_rng(7).integers(1, 1 << 32, 64, np.uint32) | np.uint32(1)
 _MIX = np.uint64(0x9E3779B97F4A7C15)
@@ -77,19 +125,27 @@ def shingles(text: str, memory: Memory) -> np.ndarray:
 class Scanner:
     """Finds the notices of one collection in texts."""
 
-    def __init__(self, notices: dict[str, str]):
+    def __init__(self, notices: Iterable[tuple[str, str]]):
+        """``notices`` are pairs of a licence's name and a text, any number for each name."""
         self._memory = Memory(_word_hash, 200_000)
-        self._notices = {name: np.unique(shingles(text, self._memory)) for name, text in notices.items()}
-        # Notices by half a window, which holds any of them whole: (half, bands, names, minima).
+        found = {(name, np.unique(shingles(text, self._memory)).tobytes()) for name, text in notices}
+        self._notices = [(name, np.frombuffer(held, np.uint64)) for name, held in sorted(found) if held]
+        self._telling = [self._told_apart(name, held) for name, held in self._notices]
+        # Notices by half a window, which holds any of them whole: (half, bands, notices, minima).
         self._classes = []
-        halves = {name: 1 << (len(found) - 1).bit_length() for name, found in self._notices.items() if len(found)}
-        for half in sorted(set(halves.values())):
-            names = [name for name, own in halves.items() if own == half]
-            likeness = min(len(self._notices[name]) for name in names) / (2 * half)
+        halves = [1 << (len(held) - 1).bit_length() for _, held in self._notices]
+        for half in sorted(set(halves)):
+            own = [i for i, other in enumerate(halves) if other == half]
+            likeness = min(len(self._notices[i][1]) for i in own) / (2 * half)
             bands = int(np.ceil(np.log(MISSED) / np.log(1 - likeness)))
-            minima = np.stack([_values(self._notices[name], bands).min(axis=1) for name in names])
-            self._classes.append((half, bands, names, minima))
-        self._overlap = 2 * max(halves.values(), default=1)
+            minima = np.stack([_values(self._notices[i][1], bands).min(axis=1) for i in own])
+            self._classes.append((half, bands, own, minima))
+        self._overlap = 2 * max(halves, default=1)
+
+    def _told_apart(self, name: str, held: np.ndarray) -> np.ndarray:
+        """Shingles of a notice that are missing in other licences' notices which would pass for it."""
+        missing = [held[~np.isin(held, other)] for own, other in self._notices if own != name]
+        return np.unique(np.concatenate([held[:0], *(m for m in missing if len(m) <= (1 - CONTAINED) * len(held))]))
 
     def scan(self, text: str | None) -> list[tuple[str, float]]:
         """Names of the notices in a text, each with the contained share of its shingles."""
@@ -101,27 +157,36 @@ class Scanner:
 
     def _scan_slice(self, hashes: np.ndarray, found: dict[str, float]) -> None:
         values = _values(hashes, max((bands for _, bands, _, _ in self._classes), default=0))
-        for half, bands, names, minima in self._classes:
+        for half, bands, notices, minima in self._classes:
             least = np.minimum.reduceat(values[:bands], np.arange(0, len(hashes), half), axis=1)
             if least.shape[1] > 1:
                 least = np.minimum(least[:, :-1], least[:, 1:])
-            for name, wanted in zip(names, minima):
-                for window in np.flatnonzero((least == wanted[:, None]).any(axis=0)):
-                    held = hashes[window * half : (window + 2) * half]
-                    share = float(np.isin(self._notices[name], held).mean())
-                    if share >= CONTAINED:
-                        found[name] = max(share, found.get(name, 0.0))
+            for at, window in np.argwhere((least == minima[:, :, None]).any(axis=1)):
+                name, notice = self._notices[notices[at]]
+                held = hashes[window * half : (window + 2) * half]
+                share = float(np.isin(notice, held).mean())
+                if share >= CONTAINED and np.isin(self._telling[notices[at]], held).all():
+                    found[name] = max(share, found.get(name, 0.0))
 
 
 def scan_licenses(
     docs: DataFrame,
-    notices: dict[str, str] | None = None,
+    notices: dict[str, str | Iterable[str]] | None = None,
     *,
     id_column: str = "doc_id",
     text_column: str = "text",
 ) -> DataFrame:
-    """One row per document and notice found: ``doc_id``, ``license``, ``contained`` (0.8 to 1)."""
-    wanted = dict(notices or NOTICES)
+    """One row per document and notice found: ``doc_id``, ``license``, ``contained`` (0.8 to 1).
+
+    ``notices`` gives each licence's text or texts, by default ``NOTICES`` and ``SHORT_NOTICES``.
+    """
+    collections = [notices] if notices else [NOTICES, SHORT_NOTICES]
+    wanted = [
+        (name, text)
+        for collection in collections
+        for name, texts in collection.items()
+        for text in ([texts] if isinstance(texts, str) else texts)
+    ]
 
     @F.arrow_udf("array<struct<license:string,contained:double>>")
     def found(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:

@@ -48,6 +48,30 @@ def test_every_notice_is_found_in_long_texts(spark, odd_docs):
     assert scan_licenses(odd_docs).collect() == []
 
 
+def test_short_notices_and_file_headers_are_found(spark):
+    """Made-up documents with the usual wordings; each tells of one licence only."""
+    gnu = "# {0} is free software: you can redistribute it and/or modify\n# it under the terms of the GNU {1}"
+    gnu += " Public License as published by\n# the Free Software Foundation, either version {2} of the License, or"
+    texts = {
+        "Released under the MIT License.": "MIT",
+        "This project is licensed under the MIT license": "MIT",
+        "// SPDX-License-Identifier: MIT": "MIT",
+        "/* SPDX-License-Identifier: GPL-2.0-only */": "GPL-2.0",
+        gnu.format("This program", "General", 3): "GPL-3.0",
+        gnu.format("Example", "General", 2): "GPL-2.0",
+        gnu.format("This library", "Lesser General", 3): "LGPL-3.0",
+        gnu.format("This library", "Lesser General", 2.1): "LGPL-2.1",
+        gnu.format("This program", "Affero General", 3): "AGPL-3.0",
+        "This work is licensed under the GNU General Public License, version 2.": "GPL-2.0",
+        "This work is licensed under the GNU General Public License, version 3.": "GPL-3.0",
+        "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License": "CC-BY-SA-4.0",
+        "Licensed under CC BY-NC 4.0.": "CC-BY-NC-4.0",
+    }
+    rows = [(i, f"Some words before. {text}\nand some after it") for i, text in enumerate(texts)]
+    found = scan_licenses(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id, r.license) for r in found) == list(enumerate(texts.values()))
+
+
 PATTERNS = {
     "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+",
     "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
