@@ -21,7 +21,9 @@ far below one row per offset:
    first strings are then compared with one another.
 3. Strings that start earlier elsewhere, and runs, are merged into spans and cut from the text.
 
-Null texts count as empty. Rows without an id are returned whole, and ids are taken as unique.
+Null texts count as empty, and rows without an id are returned whole. A repeated row (same id and
+text) is the same document and keeps the same text. Different texts with one id are documents of
+their own, in the order of their hashes.
 """
 
 from __future__ import annotations
@@ -45,6 +47,8 @@ _CROWD = 1 << 13
 _A, _B = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F)
 _BYTE_NAMES = np.random.default_rng(1).integers(0, 1 << 63, 256, np.uint64)
 _PLACE_BITS = np.uint64(24)
+# What tells documents apart.
+_KEY = ["doc_id", "text_hash"]
 
 
 def _refined(names: np.ndarray, later: int) -> np.ndarray:
@@ -101,44 +105,48 @@ def _runs(data: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, ...]:
     return grams[place], content * _B, first, last
 
 
-def _batches(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """Long enough texts put together: bytes, end offsets and ids."""
-    held, ids, size = [], [], 0
+def _batches(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, ...]]:
+    """Long enough texts put together: bytes, end offsets, ids and text hashes."""
+    held, keys, size = [], [], 0
     for rows in batches:
-        for doc_id, text in zip(rows["doc_id"].to_pylist(), rows["text"]):
+        for *key, text in zip(rows["doc_id"].to_pylist(), rows["text_hash"].to_pylist(), rows["text"]):
             data = text.as_buffer()
             if data is not None and data.size >= LENGTH:
                 held.append(np.frombuffer(data, np.uint8))
-                ids.append(doc_id)
+                keys.append(key)
                 size += data.size
             if size >= _BYTES:
-                yield np.concatenate(held), np.cumsum([len(h) for h in held]), np.array(ids, np.int64)
-                held, ids, size = [], [], 0
+                yield np.concatenate(held), np.cumsum([len(h) for h in held]), *np.array(keys, np.int64).T
+                held, keys, size = [], [], 0
     if held:
-        yield np.concatenate(held), np.cumsum([len(h) for h in held]), np.array(ids, np.int64)
+        yield np.concatenate(held), np.cumsum([len(h) for h in held]), *np.array(keys, np.int64).T
 
 
-_FOUND = "bucket long, content long, doc_id long, start int, stop int, repeated boolean"
+_FOUND = "bucket long, content long, doc_id long, text_hash long, start int, stop int, repeated boolean"
 
 
 def _settled(parts: list[tuple[np.ndarray, ...]]) -> pa.RecordBatch:
-    """Rows of (bucket, content, doc_id, start, stop), marked if equal ones lie earlier here."""
-    bucket, content, doc_id, start, stop = (np.concatenate(column) for column in zip(*parts))
-    order = np.lexsort((start, doc_id, content, bucket))
-    bucket, content, doc_id, start, stop = (c[order] for c in (bucket, content, doc_id, start, stop))
-    repeated = np.r_[False, (bucket[1:] == bucket[:-1]) & (content[1:] == content[:-1])]
+    """Rows of (bucket, content, doc_id, text_hash, start, stop), marked if equal ones lie earlier here."""
+    found = [np.concatenate(column) for column in zip(*parts)]
+    order = np.lexsort(found[4::-1])
+    bucket, content, doc_id, text_hash, start, stop = (column[order] for column in found)
+    new = np.r_[True, (bucket[1:] != bucket[:-1]) | (content[1:] != content[:-1])]
+    first = np.maximum.accumulate(np.where(new, np.arange(len(new)), 0))
+    # Rows at the place of the first one come from a repeated row, not from earlier text.
+    repeated = (doc_id != doc_id[first]) | (text_hash != text_hash[first]) | (start != start[first])
     # Settled rows only pass through the shuffle: merge touching ones and spread them by document.
     done = np.flatnonzero(repeated)
-    done = done[np.lexsort((start[done], doc_id[done]))]
-    d, a, b = doc_id[done], start[done], stop[done]
-    new = np.flatnonzero(np.r_[True, (d[1:] != d[:-1]) | (a[1:] > b[:-1])][: len(d)])
-    d, a, b = d[new], a[new], np.maximum.reduceat(b, new) if len(new) else b
+    done = done[np.lexsort((start[done], text_hash[done], doc_id[done]))]
+    d, h, a, b = doc_id[done], text_hash[done], start[done], stop[done]
+    new = np.flatnonzero(np.r_[True, (d[1:] != d[:-1]) | (h[1:] != h[:-1]) | (a[1:] > b[:-1])][: len(d)])
+    d, h, a, b = d[new], h[new], a[new], np.maximum.reduceat(b, new) if len(new) else b
     spread = d.astype(np.uint64) * _A + a.astype(np.uint64)
     open_ = ~repeated
     columns = [
         np.r_[bucket[open_], spread].astype(np.uint64).view(np.int64),
         np.r_[content[open_], spread].astype(np.uint64).view(np.int64),
         np.r_[doc_id[open_], d],
+        np.r_[text_hash[open_], h],
         np.r_[start[open_], a].astype(np.int32),
         np.r_[stop[open_], b].astype(np.int32),
         np.r_[np.zeros(open_.sum(), bool), np.ones(len(d), bool)],
@@ -160,27 +168,27 @@ def _in_rows(parts: Iterator[tuple[np.ndarray, ...]]) -> Iterator[pa.RecordBatch
 
 def _find_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     def parts():
-        for data, ends, ids in _batches(batches):
+        for data, ends, ids, hashes in _batches(batches):
             bucket, content, first, last = _runs(data, ends)
             doc = np.searchsorted(ends, first, "right")
             offset = np.r_[0, ends][doc]
-            yield bucket, content, ids[doc], first - offset, last - offset + LENGTH
+            yield bucket, content, ids[doc], hashes[doc], first - offset, last - offset + LENGTH
 
     return _in_rows(parts())
 
 
-_TAKEN = "task long, whole boolean, doc_id long, start int, text binary"
+_TAKEN = "task long, whole boolean, doc_id long, text_hash long, start int, text binary"
 
 
 def _take_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The text of each run listed beside a document."""
     for rows in batches:
         taken = [
-            (run["task"], run["whole"], doc_id, run["start"], text[run["start"] : run["stop"]])
-            for doc_id, text, runs in zip(*(rows[c].to_pylist() for c in ("doc_id", "text", "runs")))
+            (run["task"], run["whole"], doc_id, text_hash, run["start"], text[run["start"] : run["stop"]])
+            for doc_id, text_hash, text, runs in zip(*(rows[c].to_pylist() for c in (*_KEY, "text", "runs")))
             for run in runs
         ]
-        kinds = [pa.int64(), pa.bool_(), pa.int64(), pa.int32(), pa.binary()]
+        kinds = [pa.int64(), pa.bool_(), pa.int64(), pa.int64(), pa.int32(), pa.binary()]
         columns = list(zip(*taken)) or [[]] * len(kinds)
         names = [f.split()[0] for f in _TAKEN.split(", ")]
         yield pa.record_batch([pa.array(c, k) for c, k in zip(columns, kinds)], names=names)
@@ -199,7 +207,8 @@ def _take_apart(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         run = np.repeat(np.arange(len(texts)), count)
         name = _string_names(halves, within + (np.cumsum(size) - size)[run])
         start = within + rows["start"].to_numpy()[run]
-        found = _settled([(name, name, rows["doc_id"].to_numpy()[run], start, start + LENGTH)])
+        doc_id, text_hash = (rows[c].to_numpy()[run] for c in _KEY)
+        found = _settled([(name, name, doc_id, text_hash, start, start + LENGTH)])
         return found if not rows["whole"][0].as_py() else found.filter(found["repeated"])
 
     held, size = [], 0
@@ -227,20 +236,20 @@ def _repeats(found: DataFrame) -> DataFrame:
     """
     same = Window.partitionBy("bucket", "content")
     bucket = Window.partitionBy("bucket")
-    place = F.struct("doc_id", "start")
+    place = F.struct(*_KEY, "start")
     parts = F.ceil(F.count(F.lit(1)).over(bucket) / _CROWD)
     return (
         found.withColumn("repeated", F.col("repeated") | (F.min(place).over(same) < place))
         .withColumn("mixed", F.min("content").over(bucket) != F.max("content").over(bucket))
         .withColumn("parts", parts)
         .where(F.col("repeated") | F.col("mixed"))
-        .withColumn("task", F.xxhash64("bucket", F.pmod(F.xxhash64("doc_id"), F.col("parts"))))
-        .select("doc_id", "start", "stop", "repeated", "task", (F.col("parts") == 1).alias("whole"))
+        .withColumn("task", F.xxhash64("bucket", F.pmod(F.xxhash64(*_KEY), F.col("parts"))))
+        .select(*_KEY, "start", "stop", "repeated", "task", (F.col("parts") == 1).alias("whole"))
     )
 
 
 def _spans(found: DataFrame) -> DataFrame:
-    return found.groupBy("doc_id").agg(F.collect_list("start").alias("starts"), F.collect_list("stop").alias("stops"))
+    return found.groupBy(*_KEY).agg(F.collect_list("start").alias("starts"), F.collect_list("stop").alias("stops"))
 
 
 def cut(text: bytes, starts: list[int], stops: list[int]) -> tuple[bytes, int]:
@@ -259,16 +268,16 @@ def _cut_all(docs: DataFrame) -> DataFrame:
     """Add ``kept`` (remaining bytes) and ``n_spans`` to the columns ``doc_id``, ``text`` (bytes)
     and, if there is one, ``row``."""
     spark = docs.sparkSession
-    known = docs.where(F.col("doc_id").isNotNull())
-    texts = known.select("doc_id", "text")
+    known = docs.where(F.col("doc_id").isNotNull()).withColumn("text_hash", F.xxhash64("text"))
+    texts = known.select(*_KEY, "text")
     path = scratch_dir(spark, "repeated-runs")
     _repeats(texts.mapInArrow(_find_runs, _FOUND)).write.parquet(path)
     runs = spark.read.parquet(path)
 
-    mixed = runs.where(~F.col("repeated")).groupBy("doc_id").agg(
+    mixed = runs.where(~F.col("repeated")).groupBy(*_KEY).agg(
         F.collect_list(F.struct("task", "whole", "start", "stop")).alias("runs")
     )
-    taken = texts.join(mixed, "doc_id").mapInArrow(_take_runs, _TAKEN)
+    taken = texts.join(mixed, _KEY).mapInArrow(_take_runs, _TAKEN)
     strings = taken.repartition("task").sortWithinPartitions("whole", "task").mapInArrow(_take_apart, _FOUND)
     spans = _spans(runs.where("repeated").unionByName(_repeats(strings).where("repeated")))
 
@@ -282,7 +291,7 @@ def _cut_all(docs: DataFrame) -> DataFrame:
             names=["kept", "n_spans"],
         )
 
-    done = known.join(spans, "doc_id", "left").withColumn("cut", cut_all("text", "starts", "stops"))
+    done = known.join(spans, _KEY, "left").withColumn("cut", cut_all("text", "starts", "stops"))
     unknown = docs.where(F.col("doc_id").isNull())
     return done.select(*docs.columns, "cut.kept", "cut.n_spans").unionByName(
         unknown.withColumn("kept", F.col("text")).withColumn("n_spans", F.lit(0).cast("long"))

@@ -23,10 +23,23 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Keep the first document of each group of near duplicates."""
+    """Keep the first document of each group of near duplicates, and one of repeated rows.
+
+    Rows are repeated if they share id and text; the one with the least other values stays.
+    """
     groups = near_duplicates.near_duplicate_groups(docs)
-    dropped = groups.where("doc_id <> component_id").select("doc_id")
-    return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
+    path = scratch_dir(spark, "dropped-documents")
+    groups.where("doc_id <> component_id").select("doc_id").write.parquet(path)
+    kept = docs.join(spark.read.parquet(path), "doc_id", "left_anti")
+    # Few ids occur twice, so only their texts are grouped.
+    repeated = docs.groupBy("doc_id").count().where("count > 1").select("doc_id")
+    others = [c for c in docs.columns if c not in ("doc_id", "text")]
+    once = kept.join(repeated, "doc_id", "left_semi").groupBy("doc_id", "text").agg(F.min(F.struct(*others)).alias("least"))
+    return (
+        kept.join(repeated, "doc_id", "left_anti")
+        .select(*docs.columns)
+        .unionByName(once.select("doc_id", "text", "least.*"))
+    )
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

@@ -1,7 +1,9 @@
 import random
+from collections import Counter
 
 import numpy as np
 
+import corpus_pipeline
 from cabmetrics.llm.near_duplicates import near_duplicate_groups
 from cabmetrics.llm.repeated_passages import remove_repeats, replace_texts
 from cabmetrics.llm.vector_links import link_vectors
@@ -73,6 +75,27 @@ def test_repeated_passages_equal_brute_force(spark, odd_docs, no_docs):
     assert replaced.columns == odd_docs.columns and replaced.count() == odd_docs.count()
 
 
+def test_repeated_rows_keep_their_text(spark):
+    """Made-up texts: a document whose row is repeated, a later copy, and another text with the same id."""
+    first, other = _copies()[0], _copies()[-1]
+    rows = [(1, first), (1, first), (2, first + other), (3, other[:300]), (3, other[300:] + first), (3, other[:300])]
+    want = sorted([(1, first), (1, first), (2, other), (3, ""), (3, ""), (3, "")])
+    for parts in (1, 6):
+        docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(parts)
+        assert sorted((r.doc_id, bytes(r.kept).decode()) for r in remove_repeats(docs).collect()) == want
+
+
+def test_pipeline_keeps_one_of_repeated_rows(spark):
+    first, other = _copies()[0], _copies()[-1]
+    rows = [(1, first), (1, first), (2, first), (3, other), (4, None), (4, None), (None, other), (None, other)]
+    docs = spark.createDataFrame([(*row, len(row[1] or "")) for row in rows], "doc_id long, text string, n_chars long")
+    kept = corpus_pipeline.drop_near_duplicates(spark, docs.coalesce(1), "")
+    left = corpus_pipeline.cut_repeated_passages(spark, kept, "")
+    assert kept.columns == left.columns == docs.columns
+    want = [(1, first), (3, other), (4, None), (None, other), (None, other)]
+    assert Counter((r.doc_id, r.text) for r in left.collect()) == Counter(want)
+
+
 def test_vector_links_equal_brute_force(spark):
     draw = np.random.default_rng(2)
     centres = draw.normal(size=(12, 16))
