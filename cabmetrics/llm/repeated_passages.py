@@ -46,6 +46,7 @@ _CROWD = 1 << 13
 
 _A, _B = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F)
 _BYTE_NAMES = np.random.default_rng(1).integers(0, 1 << 63, 256, np.uint64)
+# Bits for an offset in the bytes hashed together, of which there are fewer than 2 * _BYTES + LENGTH.
 _PLACE_BITS = np.uint64(24)
 # What tells documents apart.
 _KEY = ["doc_id", "text_hash"]
@@ -96,7 +97,7 @@ def _runs(data: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, ...]:
     for end in ends[:-1]:
         valid[max(0, end - LENGTH + 1) : end] = False
     at = np.flatnonzero(valid)
-    anchor = (least[at] & np.uint64((1 << 24) - 1)).astype(np.int64)
+    anchor = (least[at] & np.uint64((1 << int(_PLACE_BITS)) - 1)).astype(np.int64)
     new = np.flatnonzero(np.r_[True, (np.diff(anchor) != 0) | (np.diff(at) != 1)][: len(at)])
     first, last = at[new], at[np.r_[new[1:], len(at)] - 1] if len(new) else at[:0]
     place = anchor[new]
@@ -106,18 +107,21 @@ def _runs(data: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, ...]:
 
 
 def _batches(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, ...]]:
-    """Long enough texts put together: bytes, end offsets, ids and text hashes."""
+    """Long enough texts put together: bytes, end offsets, ids, text hashes and offsets in the text.
+
+    Longer texts come in slices, which overlap so that each string lies in exactly one.
+    """
     held, keys, size = [], [], 0
     for rows in batches:
         for *key, text in zip(rows["doc_id"].to_pylist(), rows["text_hash"].to_pylist(), rows["text"]):
-            data = text.as_buffer()
-            if data is not None and data.size >= LENGTH:
-                held.append(np.frombuffer(data, np.uint8))
-                keys.append(key)
-                size += data.size
-            if size >= _BYTES:
-                yield np.concatenate(held), np.cumsum([len(h) for h in held]), *np.array(keys, np.int64).T
-                held, keys, size = [], [], 0
+            data = np.frombuffer(text.as_buffer(), np.uint8)
+            for at in range(0, len(data) - LENGTH + 1, _BYTES):
+                held.append(data[at : at + _BYTES + LENGTH - 1])
+                keys.append((*key, at))
+                size += len(held[-1])
+                if size >= _BYTES:
+                    yield np.concatenate(held), np.cumsum([len(h) for h in held]), *np.array(keys, np.int64).T
+                    held, keys, size = [], [], 0
     if held:
         yield np.concatenate(held), np.cumsum([len(h) for h in held]), *np.array(keys, np.int64).T
 
@@ -168,10 +172,10 @@ def _in_rows(parts: Iterator[tuple[np.ndarray, ...]]) -> Iterator[pa.RecordBatch
 
 def _find_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     def parts():
-        for data, ends, ids, hashes in _batches(batches):
+        for data, ends, ids, hashes, starts in _batches(batches):
             bucket, content, first, last = _runs(data, ends)
             doc = np.searchsorted(ends, first, "right")
-            offset = np.r_[0, ends][doc]
+            offset = np.r_[0, ends][doc] - starts[doc]
             yield bucket, content, ids[doc], hashes[doc], first - offset, last - offset + LENGTH
 
     return _in_rows(parts())

@@ -85,6 +85,18 @@ def test_repeated_rows_keep_their_text(spark):
         assert sorted((r.doc_id, bytes(r.kept).decode()) for r in remove_repeats(docs).collect()) == want
 
 
+def test_repeats_are_found_anywhere_in_long_texts(spark):
+    """Made-up letters, over 16 MiB of them, with repeats near the end and where slices meet."""
+    long = np.random.default_rng(8).integers(97, 123, (1 << 24) + 900_000, np.uint8).tobytes().decode()
+    passages = [long[at : at + 500] for at in (1000, (1 << 18) - 250, (1 << 24) - 250, (1 << 24) + 700_001)]
+    docs = spark.createDataFrame([*enumerate(passages), (9, long)], "doc_id long, text string")
+    want = long
+    for passage in passages:
+        want = want.replace(passage, "")
+    row = remove_repeats(docs).where("doc_id = 9").first()
+    assert row.n_spans == len(passages) and bytes(row.kept).decode() == want
+
+
 def test_pipeline_keeps_one_of_repeated_rows(spark):
     first, other = _copies()[0], _copies()[-1]
     rows = [(1, first), (1, first), (2, first), (3, other), (4, None), (4, None), (None, other), (None, other)]
