@@ -2,8 +2,8 @@
 
 Four kinds have an exact format and are always reported: e-mail addresses, IPv4 addresses,
 payment card numbers (Luhn) and international phone numbers. Beyond these, generous
-generators propose overlapping candidate spans: words that mix digits with letters, and longer
-groups of digits. Gradient-boosted trees judge each candidate by its format and context, and
+generators propose overlapping candidate spans: words that mix digits with letters, the values
+within words (as in ``name=value`` or JSON without spaces), and longer groups of digits. Gradient-boosted trees judge each candidate by its format and context, and
 those above a calibrated threshold are reported as kind ``other`` unless they overlap an exact
 one; of overlapping ones the likeliest stays.
 
@@ -16,6 +16,7 @@ import re
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import chain
 from math import log2
 
 import numpy as np
@@ -79,9 +80,13 @@ def exact_spans(text: str) -> list[Span]:
     return spans
 
 
-# Proposals: words with a digit in them, whole and without their edges, and groups of digits.
+# Proposals: words with a digit in them, whole and without their edges, values and groups of digits.
+# A word over 200 characters is taken by its values: it may be a whole table without spaces.
 _WORD = re.compile(r"(?<!\S)(?=[^\s0-9]*+[0-9])\S{6,200}(?!\S)")
+# Of any length: what lies between white space, quotes, brackets, backslashes and any of & , : ; =
+_VALUE = re.compile(r"(?<![!#-%*+./0-9?-Z^_a-z|~-])[!#-%*+./0-9?-Z^_a-z|~-]{6,}+")
 _CORE = re.compile(r"[0-9A-Za-z](?:\S*[0-9A-Za-z])?")
+_DIGIT = re.compile(r"[0-9]")
 _GROUP = re.compile(r"(?<![0-9])\(?[0-9](?:[ ().-]{0,2}[0-9])++")
 
 # Words before or after a value that say that it identifies or authorises someone.
@@ -95,8 +100,8 @@ _NEAR_WORD = re.compile(r"[A-Za-z]+")
 def candidates(text: str) -> list[tuple[int, int]]:
     """Proposed spans, which may overlap."""
     found = set()
-    for m in _WORD.finditer(text):
-        core = _CORE.search(m[0])
+    for m in chain(_WORD.finditer(text), _VALUE.finditer(text)):
+        core = _CORE.search(m[0]) if _DIGIT.search(m[0]) else None
         if core and core.end() - core.start() >= 6:
             found |= {(m.start() + core.start(), m.start() + core.end())}
     for m in _GROUP.finditer(text):
@@ -231,14 +236,16 @@ def all_spans(text: str | None, model: BoostedTrees) -> list[Span]:
     proposed = candidates(text)
     if not proposed:
         return exact
-    taken, added = [(a, b) for _, a, b in exact], []
+    taken, added = bytearray(len(text)), []
+    for _, start, end in exact:
+        taken[start:end] = b"\1" * (end - start)
     scores = model.score(np.array([describe(text, *span) for span in proposed], float))
     for i in np.argsort(-scores, kind="stable"):
         start, end = proposed[i]
         if scores[i] < model.threshold:
             break
-        if all(end <= a or b <= start for a, b in taken):
-            taken.append((start, end))
+        if 1 not in taken[start:end]:
+            taken[start:end] = b"\1" * (end - start)
             added.append(("other", start, end))
     return exact + sorted(added)
 

@@ -114,3 +114,19 @@ def test_model_adds_credentials_and_redacts(spark, odd_docs, no_docs):
     spans = {row.doc_id: row.spans for row in personal_data.with_spans(odd_docs, model).collect()}
     assert spans[2] == spans[3] == []
     assert personal_data.redacted(no_docs, personal_data.train(no_docs)).collect() == []
+
+
+def test_credentials_without_spaces_and_long_ones_are_redacted(spark):
+    """Made-up credentials in assignments, in JSON without spaces and longer than 200 characters."""
+    draw = random.Random(9)
+    key = lambda n: "".join(draw.choice("0123456789abcdefghijkXYZ") for _ in range(n))
+    forms = ['set token = "{}" now', "set password={} now", 'see {{"id":7,"token":"{}","page":"room-{:05d}"}} now']
+    texts = [forms[i % 3].format(key(draw.choice([24, 40, 700])), i) for i in range(600)]
+    texts += [f"release-{i}.txt in room{i:05d}" for i in range(600)]
+    pages = ",".join(f'"page{i}":"release-{i:05d}"' for i in range(400))
+    texts.append(f'{{{pages},"token":"{key(40)}"}}')
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    cleaned = [r.text for r in personal_data.redacted(docs, personal_data.train(docs)).orderBy("doc_id").collect()]
+    assert cleaned[:600] == [forms[i % 3].format("<other>", i) for i in range(600)]
+    assert cleaned[600:1200] == texts[600:1200]
+    assert cleaned[1200] == f'{{{pages},"token":"<other>"}}'
