@@ -45,9 +45,10 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> Dat
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Remove passages that appeared before; a character cut in part goes as a whole.
 
-    Documents of which nothing is left are dropped.
+    Documents of which nothing is left are dropped; those without text before stay.
     """
-    return _counted(repeated_passages.replace_texts(docs)).where("text is null or text <> ''")
+    marked = docs.withColumn("_had_text", F.coalesce(F.col("text") != "", F.lit(False)))
+    return _counted(repeated_passages.replace_texts(marked)).where("text <> '' or not _had_text").drop("_had_text")
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

@@ -2,6 +2,7 @@ import random
 from collections import Counter
 
 import numpy as np
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from cabmetrics.llm.near_duplicates import near_duplicate_groups
@@ -108,6 +109,13 @@ def test_pipeline_keeps_one_of_repeated_rows(spark):
     assert Counter((r.doc_id, r.text) for r in left.collect()) == Counter(want)
 
 
+def test_pipeline_drops_only_documents_it_emptied(spark):
+    text = _copies()[0]
+    docs = spark.createDataFrame([(1, text), (2, text), (3, ""), (4, None)], "doc_id long, text string")
+    left = corpus_pipeline.cut_repeated_passages(spark, docs.withColumn("n_chars", F.length("text")), "")
+    assert {r.doc_id: r.text for r in left.collect()} == {1: text, 3: "", 4: None}
+
+
 def test_vector_links_equal_brute_force(spark):
     draw = np.random.default_rng(2)
     centres = draw.normal(size=(12, 16))
