@@ -19,9 +19,9 @@ from cabmetrics.schema import IDENTITY
 # Rank accuracy of the quantile summaries: the returned value's rank is within n / ACCURACY.
 QUANTILE_ACCURACY = 10_000
 
-# A zone with a tenth of all trips may stray by 0.1 % of the total, so by 1 % of its own count:
-# five standard errors of a sketch of 2 ** 18 buckets. Small zones are counted in list mode.
-TOP_SKETCH_LG_K = 18
+# A zone with a third of all trips may stray by 0.1 % of the total, so by 0.3 % of its own count:
+# four standard errors of a merged sketch of 2 ** 21 buckets. Small zones are counted in list mode.
+TOP_SKETCH_LG_K = 21
 
 
 def _final(spark: SparkSession, root: str) -> DataFrame:

@@ -1,6 +1,7 @@
 """Estimates against exact answers computed by brute force on the same rows."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from cabmetrics.functions.time import year_month
 from cabmetrics.operators.dedup import latest
@@ -73,3 +74,10 @@ def test_top_pickup_zones(spark, root):
     for r in got:
         assert abs(r["trips_estimate"] - exact[r["PULocationID"]]) <= 0.001 * n
     assert got[0]["PULocationID"] == 161
+
+
+def test_zones_with_a_third_of_all_trips_stay_within_a_thousandth_of_the_total(spark):
+    ids = spark.range(0, 12_000_000, numPartitions=8).withColumn("zone", F.col("id") % 12)
+    trips = F.hll_sketch_estimate(F.hll_sketch_agg(F.xxhash64("id"), approx.TOP_SKETCH_LG_K))
+    estimates = [r.trips for r in ids.groupBy("zone").agg(trips.alias("trips")).collect()]
+    assert len(estimates) == 12 and all(abs(n - 1_000_000) <= 0.001 * 3_000_000 for n in estimates)
