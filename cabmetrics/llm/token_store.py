@@ -2,8 +2,8 @@
 
 Documents are tokenised in ascending id order and written in blocks. Each block is compressed
 by a grammar in the manner of Re-Pair: frequent pairs of neighbouring symbols are replaced by
-new symbols, round after round, with half the frequency asked of each next round. Rules never
-span two documents. A block keeps its rules with the lengths to which they expand, so any slice of a
+new symbols, round after round, with half the frequency asked of each next round, until no pair
+is frequent enough to pay for its rule. Rules never span two documents. A block keeps its rules with the lengths to which they expand, so any slice of a
 document can be decoded without the rest.
 
 The store is a Parquet folder with one row per block:
@@ -36,8 +36,8 @@ from pyspark.sql import functions as F
 from cabmetrics.llm.tokens import share_tokenizer, shared_tokenizer
 
 BLOCK_TOKENS = 1 << 20
-# A pair becomes a rule if a block has it at least this often.
-LEAST_PAIRS = 64
+# A pair becomes a rule if a block has it at least this often: a rule takes the room of three symbols.
+LEAST_PAIRS = 4
 
 _SCHEMA = (
     "shard long, block long, start long, tokens long, doc_ids binary, doc_symbols binary, doc_tokens binary,"
@@ -92,7 +92,7 @@ def compress(
             ends = ends.copy()
             ends[where] = ends[where + 1]
             symbols, ends = symbols[keep], ends[keep]
-        if asked == least:
+        elif asked == least:
             return symbols, ends, first_rule, np.concatenate(rules), lengths
         asked = max(least, asked // 2)
 

@@ -95,3 +95,12 @@ def test_packing_places_every_id_once(odd_docs, no_docs, tokenizers_dir):
         end[piece.sequence_id] = piece.offset + piece.length
     assert max(end.values()) <= 256 and sum(end.values()) > 0.9 * 256 * len(end)
     assert pack_documents(no_docs, path).collect() == []
+
+
+def test_passages_with_few_copies_shrink_to_a_few_symbols():
+    draw = np.random.default_rng(11)
+    passage = draw.integers(2, 40_000, 1000)
+    ids = np.concatenate([np.r_[passage, 1] for _ in range(5)]).astype(np.uint32)
+    symbols, _, first_rule, rules, _ = compress(ids, ids == 1)
+    assert len(symbols) <= 5 * 12
+    assert (expand(symbols, first_rule, rules) == ids).all()
