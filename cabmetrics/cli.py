@@ -10,6 +10,8 @@ its rows are written. Errors propagate and give a non-zero exit status.
 
     python -m cabmetrics.cli load-next --landing DIR --zone-data PATH --output PATH --ledger PATH
     python -m cabmetrics.cli compact --output PATH [--day 2024-01-31 ... | --dirty]
+    python -m cabmetrics.cli remove-superseded --output PATH --ledger PATH
+    python -m cabmetrics.cli refresh-zones --output PATH --zone-data PATH
     python -m cabmetrics.cli ingest --landing DIR --zone-data PATH --output PATH --checkpoint DIR
 """
 
@@ -22,7 +24,8 @@ from datetime import date
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
-from cabmetrics.plans import loads
+from cabmetrics.functions.version import version_stamp
+from cabmetrics.plans import loads, upkeep
 from cabmetrics.sources.landing import Landing, canonical_raw, file_name
 from cabmetrics.sources.ledger import Ledger
 from cabmetrics.sources.table import ServingTable
@@ -52,6 +55,12 @@ def _parser() -> argparse.ArgumentParser:
     cmp_.add_argument("--output", required=True)
     cmp_.add_argument("--day", action="append", type=date.fromisoformat)
     cmp_.add_argument("--dirty", action="store_true", help="only days changed since their last compaction")
+    old = sub.add_parser("remove-superseded", help="remove the rows of loads that were replaced by later ones")
+    old.add_argument("--output", required=True)
+    old.add_argument("--ledger", required=True)
+    names = sub.add_parser("refresh-zones", help="bring stored zone names up to date with the lookup")
+    names.add_argument("--output", required=True)
+    names.add_argument("--zone-data", required=True)
     ing = sub.add_parser("ingest", help="stream newly landed files into the table, then stop")
     ing.add_argument("--landing", required=True)
     ing.add_argument("--zone-data", required=True)
@@ -66,9 +75,13 @@ def etl_month(spark: SparkSession, taxi_data: str, zone_data: str, output: str,
     landing = Landing.from_tables(canonical_raw(raw))
     table = ServingTable(spark, output)
     table.create()
-    result = loads.load_month(landing, zone_lookup(read_zones_csv(spark, zone_data)), table, year * 100 + month)
-    if ledger:
-        Ledger(spark, ledger).create().record(result.month, result.version, result.row_count)
+    recorded = Ledger(spark, ledger).create() if ledger else None
+    version = version_stamp()
+    loads.require_newest(table, recorded, version)
+    lookup = zone_lookup(read_zones_csv(spark, zone_data))
+    result = loads.load_month(landing, lookup, table, year * 100 + month, version=version)
+    if recorded:
+        recorded.record(result.month, result.version, result.row_count)
     return result
 
 
@@ -94,6 +107,14 @@ def main(argv: list[str] | None = None) -> int:
         ingest_stream(spark, args.landing, zone_lookup(read_zones_csv(spark, args.zone_data)), table, args.checkpoint)
         log.info("ingested landed files from %s", args.landing)
         return 0
+    elif args.command == "remove-superseded":
+        gone = upkeep.remove_superseded_loads(ServingTable(spark, args.output), Ledger(spark, args.ledger).read())
+        log.info("removed the rows of versions %s", gone)
+        return 0
+    elif args.command == "refresh-zones":
+        days = upkeep.refresh_zone_names(ServingTable(spark, args.output), read_zones_csv(spark, args.zone_data))
+        log.info("rewrote %s days", len(days))
+        return 0
     else:
         ServingTable(spark, args.output).compact(days="dirty" if args.dirty else args.day)
         log.info("compacted %s", args.output)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from cabmetrics.functions.time import year_month
 from cabmetrics.operators.filters import filter_month
-from cabmetrics.schema import DAY, IDENTITY, VERSION
+from cabmetrics.schema import DAY, DROPOFF, IDENTITY, PICKUP, VERSION
 
 # Size of the HyperLogLog sketches, as log2 of the number of buckets. At 16 the relative
 # standard error is about 0.4 %, so an estimate strays 3 % only at seven standard errors;
@@ -107,3 +107,39 @@ def load_reconciliation(ledger: DataFrame, stored: DataFrame) -> DataFrame:
         "first_day",
         "last_day",
     )
+
+
+# What tells one trip from another at the source, whatever was paid and however zones are named.
+TRIP_KEY = (PICKUP, DROPOFF, "PULocationID", "DOLocationID", "trip_distance", "fare_amount", "payment_type")
+
+
+def corrected_trips(df: DataFrame) -> DataFrame:
+    """Trips stored with several different pairs of tip and total, with the range of each.
+
+    Such corrections differ in the row identity, so compaction keeps them side by side and
+    revenue counts every one. Repeated rows and zone names make no difference.
+    """
+    amounts = df.select(*TRIP_KEY, "tip_amount", "total_amount").distinct()
+    return (
+        amounts.groupBy(*TRIP_KEY)
+        .agg(
+            F.count(F.lit(1)).alias("amounts"),
+            F.min("tip_amount").alias("lowest_tip"),
+            F.max("tip_amount").alias("highest_tip"),
+            F.min("total_amount").alias("lowest_total"),
+            F.max("total_amount").alias("highest_total"),
+        )
+        .where("amounts > 1")
+    )
+
+
+def load_differences(df: DataFrame, before: int, after: int) -> DataFrame:
+    """Trips of which two loads hold different numbers of copies, with ``copies_before`` and ``copies_after``.
+
+    A load is every row of its version. Trips are told apart by the row identity.
+    """
+    copies = df.where(F.col(VERSION).isin(before, after)).groupBy(*IDENTITY)
+    return copies.agg(
+        F.count_if(F.col(VERSION) == before).alias("copies_before"),
+        F.count_if(F.col(VERSION) == after).alias("copies_after"),
+    ).where("copies_before <> copies_after")

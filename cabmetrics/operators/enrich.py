@@ -9,6 +9,7 @@ shuffle.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -50,13 +51,21 @@ def with_zone(trips: DataFrame, lookup: DataFrame, id_column: str, side: str) ->
     return trips.join(names, trips[id_column] == names[key], "left").drop(key)
 
 
-def enrich(raw: DataFrame, lookup: DataFrame, now: datetime | None = None, version: int | None = None) -> DataFrame:
+def enrich(
+    raw: DataFrame,
+    lookup: DataFrame,
+    now: datetime | None = None,
+    version: int | None = None,
+    keep: Sequence[str] = (),
+) -> DataFrame:
     """The whole enrichment, in serving column order, with the raw columns' own types.
 
     ``version`` (or ``now``, from which it is stamped) is one literal for the whole load.
+    Raw columns named in ``keep`` are put before the others.
     """
     v = version if version is not None else version_stamp(now)
-    base = project_trips(raw).select(
+    base = raw.select(
+        *keep,
         F.col(PICKUP),
         F.col(DROPOFF),
         pickup_date(PICKUP).alias(DAY),
@@ -67,7 +76,7 @@ def enrich(raw: DataFrame, lookup: DataFrame, now: datetime | None = None, versi
     )
     enriched = with_zone(base, lookup, "PULocationID", "pickup")
     enriched = with_zone(enriched, lookup, "DOLocationID", "dropoff")
-    return enriched.select(*SERVING_COLUMNS)
+    return enriched.select(*keep, *SERVING_COLUMNS)
 
 
 def _fill_value(data_type: T.DataType):
@@ -87,12 +96,13 @@ def conform(enriched: DataFrame, nulls: str = "default") -> DataFrame:
     decimal text of its integer value and the duration a double. With ``nulls="default"``
     every NULL is filled: text with '', numbers with 0, dates with 1970-01-01 and timestamps
     with 1970-01-01 00:00:00. With ``nulls="error"`` a NULL fails the job instead; the check is
-    part of the same projection, so it costs no extra pass.
+    part of the same projection, so it costs no extra pass. With ``nulls="keep"`` they stay NULL.
+    Columns that are not serving columns are passed on in front.
     """
-    if nulls not in ("default", "error"):
-        raise ValueError("nulls must be 'default' or 'error'")
+    if nulls not in ("default", "error", "keep"):
+        raise ValueError("nulls must be 'default', 'error' or 'keep'")
     types = {f.name: f.dataType for f in enriched.schema.fields}
-    cols = []
+    cols = [F.col(c) for c in enriched.columns if c not in SERVING_COLUMNS]
     for field in SERVING_SCHEMA.fields:
         name = field.name
         c = F.col(name)
@@ -104,7 +114,7 @@ def conform(enriched: DataFrame, nulls: str = "default") -> DataFrame:
             c = c.cast(field.dataType)
         if nulls == "error":
             c = F.when(c.isNull(), F.raise_error(F.lit(f"NULL in serving column {name}"))).otherwise(c)
-        else:
+        elif nulls == "default":
             c = F.coalesce(c, _fill_value(field.dataType))
         cols.append(c.cast(field.dataType).alias(name))
     return enriched.select(*cols)

@@ -33,12 +33,13 @@ def filter_time_range(
     start: datetime | None = None,
     end: datetime | None = None,
     time_column: str = PICKUP,
-    day_column: str | None = DAY,
+    day_column: str | None = None,
 ) -> DataFrame:
     """Rows with ``start <= time < end`` on the wall-clock time axis (either bound optional).
 
-    When the frame also has the pickup day, matching day bounds are added so that a
-    day-partitioned table reads only the days in range.
+    ``day_column`` names a column that holds the date of ``time`` in every row: day bounds are
+    then added, so that a day-partitioned table reads only the days in range. Leave it out
+    where stored rows may have another day, as they would be lost.
     """
     cond: Column = F.lit(True)
     t = F.col(time_column)
@@ -46,7 +47,7 @@ def filter_time_range(
         cond = cond & (t >= F.lit(start).cast("timestamp_ntz"))
     if end is not None:
         cond = cond & (t < F.lit(end).cast("timestamp_ntz"))
-    if day_column is not None and day_column in df.columns:
+    if day_column is not None:
         d = F.col(day_column)
         if start is not None:
             cond = cond & (d >= F.lit(start.date()))

@@ -438,3 +438,28 @@ def metrics_rollup(spark: SparkSession, root: str, grain: str = "hour") -> DataF
     table (see :mod:`cabmetrics.plans.rollup`) instead of deduplicating the trip table.
     """
     return build_rollup(VIEW, final_rows(spark, root), grain)
+
+
+def period_comparison(
+    spark: SparkSession,
+    root: str,
+    start: datetime = datetime(2023, 11, 1),
+    end: datetime = datetime(2023, 12, 1),
+    dimension: str = "pickup_borough",
+) -> DataFrame:
+    """Every measure by one dimension in a period, beside the equally long period before it."""
+    return VIEW.compare(final_rows(spark, root), dimension, start, end)
+
+
+PERIOD_COMPARISON_SQL = f"""
+WITH trips AS (
+    SELECT *, tpep_pickup_datetime >= TIMESTAMP '2023-11-01' AS is_current FROM ({FINAL_ROWS_SQL})
+    WHERE tpep_pickup_datetime >= TIMESTAMP '2023-10-02' AND tpep_pickup_datetime < TIMESTAMP '2023-12-01'
+), compared AS (
+    {" UNION ALL ".join(f"""
+    SELECT pickup_borough, '{m.name}' AS measure, CAST({m.expression} FILTER (WHERE is_current) AS DOUBLE) AS cur,
+           CAST({m.expression} FILTER (WHERE NOT is_current) AS DOUBLE) AS prev
+    FROM trips GROUP BY pickup_borough""" for m in VIEW.measures)}
+)
+SELECT pickup_borough, measure, cur, prev, cur - prev, CASE WHEN prev <> 0 THEN (cur - prev) / prev END
+FROM compared"""

@@ -22,10 +22,10 @@ from pyspark.sql import functions as F
 from cabmetrics.functions.time import month_first_day, year_month
 from cabmetrics.functions.version import version_stamp
 from cabmetrics.operators.dedup import latest
-from cabmetrics.operators.enrich import enrich_for_serving
+from cabmetrics.operators.enrich import conform, enrich, enrich_for_serving
 from cabmetrics.plans.enrichment import DEFAULT_CLOCK
 from cabmetrics.plans.warehouse import Warehouse
-from cabmetrics.schema import DAY, SOURCE_FILE, VERSION
+from cabmetrics.schema import DAY, IDENTITY, SOURCE_FILE, VERSION
 from cabmetrics.sources import fs
 from cabmetrics.sources.landing import Landing, file_month, file_name
 from cabmetrics.sources.ledger import Ledger
@@ -113,14 +113,21 @@ def next_pending_month(ledger: DataFrame, start: int = FIRST_MONTH) -> int:
     return int(row[0]) if row and row[0] is not None else int(start)
 
 
-def require_newest(table: ServingTable, ledger: Ledger, version: int) -> None:
+def newest_version(table: ServingTable, ledger: Ledger | None = None) -> int | None:
+    """The highest version stored in the table or, if given, recorded in the ledger."""
+    stored = [table.read(final=False)] + ([ledger.read()] if ledger else [])
+    versions = [rows.agg(F.max(VERSION)).first()[0] for rows in stored]
+    return max((int(v) for v in versions if v is not None), default=None)
+
+
+def require_newest(table: ServingTable, ledger: Ledger | None, version: int) -> None:
     """Raise :class:`StaleVersionError` unless ``version`` is newer than all that is stored.
 
     Rows with an older version would lose to the stored ones in every comparison.
     """
-    newest = [df.agg(F.max(VERSION)).first()[0] for df in (table.read(final=False), ledger.read())]
-    if any(stored is not None and stored >= version for stored in newest):
-        raise StaleVersionError(f"version {version} is not newer than the stored {max(v for v in newest if v is not None)}")
+    newest = newest_version(table, ledger)
+    if newest is not None and newest >= version:
+        raise StaleVersionError(f"version {version} is not newer than the stored {newest}")
 
 
 def load_next(
@@ -160,14 +167,13 @@ def catch_up(
 ) -> list[LoadResult]:
     """Load pending months in order until the next one starts after ``today``.
 
-    Each month is loaded and recorded under its own version; versions strictly increase
-    even if the clock does not move between loads. A failure stops the loop and leaves that
+    Each month is loaded and recorded under its own version, newer than all that is stored
+    even if the clock is late or does not move between loads. A failure stops the loop and leaves that
     month pending.
     """
     today = today or datetime.now(timezone.utc).date()
     clock = clock or (lambda: datetime.now(timezone.utc))
-    last = ledger.read().agg(F.max(VERSION)).first()[0]
-    last = int(last) if last is not None else None
+    last = newest_version(table, ledger)
     done: list[LoadResult] = []
     while True:
         month = next_pending_month(ledger.read(), start)
@@ -207,6 +213,40 @@ def backfill(
     return table.compact(days=touched)
 
 
+class UnbalancedLoadError(RuntimeError):
+    """The rows appended and set apart are not all the rows a load produced."""
+
+
+def load_strict(
+    landing: Landing, lookup: DataFrame, table: ServingTable, quarantine: str, now: datetime | None = None
+) -> DataFrame:
+    """Append the trips that are complete in every serving column; set the others apart.
+
+    No value is invented: every enriched row with a NULL is written to the new folder
+    ``quarantine``, with its file's name and ``missing``, the names of the columns it lacks.
+    Returns those rows. What is appended and what is set apart is counted during the writes and
+    must add up to all enriched rows; otherwise :class:`UnbalancedLoadError` names the version
+    that the appended rows carry.
+
+    Both writes read the landed files, whose unused rows are filtered out right after the zone
+    joins: cheaper than storing the enriched rows in between.
+    """
+    version = version_stamp(now)
+    require_newest(table, None, version)
+    enriched = enrich(landing.raw(), lookup, version=version, keep=[SOURCE_FILE])
+    rows = conform(enriched, nulls="keep")
+    missing = F.array_compact(F.array(*[F.when(F.col(c).isNull(), F.lit(c)) for c in IDENTITY]))
+    marked = rows.withColumn("missing", missing)
+    incomplete = F.size("missing") > 0
+    apart, added = Observation(), Observation()
+    counted = marked.observe(apart, F.count(F.lit(1)).alias("rows"), F.count_if(incomplete).alias("incomplete"))
+    counted.where(incomplete).drop(VERSION).write.mode("errorifexists").parquet(quarantine)
+    table.append(rows.dropna(subset=list(IDENTITY)), added)
+    if apart.get["incomplete"] + added.get["rows"] != apart.get["rows"]:
+        raise UnbalancedLoadError(f"{apart.get} and {added.get} appended under version {version}")
+    return rows.sparkSession.read.parquet(quarantine)
+
+
 def _file_names(months: Iterable[int]) -> list[str]:
     return [file_name(m) for m in months]
 
@@ -226,8 +266,8 @@ def rebuild(
     v = version_stamp(now)
     raw = landing.raw()
     rows = enrich_for_serving(raw, lookup, version=v)
-    result = table.replace(latest(rows), deduplicated=True)
     per_month = _rows_per_month(raw, lookup)
+    result = table.replace(latest(rows), deduplicated=True)
     for month, count in per_month:
         ledger.record(month, v, count)
     return result
@@ -288,6 +328,15 @@ def rebuild_serving_table(spark: SparkSession, root: str, now: datetime = DEFAUL
     return rebuild(wh.landing, wh.lookup, table, ledger, now=now)
 
 
+def strict_load(spark: SparkSession, root: str, now: datetime = DEFAULT_CLOCK) -> DataFrame:
+    """Load every landed file into a new serving table without inventing values; returns the rows set apart."""
+    wh = Warehouse(spark, root)
+    workspace = fs.scratch_dir(spark, "strict")
+    table = ServingTable(spark, f"{workspace}/taxi_trips")
+    table.create()
+    return load_strict(wh.landing, wh.lookup, table, f"{workspace}/quarantine", now=now)
+
+
 def pending_months_job(
     spark: SparkSession, root: str, today: date = DEFAULT_TODAY, start: int = FIRST_MONTH
 ) -> DataFrame:
@@ -363,3 +412,33 @@ REBUILD_SERVING_TABLE_SQL = (
 )
 
 SINK_PARTITIONED_SORTED_SQL = f"SELECT {_SERVING_COLUMN_LIST} FROM stored_trips"
+
+
+def _strict_load_sql() -> str:
+    names = [name for name in _SERVING_COLUMN_LIST.split(", ") if name != "_version"]
+    missing = ", ".join(f"CASE WHEN {name} IS NULL THEN '{name}' END" for name in names)
+    return f"""
+WITH zones AS (
+    SELECT CAST(trim("LocationID") AS BIGINT) AS zone_id, "Borough", "Zone"
+    FROM taxi_zones WHERE regexp_full_match(trim("LocationID"), '[+-]?[0-9]+')
+), landed AS (
+    SELECT source_file, tpep_pickup_datetime AS p, tpep_dropoff_datetime AS d, PULocationID AS pu, DOLocationID AS dl,
+           trip_distance, fare_amount, tip_amount, total_amount, CAST(payment_type AS VARCHAR) AS payment_type
+    FROM trip_records
+    UNION ALL
+    SELECT source_file, tpep_pickup_datetime, tpep_dropoff_datetime, PULocationID, DOLocationID,
+           trip_distance, fare_amount, tip_amount, total_amount, CAST(CAST(payment_type AS BIGINT) AS VARCHAR)
+    FROM trip_records_recent
+), enriched AS (
+    SELECT source_file, date_trunc('second', p) AS tpep_pickup_datetime, date_trunc('second', d) AS tpep_dropoff_datetime,
+           CAST(p AS DATE) AS pickup_datetime, CAST(pu AS INTEGER) AS PULocationID, CAST(dl AS INTEGER) AS DOLocationID,
+           trip_distance, fare_amount, tip_amount, total_amount, payment_type,
+           round((trunc(epoch(d)) - trunc(epoch(p))) / 60.0, 2) AS trip_duration,
+           lpad(CAST(hour(p) AS VARCHAR), 2, '0') AS hour_of_day, pz."Borough" AS pickup_borough, pz."Zone" AS pickup_zone,
+           dz."Borough" AS dropoff_borough, dz."Zone" AS dropoff_zone
+    FROM landed LEFT JOIN zones pz ON pu = pz.zone_id LEFT JOIN zones dz ON dl = dz.zone_id
+)
+SELECT *, list_filter([{missing}], lambda name: name IS NOT NULL) AS missing FROM enriched WHERE len(missing) > 0"""
+
+
+STRICT_LOAD_SQL = _strict_load_sql()

@@ -45,13 +45,18 @@ class Dimension:
 
 @dataclass(frozen=True)
 class MetricsView:
-    """Measures and dimensions over one model table with a time axis."""
+    """Measures and dimensions over one model table with a time axis.
+
+    ``day_column`` may name a partition column that holds the date of the time axis in every row:
+    queries over a time range then read only the days in range.
+    """
 
     model: str
     timeseries: str
     dimensions: tuple[Dimension, ...]
     measures: tuple[Measure, ...]
     smallest_time_grain: str = "hour"
+    day_column: str | None = None
 
     @classmethod
     def from_dict(cls, spec: Mapping[str, object]) -> MetricsView:
@@ -72,6 +77,7 @@ class MetricsView:
             dimensions=dims,
             measures=measures,
             smallest_time_grain=grain,
+            day_column=spec.get("day_column"),
         )
 
     @classmethod
@@ -120,7 +126,7 @@ class MetricsView:
         exclude: Mapping[str, Iterable[object]] | None,
     ) -> DataFrame:
         if start is not None or end is not None:
-            df = filter_time_range(df, start, end, time_column=self.timeseries)
+            df = filter_time_range(df, start, end, self.timeseries, self.day_column)
         if include or exclude:
             inc = {self.dimension(k).column: v for k, v in (include or {}).items()}
             exc = {self.dimension(k).column: v for k, v in (exclude or {}).items()}
@@ -225,6 +231,54 @@ class MetricsView:
             out = out.unionByName(p)
         return out
 
+    def compare(
+        self,
+        df: DataFrame,
+        dimension: str,
+        start: datetime,
+        end: datetime,
+        measures: str | Iterable[str] | None = "*",
+    ) -> DataFrame:
+        """Measures by one dimension in ``[start, end)`` beside the equally long period before it.
+
+        One row per value with rows in either period and measure: ``current_value``,
+        ``previous_value``, their difference ``change`` and ``change_ratio``, the difference as a
+        share of the previous value (NULL if that is 0). A period without rows has the
+        measure's value over no rows: 0 for a count, NULL otherwise. Both periods come from one
+        scan, grouped by value and period before anything is compared.
+        """
+        ms = self.resolve_measures(measures)
+        column = self.dimension(dimension).column
+        rows = self._filters(df, start - (end - start), end, None, None)
+        is_current = F.col(self.timeseries) >= F.lit(start).cast("timestamp_ntz")
+        per_period = rows.groupBy(F.col(column), is_current.alias("_current")).agg(*[m.column() for m in ms])
+        over_no_rows = df.limit(0).agg(*[m.column() for m in ms]).first()
+        listed = F.explode(
+            F.array(
+                *[
+                    F.struct(
+                        F.lit(m.name).alias("measure"),
+                        F.col(m.name).cast("double").alias("value"),
+                        F.lit(over_no_rows[m.name]).cast("double").alias("empty"),
+                    )
+                    for m in ms
+                ]
+            )
+        )
+        values = per_period.select(column, "_current", listed.alias("_m")).select(column, "_current", "_m.*")
+
+        def value(current: bool) -> Column:
+            mine = F.col("_current") == current
+            return F.when(F.count(F.when(mine, 1)) > 0, F.max(F.when(mine, F.col("value")))).otherwise(F.max("empty"))
+
+        compared = values.groupBy(column, "measure").agg(
+            value(True).alias("current_value"), value(False).alias("previous_value")
+        )
+        change = F.col("current_value") - F.col("previous_value")
+        return compared.withColumn("change", change).withColumn(
+            "change_ratio", F.when(F.col("previous_value") != 0, F.col("change") / F.col("previous_value"))
+        )
+
     def top(
         self,
         df: DataFrame,

@@ -12,9 +12,11 @@ from cabmetrics.operators.dedup import latest
 from cabmetrics.operators.filters import filter_dimensions as _filter_dimensions
 from cabmetrics.operators.filters import filter_month as _filter_month
 from cabmetrics.operators.filters import filter_time_range as _filter_time_range
+from cabmetrics.plans import upkeep
 from cabmetrics.plans.dashboard import FINAL_ROWS_SQL
 from cabmetrics.plans.warehouse import Warehouse
 from cabmetrics.schema import DAY, IDENTITY, SERVING_COLUMNS
+from cabmetrics.sources import fs
 
 SERVING_COLUMN_LIST = ", ".join(SERVING_COLUMNS)
 
@@ -161,3 +163,38 @@ SELECT l.month, coalesce(l._version, v._version) AS _version, l.row_count,
        coalesce(v.stored_rows, 0) AS stored_rows, coalesce(v.stored_days, 0) AS stored_days,
        v.first_day, v.last_day
 FROM load_ledger l FULL OUTER JOIN per_version v ON l._version = v._version"""
+
+
+def corrected_trips(spark: SparkSession, root: str) -> DataFrame:
+    """Trips stored with several different tips or totals, which revenue counts repeatedly."""
+    return audit.corrected_trips(Warehouse(spark, root).stored)
+
+
+CORRECTED_TRIPS_SQL = f"""
+SELECT {", ".join(audit.TRIP_KEY)}, COUNT(DISTINCT (tip_amount, total_amount)) AS amounts,
+       min(tip_amount) AS lowest_tip, max(tip_amount) AS highest_tip,
+       min(total_amount) AS lowest_total, max(total_amount) AS highest_total
+FROM stored_trips GROUP BY {", ".join(audit.TRIP_KEY)} HAVING amounts > 1"""
+
+
+def load_changes(spark: SparkSession, root: str, month: int = 202310) -> DataFrame:
+    """Per pickup day, how many trips the latest reload of ``month`` withdrew and added.
+
+    The trips themselves are written to a folder under the checkpoint root.
+    """
+    wh = Warehouse(spark, root)
+    return upkeep.compare_loads(wh.stored, *upkeep.last_two_loads(wh.ledger, month), fs.scratch_dir(spark, "load-changes"))
+
+
+LOAD_CHANGES_SQL = f"""
+WITH loads AS (
+    SELECT DISTINCT _version AS v FROM load_ledger WHERE month = 202310 ORDER BY v DESC LIMIT 2
+), copies AS (
+    SELECT {", ".join(IDENTITY)},
+           COUNT(*) FILTER (WHERE _version = (SELECT min(v) FROM loads)) AS b,
+           COUNT(*) FILTER (WHERE _version = (SELECT max(v) FROM loads)) AS a
+    FROM stored_trips GROUP BY ALL
+)
+SELECT pickup_datetime, CAST(SUM(b) AS BIGINT) AS trips_before, CAST(SUM(a) AS BIGINT) AS trips_after,
+       CAST(SUM(greatest(b - a, 0)) AS BIGINT) AS withdrawn, CAST(SUM(greatest(a - b, 0)) AS BIGINT) AS added
+FROM copies WHERE a + b > 0 GROUP BY pickup_datetime"""

@@ -11,7 +11,7 @@ checkpoint folder before any partition is replaced.
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from datetime import date
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -49,7 +49,6 @@ def write_partitioned(
     df: DataFrame,
     path: str,
     mode: str = "append",
-    dynamic: bool = False,
     observation: Observation | None = None,
 ) -> None:
     """Write serving rows as Snappy Parquet, one folder per pickup day.
@@ -60,10 +59,22 @@ def write_partitioned(
     laid_out = _layout(df)
     if observation is not None:
         laid_out = laid_out.observe(observation, F.count(F.lit(1)).alias("rows"))
-    writer = laid_out.write.mode(mode).option("compression", "snappy").partitionBy(DAY)
-    if mode == "overwrite":
-        writer = writer.option("partitionOverwriteMode", "dynamic" if dynamic else "static")
-    writer.parquet(path)
+    laid_out.write.mode(mode).option("compression", "snappy").partitionBy(DAY).parquet(path)
+
+
+def copy_partitioned(staged: DataFrame, path: str, dynamic: bool) -> None:
+    """Overwrite day partitions of ``path`` (all, or with ``dynamic`` those in ``staged``).
+
+    ``staged`` was written by :func:`write_partitioned`: each of its files holds rows of one day in
+    identity order. They are copied as they are, without another shuffle.
+    """
+    (
+        staged.write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic" if dynamic else "static")
+        .option("compression", "snappy")
+        .partitionBy(DAY)
+        .parquet(path)
+    )
 
 
 class StagedReplaceError(RuntimeError):
@@ -212,14 +223,47 @@ class ServingTable:
         elif isinstance(days, DataFrame):
             # at most one entry per calendar day; fixed before any file changes
             days = [r[0] for r in days.select(DAY).distinct().collect()]
+        self.rewrite(latest, days, unique=True)
+        return self.read(final=False)
+
+    def rewrite(
+        self, change: Callable[[DataFrame], DataFrame], days: Iterable[date] | None = None, unique: bool = False
+    ) -> None:
+        """Replace the rows of chosen day partitions (all by default) by ``change`` of them.
+
+        ``change`` must leave every row on its day. Only the chosen days are read and replaced;
+        a day that it leaves without rows keeps a file that holds none. With ``unique``, the
+        changed rows hold one row per identity, and the days are logged as compacted.
+        """
+        days = None if days is None else sorted(set(days))
+        if days == []:
+            return
         with fs.exclusive(self.spark, self.lock_path):
-            stored = self.read(final=False)
-            chosen = stored if days is None else stored.where(F.col(DAY).isin(list(days)))
-            self._replace(latest(chosen), dynamic=True, label="compact")
+            self._replace(change(self._on(days)), dynamic=True, label="rewrite", days=days)
             self._refresh()
-            after = self.read(final=False)
-            self._log_clean(after if days is None else after.where(F.col(DAY).isin(list(days))))
-        return self.read(final=False)
+            if unique:
+                self._log_clean(self._on(days))
+
+    def _on(self, days: list[date] | None) -> DataFrame:
+        """Rows of the given days as stored; the days become a partition filter."""
+        stored = self.read(final=False)
+        return stored if days is None else stored.where(F.col(DAY).isin(days))
+
+    def days_with_repeats(self) -> list[date]:
+        """Days that hold several rows of one identity.
+
+        Days that are unchanged since their last compaction are not read. Days found without
+        repeats are logged as compacted, so the next call skips them too.
+        """
+        candidates = self.dirty_days()
+        if not candidates:
+            return []
+        copies = self._on(candidates).groupBy(*IDENTITY).agg(F.count(F.lit(1)).alias("_rows"))
+        repeated = {r[0] for r in copies.where("_rows > 1").select(DAY).distinct().collect()}
+        clean = [day for day in candidates if day not in repeated]
+        if clean:
+            self._log_clean(self._on(clean))
+        return sorted(repeated)
 
     def replace(self, df: DataFrame, deduplicated: bool = False) -> DataFrame:
         """Replace the whole table with ``df``, staged completely before the old rows go.
@@ -228,22 +272,23 @@ class ServingTable:
         clean.
         """
         with fs.exclusive(self.spark, self.lock_path):
-            self._replace(df, dynamic=False, label="rebuild")
-            self._refresh()
             if fs.exists(self.spark, self.compaction_log_path):
-                # what was logged describes rows that are gone
+                # Cleared first: after a crash, no entry may describe rows that are gone.
                 self._compaction_log().limit(0).write.mode("overwrite").parquet(self.compaction_log_path)
+            self._replace(df, dynamic=False, label="rebuild")
+            self._refresh()
             if deduplicated:
                 self._log_clean(self.read(final=False))
         return self.read(final=False)
 
-    def _replace(self, df: DataFrame, dynamic: bool, label: str) -> None:
+    def _replace(self, df: DataFrame, dynamic: bool, label: str, days: list[date] | None = None) -> None:
         """Write ``df`` to a stage, then replace table partitions from the stage.
 
         The stage is a complete copy of the new partitions, written before the table is
         touched, so a failure while computing them leaves the table as it was. If replacing
         fails, the stage is kept and named in the error, so the table can be restored from
-        it; after success it is removed.
+        it; after success it is removed. ``days`` are partitions to empty if ``df`` has no row
+        for them.
         """
         stage = fs.scratch_dir(self.spark, f"stage-{label}")
         try:
@@ -253,8 +298,13 @@ class ServingTable:
                 fs.delete_created(self.spark, stage)
             raise
         staged = self.spark.read.schema(SERVING_SCHEMA).parquet(stage)
+        filled = set(fs.list_names(self.spark, stage, f"{DAY}=*"))
+        emptied = [name for name in (f"{DAY}={day}" for day in days or []) if name not in filled]
         try:
-            write_partitioned(staged, self.path, mode="overwrite", dynamic=dynamic)
+            copy_partitioned(staged, self.path, dynamic)
+            for name in emptied:
+                no_rows = staged.limit(0).drop(DAY)
+                no_rows.write.mode("overwrite").parquet(f"{self.path}/{name}")
         except Exception as exc:
             raise StagedReplaceError(f"replacing partitions of {self.path} failed; the new rows are kept in {stage}") from exc
         fs.delete_created(self.spark, stage)

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cabmetrics.functions.codes import integer_id, is_integer_text
+from cabmetrics.functions.codes import integer_id, is_integer_text, trimmed
 
 ZONE_ID = "zone_id"
 
@@ -54,6 +54,19 @@ def zone_lookup(zones: DataFrame) -> DataFrame:
     return lookup
 
 
+def zone_names(zones: DataFrame) -> DataFrame:
+    """One pair of names per zone id: ``zone_id``, ``Borough``, ``Zone``, trimmed, blank as NULL.
+
+    Of several rows for one id, the one with the smallest zone name, then the smallest borough,
+    counts; a missing name sorts last.
+    """
+    named = zone_lookup(zones).select(
+        ZONE_ID, *[F.nullif(trimmed(name), F.lit("")).alias(name) for name in ("Borough", "Zone")]
+    )
+    order = F.struct(F.isnull("Zone").alias("a"), "Zone", F.isnull("Borough").alias("b"), "Borough")
+    return named.groupBy(ZONE_ID).agg(F.min(order).alias("_first")).select(ZONE_ID, "_first.Borough", "_first.Zone")
+
+
 def zone_ids(zones: DataFrame) -> DataFrame:
     """Distinct valid zone ids, for match tests that must not fan out."""
     return zones.select(integer_id("LocationID").alias(ZONE_ID)).where(F.col(ZONE_ID).isNotNull()).distinct()

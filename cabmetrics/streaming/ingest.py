@@ -6,7 +6,7 @@ records which files were taken, so a restart resumes after the last committed ba
 never takes a file twice. Each micro-batch is enriched against the static zone lookup,
 conformed and appended to the day-partitioned serving table through ``foreachBatch``.
 
-A batch gets one load version. The version is written to the checkpoint folder before the
+A batch gets one load version, newer than all that is stored. The version is written to the checkpoint folder before the
 batch's rows, so a batch that is re-run after a crash stamps the same version and its rows
 are exact repeats, which compaction removes.
 """
@@ -60,8 +60,9 @@ def landed_path_stream(spark: SparkSession, landing_dir: str, files_per_batch: i
 class _BatchVersions:
     """Load versions of micro-batches, kept beside the stream's checkpoint."""
 
-    def __init__(self, spark: SparkSession, path: str, clock: Callable[[], datetime]):
-        self.spark = spark
+    def __init__(self, table: ServingTable, path: str, clock: Callable[[], datetime]):
+        self.spark = table.spark
+        self.table = table
         self.path = path
         self.clock = clock
 
@@ -82,9 +83,8 @@ class _BatchVersions:
             latest = row["latest"]
         else:
             latest = None
-        v = version_stamp(self.clock())
-        if latest is not None and v <= latest:
-            v = int(latest) + 1
+        stored = self.table.read(final=False).agg(F.max("_version")).first()[0]
+        v = max([version_stamp(self.clock()), *(int(old) + 1 for old in (latest, stored) if old is not None)])
         row_df = self.spark.createDataFrame([(int(batch_id), v)], BATCH_VERSIONS_SCHEMA)
         row_df.coalesce(1).write.mode("append").parquet(self.path)
         return v
@@ -107,7 +107,7 @@ def ingest_stream(
     catch-up run); otherwise it keeps running and the caller owns the returned query. A batch
     waits up to ``lock_wait_seconds`` while another job (a compaction, say) writes the table.
     """
-    versions = _BatchVersions(spark, checkpoint.rstrip("/") + "/batch_versions", clock or (lambda: datetime.now(timezone.utc)))
+    versions = _BatchVersions(table, checkpoint.rstrip("/") + "/batch_versions", clock or (lambda: datetime.now(timezone.utc)))
 
     def load_batch(batch: DataFrame, batch_id: int) -> None:
         paths = [row["path"] for row in batch.collect()]  # at most files_per_batch

@@ -201,3 +201,13 @@ def test_serving_rows_do_not_depend_on_session_zone(spark, data_dir, zone):
     finally:
         spark.conf.set("spark.sql.session.timeZone", old)
     assert elsewhere == in_utc
+
+
+def test_time_range_keeps_rows_stored_under_another_day(spark):
+    from datetime import date, datetime
+
+    from cabmetrics.operators.filters import filter_time_range
+
+    rows = [(datetime(2023, 9, 30, 13), date(2023, 10, 2)), (datetime(2023, 9, 30, 14), date(2023, 9, 30))]
+    stored = spark.createDataFrame(rows, "tpep_pickup_datetime timestamp_ntz, pickup_datetime date")
+    assert filter_time_range(stored, datetime(2023, 9, 30, 12), datetime(2023, 9, 30, 23)).count() == 2

@@ -147,3 +147,45 @@ def test_pending_months_calendar(spark):
     assert [r[0] for r in loads.pending_months(empty, date(2013, 2, 28)).orderBy("month").collect()] == [201301, 201302]
     assert loads.next_pending_month(ledger, start=201310) == 201310
     assert loads.next_pending_month(ledger, start=201311) == 201312
+
+
+def test_late_clock_still_gives_the_newest_version(spark, setup):
+    landing, lookup, table, ledger = setup
+    loads.load_month(landing, lookup, table, 201212, version=1900000000)  # not in the ledger
+    done = loads.catch_up(landing, lookup, table, ledger, start=201212, today=date(2013, 1, 20), clock=lambda: CLOCK)
+    assert [r.version for r in done] == [1900000001, 1900000002]
+    with pytest.raises(loads.StaleVersionError):
+        loads.require_newest(table, None, 1900000002)
+
+
+def test_strict_load_parts_complete_and_incomplete_rows(spark, workdir, golden_trips, golden_zones):
+    raw = golden_trips.drop("label")
+    land(spark, raw, f"{workdir}/landing", "yellow_tripdata_2013-01.parquet")
+    zones = golden_zones.unionByName(golden_zones.where("LocationID = '3'").withColumn("Borough", F.lit(None).cast("string")))
+    table = ServingTable(spark, f"{workdir}/strict")
+    table.create()
+    landing = Landing.from_folder(spark, f"{workdir}/landing")
+    apart = loads.load_strict(landing, zone_lookup(zones), table, f"{workdir}/quarantine", now=CLOCK).collect()
+    # zone 3 is listed twice, once without a borough: its trips fan out into both parts
+    assert sorted(r["missing"] for r in apart) == sorted(
+        [
+            ["DOLocationID", "tip_amount", "payment_type", "dropoff_borough", "dropoff_zone"],
+            ["pickup_borough", "pickup_zone"],
+            ["dropoff_borough"],
+            ["pickup_borough"],
+            ["dropoff_borough"],
+            ["pickup_borough", "dropoff_borough"],
+        ]
+    )
+    assert {r["source_file"] for r in apart} == {"yellow_tripdata_2013-01.parquet"} and "_version" not in apart[0]
+    assert table.read(final=False).count() == 5
+    everything = loads.load_month(landing, zone_lookup(zones), table, 201301, version=2000000000)
+    assert everything.row_count == 5 + len(apart)
+
+
+def test_unbalanced_strict_load_is_an_error(spark, workdir, setup, monkeypatch):
+    landing, lookup, table, _ = setup
+    append = table.append
+    monkeypatch.setattr(table, "append", lambda rows, observed: append(rows.limit(1), observed))
+    with pytest.raises(loads.UnbalancedLoadError):
+        loads.load_strict(landing, lookup, table, f"{workdir}/quarantine", now=CLOCK)

@@ -71,7 +71,7 @@ def test_time_range_prunes_day_partitions(spark, data_dir, workdir):
     table = ServingTable(spark, f"{workdir}/t")
     table.create()
     table.append(serving.Warehouse(spark, f"{data_dir}/sf0.001").stored)
-    df = filter_time_range(table.read(final=False), datetime(2023, 10, 15, 6), datetime(2023, 11, 2))
+    df = filter_time_range(table.read(final=False), datetime(2023, 10, 15, 6), datetime(2023, 11, 2), day_column="pickup_datetime")
     plan = _plan(df)
     assert "PartitionFilters: [" in plan and "pickup_datetime" in plan.split("PartitionFilters: [")[1][:300]
     assert "PushedFilters" in plan and "tpep_pickup_datetime" in plan.split("PushedFilters")[1][:400]

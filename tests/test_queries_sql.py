@@ -2,7 +2,7 @@
 
 import pytest
 
-from cabmetrics.plans import dashboard, enrichment, loads, quality, serving
+from cabmetrics.plans import dashboard, demand, enrichment, loads, quality, serving
 from oracle import assert_same_rows, duck
 
 CASES = [
@@ -62,6 +62,12 @@ CASES = [
     (dashboard.filtered_metrics, dashboard.FILTERED_METRICS_SQL),
     (dashboard.stored_vs_final_measures, dashboard.STORED_VS_FINAL_MEASURES_SQL),
     (dashboard.hourly_demand_by_zone, dashboard.HOURLY_DEMAND_BY_ZONE_SQL),
+    (dashboard.period_comparison, dashboard.PERIOD_COMPARISON_SQL),
+    (demand.peak_trips_underway, demand.PEAK_TRIPS_UNDERWAY_SQL),
+    (demand.busy_spells_by_zone, demand.BUSY_SPELLS_BY_ZONE_SQL),
+    (serving.corrected_trips, serving.CORRECTED_TRIPS_SQL),
+    (serving.load_changes, serving.LOAD_CHANGES_SQL),
+    (loads.strict_load, loads.STRICT_LOAD_SQL),
     (quality.file_quality_report, quality.FILE_QUALITY_REPORT_SQL),
     (quality.unmatched_location_ids, quality.UNMATCHED_LOCATION_IDS_SQL),
     (quality.validate_zone_lookup, quality.VALIDATE_ZONE_LOOKUP_SQL),

@@ -92,11 +92,13 @@ def test_batch_versions_are_stable_across_replays(spark, workdir):
     from cabmetrics.streaming.ingest import _BatchVersions
 
     fixed = datetime(2024, 1, 15, 10, tzinfo=timezone.utc)
-    versions = _BatchVersions(spark, f"{workdir}/versions", lambda: fixed)
+    table = ServingTable(spark, f"{workdir}/taxi_trips")
+    table.create()
+    versions = _BatchVersions(table, f"{workdir}/versions", lambda: fixed)
     first = versions.version_for(0)
     assert versions.version_for(0) == first
     second = versions.version_for(1)
     assert second == first + 1
     # a restarted stream reading the same folder sees the same versions
-    again = _BatchVersions(spark, f"{workdir}/versions", lambda: fixed)
+    again = _BatchVersions(table, f"{workdir}/versions", lambda: fixed)
     assert again.version_for(1) == second
