@@ -13,10 +13,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cabmetrics.llm import (
+    alignment,
+    decontamination,
     license_scan,
     near_duplicates,
     packing,
     personal_data,
+    ranked_search,
     repeated_passages,
     spot_signatures,
     token_store,
@@ -135,3 +138,30 @@ def near_duplicate_vectors(spark: SparkSession, root: str) -> DataFrame:
     """Links and groups of embeddings of one label; the first vector of a group is kept."""
     linked = vector_links.link_vectors(spark.read.parquet(f"{root}/embeddings.parquet"))
     return linked.withColumn("kept", F.col("vec_id") == F.col("component_id"))
+
+
+def benchmark_passages(spark: SparkSession, root: str) -> DataFrame:
+    """How much of every document lies in ten-word passages of benchmark items, and of which ones."""
+    found = decontamination.find_item_passages(documents(spark, root), spark.read.parquet(f"{root}/benchmark.parquet"))
+    n_hit = F.aggregate("hits", F.lit(0).cast("long"), lambda total, hit: total + hit["end"] - hit["start"])
+    in_order = F.array_join(F.array_sort(F.transform("item_ids", lambda item: item.cast("string"))), ",")
+    return found.select(
+        "doc_id",
+        "n_words",
+        n_hit.alias("n_hit"),
+        F.size("item_ids").cast("long").alias("n_items"),
+        F.sha2(in_order, 256).alias("items_sha256"),
+        (F.size("hits") > 0).alias("contaminated"),
+    )
+
+
+def best_documents(spark: SparkSession, root: str) -> DataFrame:
+    """The 50 documents that match each benchmark item best."""
+    return ranked_search.rank_documents(documents(spark, root), spark.read.parquet(f"{root}/benchmark.parquet"))
+
+
+def aligned_tokenizers(spark: SparkSession, root: str) -> DataFrame:
+    """How the tokens of a byte-level and a piece tokenizer meet in every document."""
+    return alignment.align_documents(
+        documents(spark, root), tokenizer_file("byte_bpe_50k.json"), tokenizer_file("piece_bpe_32k.model")
+    )

@@ -12,14 +12,15 @@ from tokenizers import Tokenizer
 
 from cabmetrics.llm.units import Memory, encode_texts, word_and_marks
 
-def _byte_letters() -> dict[int, int]:
+
+def byte_letters() -> dict[int, int]:
     """Byte-level vocabularies write printable bytes as themselves and others as letters from U+0100 on."""
     shown = {*range(33, 127), *range(161, 173), *range(174, 256)}
     hidden = [b for b in range(256) if b not in shown]
     return {b: 256 + i for i, b in enumerate(hidden)}
 
 
-_BYTE_LETTERS = _byte_letters()
+_BYTE_LETTERS = byte_letters()
 _SPACE = chr(_BYTE_LETTERS[ord(" ")])
 # Letters below this one have one way to be written, which normalising leaves as it is. (U+0130 becomes two characters.)
 _AFTER_LATIN = "\u0250"

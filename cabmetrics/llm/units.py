@@ -65,6 +65,18 @@ def distinct_units(lists: pa.ListArray) -> tuple[list, np.ndarray, np.ndarray]:
     return units, found.indices.to_numpy(), edges - edges[0]
 
 
+def encode_units(lists: pa.ListArray, memory: Memory) -> tuple[np.ndarray, np.ndarray]:
+    """The ids of all units in lists of units, one after another, and where each list's ids begin and end."""
+    units, places, edges = distinct_units(lists)
+    packed = [memory[unit] if unit else b"" for unit in units]
+    sizes = np.fromiter(map(len, packed), np.int64, len(packed)) // 4
+    ids = np.frombuffer(b"".join(packed), "<u4")
+    taken = sizes[places]
+    after = np.cumsum(taken)
+    shift = (np.cumsum(sizes) - sizes)[places] - (after - taken)
+    return ids[np.repeat(shift, taken) + np.arange(len(places) and after[-1])], np.r_[0, after][edges]
+
+
 def encode_texts(texts: pa.Array, memory: Memory, *, drops_space: bool = False) -> list[bytes]:
     """Packed 32-bit ids of each text, given a memory of the ids of units.
 
@@ -82,16 +94,9 @@ def encode_texts(texts: pa.Array, memory: Memory, *, drops_space: bool = False)
             plain = pc.if_else(not_split, "", part)
             marked = pc.replace_substring(pc.replace_substring(plain, " ", "\0 "), "\n", "\0\n\0")
             lists = pc.split_pattern(marked, "\0")
-        units, places, edges = distinct_units(lists)
-        packed = [memory[unit] if unit else b"" for unit in units]
-        sizes = np.fromiter(map(len, packed), np.int64, len(packed)) // 4
-        ids = np.frombuffer(b"".join(packed), "<u4")
-        taken = sizes[places]
-        after = np.cumsum(taken)
-        shift = (np.cumsum(sizes) - sizes)[places] - (after - taken)
-        joined = ids[np.repeat(shift, taken) + np.arange(len(places) and after[-1])].tobytes()
-        ends = (4 * np.r_[0, after][edges]).tolist()
-        found = [joined[a:b] for a, b in pairwise(ends)]
+        ids, ends = encode_units(lists, memory)
+        joined = ids.tobytes()
+        found = [joined[4 * a : 4 * b] for a, b in pairwise(ends.tolist())]
         for i in whole:
             found[i] = memory[part[i].as_py()]
         encoded += found
