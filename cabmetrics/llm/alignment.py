@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -26,13 +27,15 @@ from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from cabmetrics.llm.tokens import UnitTokenizer, byte_letters
-from cabmetrics.llm.units import Memory, encode_units, slices
+from cabmetrics.llm.units import encode_units, released, slices
 from cabmetrics.sources.fs import scratch_dir
 
 # Id pairs whose counts are sent to every task at a time.
 BLOCK_PAIRS = 4_000_000
 # Id pairs that a task gathers before it passes their counts on.
 _GATHERED = 2_000_000
+# Bytes of text aligned at a time; the arrays take about a hundred times as much.
+_SLICE_BYTES = 2 << 20
 # A text with more than this share of all documents is joined to them by broadcast; there are fewer than 1000.
 _COMMON = 1000
 
@@ -67,35 +70,35 @@ class _Pieces:
     """Tokens of a model of the ``sentencepiece`` library, which puts a space before each text.
 
     No piece goes on after a space that follows another character, so what lies between two such
-    places is encoded on its own, and words met lately are remembered.
+    places is encoded on its own, once for many texts.
     """
 
-    def __init__(self, definition: bytes, remembered: int):
+    def __init__(self, definition: bytes):
         self._model = SentencePieceProcessor(model_proto=definition)
-        self._space = self._model.piece_to_id("▁")
+        self._space = np.array([self._model.piece_to_id("▁")], "<u4").tobytes()
         pieces = [self._model.id_to_piece(i) for i in range(self._model.vocab_size())]
         self._splits = not any("▁" in piece.lstrip("▁") for piece in pieces)
-        self._memory = Memory(self._encode_unit, remembered)
         self.bytes = pa.array([_piece_bytes(self._model, i) for i in range(len(pieces))], pa.binary())
 
-    def _encode_unit(self, unit: str) -> bytes:
+    def _encode_units(self, units: list[str]) -> list[bytes]:
         # The model adds the first space, but not to an empty text.
-        return np.array(self._model.encode(unit[1:]) if unit != " " else [self._space], "<u4").tobytes()
+        encoded = self._model.encode([unit[1:] for unit in units], num_threads=1)
+        return [array("I", ids).tobytes() if unit != " " else self._space for unit, ids in zip(units, encoded)]
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Ids of texts that begin with the space that the model would add."""
         if not self._splits or pc.any(pc.match_substring(texts, "\0")).as_py():
-            packed = [self._encode_unit(text) for text in texts.to_pylist()]
+            packed = self._encode_units(texts.to_pylist())
             return np.frombuffer(b"".join(packed), "<u4"), np.r_[0, np.cumsum([len(ids) // 4 for ids in packed])]
         marked = pc.replace_substring(texts, " ", "\0 ")
         while pc.any(pc.match_substring(marked, " \0 ")).as_py():
             marked = pc.replace_substring(marked, " \0 ", "  ")
-        return encode_units(pc.split_pattern(marked, "\0"), self._memory)
+        return encode_units(pc.split_pattern(marked, "\0"), self._encode_units)
 
 
 @lru_cache(maxsize=1)
 def _tokenizers(byte_file: bytes, piece_file: bytes) -> tuple[_Byte, _Pieces]:
-    return _Byte(byte_file, 50_000), _Pieces(piece_file, 50_000)
+    return _Byte(byte_file, 50_000), _Pieces(piece_file)
 
 
 def _ends(tokens: pa.Array, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -217,9 +220,9 @@ def align_texts(docs: DataFrame, byte_file: str, piece_file: str, path: str, *,
 
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizers = _tokenizers(*shared.value)
-        for rows in batches:
+        for rows in released(batches):
             at = 0
-            for texts in slices(rows["text"]):
+            for texts in slices(rows["text"], _SLICE_BYTES):
                 part = rows.slice(at, len(texts))
                 at += len(texts)
                 found = {"digest": part["digest"], "copies": part["copies"], **_align(*tokenizers, texts)}
@@ -249,7 +252,7 @@ def count_pairs(aligned: DataFrame, dtype: str) -> DataFrame:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = [np.zeros((2, 0), np.int64)]
-        for rows in batches:
+        for rows in released(batches):
             pairs, _, sizes = _unpacked(rows, dtype)
             held.append(np.stack([pairs.astype(np.int64), np.repeat(rows["copies"].to_numpy(), sizes)]))
             if sum(part.shape[1] for part in held) > 2 * _GATHERED:
@@ -283,7 +286,7 @@ def _score_links(aligned: DataFrame, counts: DataFrame, second_size: int, dtype:
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known, n, best = shared.value
-        for rows in batches:
+        for rows in released(batches):
             pairs, times, sizes = _unpacked(rows, dtype)
             at = np.minimum(np.searchsorted(known, pairs), len(known) - 1)
             times = np.where(known[at] == pairs, times, 0).astype(np.int64)

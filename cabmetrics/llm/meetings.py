@@ -13,6 +13,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cabmetrics.llm.units import released
+
 
 def arrange_meetings(rows: DataFrame, group: str, member: str, block_rows: int) -> DataFrame:
     """Partition ``rows`` so that any two of a group meet in a run of equal ``meeting``.
@@ -42,7 +44,7 @@ def arrange_meetings(rows: DataFrame, group: str, member: str, block_rows: int)
 def meetings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
     """The rows of each meeting with at least two rows, whole."""
     held: list[pa.RecordBatch] = []
-    for rows in batches:
+    for rows in released(batches):
         if not rows.num_rows:
             continue
         key = rows["meeting"].to_numpy()

@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from cabmetrics.llm.components import connected_components
 from cabmetrics.llm.meetings import arrange_meetings, meetings, roots
-from cabmetrics.llm.units import Memory
+from cabmetrics.llm.units import Memory, released
 from cabmetrics.sources.fs import scratch_dir
 
 SKETCH = 64
@@ -135,7 +135,7 @@ def near_duplicate_groups(
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         memory = _words_memory()
-        for rows in batches:
+        for rows in released(batches):
             found = [shingle_set(t.as_py(), words, memory) for t in rows["text"]]
             names = np.array([list(divmod(xxhash.xxh3_128_intdigest(s.tobytes()), 1 << 64)) for s in found], np.uint64)
             least = [np.unique((np.partition(s, SKETCH - 1)[:SKETCH] if len(s) > SKETCH else s) >> np.uint64(32)) for s in found]
@@ -195,7 +195,7 @@ def near_duplicate_groups(
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         memory = _words_memory()
-        for rows in batches:
+        for rows in released(batches):
             found = [shingle_set(t.as_py(), words, memory).tobytes() for t in rows["text"]]
             yield pa.record_batch(
                 [rows["doc_id"], rows["cluster"], pa.array(found, pa.binary())], names=["doc_id", "cluster", "shingles"]

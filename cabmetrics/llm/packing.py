@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cabmetrics.llm.tokens import share_tokenizer, shared_tokenizer
+from cabmetrics.llm.units import released
 
 PIECES = 3
 
@@ -107,7 +108,7 @@ def pack_documents(
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = shared_tokenizer(shared)
         packer = _Packer(capacity, TaskContext.get().partitionId() << 40)
-        for rows in batches:
+        for rows in released(batches):
             for at in range(0, rows.num_rows, 500):
                 part = rows.slice(at, 500)
                 found = []

@@ -35,12 +35,13 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cabmetrics.llm.units import released
 from cabmetrics.sources.fs import scratch_dir
 
 LENGTH = 100
 GRAM = 16
 # Bytes of text hashed together (the arrays then fit a core's cache), and rows settled together.
-_BYTES, _ROWS = 1 << 18, 1 << 20
+_BYTES, _ROWS = 1 << 18, 1 << 18
 # Runs of one anchor that a task takes apart at a time.
 _CROWD = 1 << 13
 
@@ -112,7 +113,7 @@ def _batches(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, ..
     Longer texts come in slices, which overlap so that each string lies in exactly one.
     """
     held, keys, size = [], [], 0
-    for rows in batches:
+    for rows in released(batches):
         for *key, text in zip(rows["doc_id"].to_pylist(), rows["text_hash"].to_pylist(), rows["text"]):
             data = np.frombuffer(text.as_buffer(), np.uint8)
             for at in range(0, len(data) - LENGTH + 1, _BYTES):
@@ -186,7 +187,7 @@ _TAKEN = "task long, whole boolean, doc_id long, text_hash long, start int, text
 
 def _take_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The text of each run listed beside a document."""
-    for rows in batches:
+    for rows in released(batches):
         taken = [
             (run["task"], run["whole"], doc_id, text_hash, run["start"], text[run["start"] : run["stop"]])
             for doc_id, text_hash, text, runs in zip(*(rows[c].to_pylist() for c in (*_KEY, "text", "runs")))
@@ -216,7 +217,7 @@ def _take_apart(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return found if not rows["whole"][0].as_py() else found.filter(found["repeated"])
 
     held, size = [], 0
-    for rows in batches:
+    for rows in released(batches):
         if not rows.num_rows:
             continue
         task = rows["task"].to_numpy()
@@ -268,9 +269,12 @@ def cut(text: bytes, starts: list[int], stops: list[int]) -> tuple[bytes, int]:
     return b"".join(parts) + text[done:], count
 
 
-def _cut_all(docs: DataFrame) -> DataFrame:
-    """Add ``kept`` (remaining bytes) and ``n_spans`` to the columns ``doc_id``, ``text`` (bytes)
-    and, if there is one, ``row``."""
+def _cut_all(docs: DataFrame, kept_type: str = "binary") -> DataFrame:
+    """Add ``kept`` (what remains) and ``n_spans`` to the columns ``doc_id``, ``text`` (bytes)
+    and, if there is one, ``row``.
+
+    As a string, what remains lacks characters that were cut in part.
+    """
     spark = docs.sparkSession
     known = docs.where(F.col("doc_id").isNotNull()).withColumn("text_hash", F.xxhash64("text"))
     texts = known.select(*_KEY, "text")
@@ -285,20 +289,23 @@ def _cut_all(docs: DataFrame) -> DataFrame:
     strings = taken.repartition("task").sortWithinPartitions("whole", "task").mapInArrow(_take_apart, _FOUND)
     spans = _spans(runs.where("repeated").unionByName(_repeats(strings).where("repeated")))
 
-    @F.arrow_udf("struct<kept:binary,n_spans:long>")
+    @F.arrow_udf(f"struct<kept:{kept_type},n_spans:long>")
     def cut_all(text: pa.Array, starts: pa.Array, stops: pa.Array) -> pa.Array:
         rows = [
             cut(t.as_py(), a.as_py() or [], b.as_py() or []) for t, a, b in zip(text, starts, stops)
         ]
-        return pa.StructArray.from_arrays(
-            [pa.array([r[0] for r in rows], pa.binary()), pa.array([r[1] for r in rows], pa.int64())],
-            names=["kept", "n_spans"],
-        )
-
-    done = known.join(spans, _KEY, "left").withColumn("cut", cut_all("text", "starts", "stops"))
+        if kept_type == "string":
+            kept = pa.array([r[0].decode(errors="ignore") for r in rows], pa.string())
+        else:
+            kept = pa.array([r[0] for r in rows], pa.binary())
+        return pa.StructArray.from_arrays([kept, pa.array([r[1] for r in rows], pa.int64())], names=["kept", "n_spans"])
+
+    # Otherwise every later use of its columns would call the function, and start a worker, again.
+    once = cut_all.asNondeterministic()
+    done = known.join(spans, _KEY, "left").withColumn("cut", once("text", "starts", "stops"))
     unknown = docs.where(F.col("doc_id").isNull())
     return done.select(*docs.columns, "cut.kept", "cut.n_spans").unionByName(
-        unknown.withColumn("kept", F.col("text")).withColumn("n_spans", F.lit(0).cast("long"))
+        unknown.withColumn("kept", F.col("text").cast(kept_type)).withColumn("n_spans", F.lit(0).cast("long"))
     )
 
 
@@ -317,16 +324,11 @@ def replace_texts(docs: DataFrame, *, id_column: str = "doc_id", text_column: st
 
     What is left of a character that was cut in part is dropped.
     """
-
-    @F.arrow_udf("string")
-    def decoded(kept: pa.Array) -> pa.Array:
-        return pa.array([k.as_py().decode(errors="ignore") for k in kept], pa.string())
-
     source = docs.select(
         F.col(id_column).cast("long").alias("doc_id"), _bytes(text_column), F.struct(*docs.columns).alias("row")
     )
-    text = F.when(F.col("n_spans") == 0, F.col("row")[text_column]).otherwise(decoded("kept"))
-    done = _cut_all(source).withColumn("text", text)
+    text = F.when(F.col("n_spans") == 0, F.col("row")[text_column]).otherwise(F.col("kept"))
+    done = _cut_all(source, "string").withColumn("text", text)
     return done.select(
         *[F.col("text").alias(c) if c == text_column else F.col("row")[c].alias(c) for c in docs.columns]
     )

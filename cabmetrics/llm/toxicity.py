@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cabmetrics.llm.units import Memory
+from cabmetrics.llm.units import Memory, released
 
 FEATURES = 1 << 18
 # Expected grade from which a document counts as toxic.
@@ -134,7 +134,7 @@ def with_severity(docs: DataFrame, model: SeverityModel, text_column: str = "tex
     @F.arrow_udf("double")
     def severity(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         evidence = Memory(shared.value.evidence, 200_000)
-        for texts in batches:
+        for texts in released(batches):
             found = np.array([sum(map(evidence.__getitem__, words(t.as_py()))) for t in texts], float)
             yield pa.array(shared.value.expected(found), pa.float64())
 

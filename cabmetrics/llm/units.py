@@ -8,8 +8,10 @@ between two visible characters is always a token boundary for tokenizers that sp
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Callable, Iterator
 from itertools import pairwise
+from time import monotonic
 from typing import Any
 
 import numpy as np
@@ -49,10 +51,34 @@ class Memory(dict):
         return value
 
 
-def slices(texts: pa.Array) -> Iterator[pa.Array]:
-    """``texts`` in order, in parts of about ``SLICE_BYTES``; null texts become empty ones."""
+def _release_memory() -> None:
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # GNU systems only
+    if trim:
+        trim(0)
+
+
+def released(batches: Iterator[Any]) -> Iterator[Any]:
+    """Pass ``batches`` on and give memory that is no longer used back to the system in between.
+
+    A worker process outlives its task. What it has freed but still holds, often more than what it
+    uses, would be missing for the workers and the executor beside it.
+    """
+    last = monotonic()
+    _release_memory()  # what an earlier task has left
+    for batch in batches:
+        yield batch
+        del batch
+        if monotonic() - last > 1:
+            _release_memory()
+            last = monotonic()
+    _release_memory()
+
+
+def slices(texts: pa.Array, size: int = SLICE_BYTES) -> Iterator[pa.Array]:
+    """``texts`` in order, in parts of about ``size`` bytes; null texts become empty ones."""
     texts = texts.fill_null("" if pa.types.is_string(texts.type) else b"")
-    place = np.cumsum(pc.binary_length(texts).to_numpy(zero_copy_only=False), dtype=np.int64) // SLICE_BYTES
+    place = np.cumsum(pc.binary_length(texts).to_numpy(zero_copy_only=False), dtype=np.int64) // size
     edges = [0, *(np.flatnonzero(np.diff(place)) + 1).tolist(), len(texts)]
     return (texts.slice(a, b - a) for a, b in pairwise(edges) if b > a)
 
@@ -65,10 +91,13 @@ def distinct_units(lists: pa.ListArray) -> tuple[list, np.ndarray, np.ndarray]:
     return units, found.indices.to_numpy(), edges - edges[0]
 
 
-def encode_units(lists: pa.ListArray, memory: Memory) -> tuple[np.ndarray, np.ndarray]:
-    """The ids of all units in lists of units, one after another, and where each list's ids begin and end."""
+def encode_units(lists: pa.ListArray, encode: Callable[[list[str]], list[bytes]]) -> tuple[np.ndarray, np.ndarray]:
+    """The ids of all units in lists of units, one after another, and where each list's ids begin and end.
+
+    ``encode`` gives the packed ids of distinct units.
+    """
     units, places, edges = distinct_units(lists)
-    packed = [memory[unit] if unit else b"" for unit in units]
+    packed = encode(units)
     sizes = np.fromiter(map(len, packed), np.int64, len(packed)) // 4
     ids = np.frombuffer(b"".join(packed), "<u4")
     taken = sizes[places]
@@ -83,6 +112,7 @@ def encode_texts(texts: pa.Array, memory: Memory, *, drops_space: bool = False)
     With ``drops_space`` the tokenizer gives white space no ids; otherwise a word takes the
     one space before it. Null texts count as empty.
     """
+    recall = lambda units: [memory[unit] if unit else b"" for unit in units]
     encoded: list[bytes] = []
     for part in slices(texts):
         whole = []
@@ -94,7 +124,7 @@ def encode_texts(texts: pa.Array, memory: Memory, *, drops_space: bool = False)
             plain = pc.if_else(not_split, "", part)
             marked = pc.replace_substring(pc.replace_substring(plain, " ", "\0 "), "\n", "\0\n\0")
             lists = pc.split_pattern(marked, "\0")
-        ids, ends = encode_units(lists, memory)
+        ids, ends = encode_units(lists, recall)
         joined = ids.tobytes()
         found = [joined[4 * a : 4 * b] for a, b in pairwise(ends.tolist())]
         for i in whole:

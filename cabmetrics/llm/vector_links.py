@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from cabmetrics.llm.components import connected_components
 from cabmetrics.llm.meetings import arrange_meetings, meetings, roots
+from cabmetrics.llm.units import released
 from cabmetrics.sources.fs import scratch_dir
 
 AXES = 8
@@ -47,7 +48,7 @@ def principal_axes(vectors: DataFrame) -> dict[int, np.ndarray]:
 
     def products(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums: dict[int, np.ndarray] = {}
-        for rows in batches:
+        for rows in released(batches):
             sizes = np.array([len(v) for v in rows[0]])
             for size in np.unique(sizes).tolist():
                 unit = _unit(rows[0].filter(pa.array(sizes == size)))

@@ -15,7 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cabmetrics.llm.units import slices
+from cabmetrics.llm.units import released, slices
 
 _SPACE = 32
 
@@ -59,7 +59,7 @@ def numbered_texts(
     batches: Iterator[pa.RecordBatch], vocabulary: pa.Array
 ) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
     """Slices of rows, whose second column is a text, with :func:`number_words` of their texts."""
-    for rows in batches:
+    for rows in released(batches):
         at = 0
         for texts in slices(rows[1]):
             yield rows.slice(at, len(texts)), *number_words(texts, vocabulary)
