@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cabmetrics.llm.units import Memory
+from cabmetrics.llm.units import Memory, released
 
 SHINGLE = 3
 CONTAINED = 0.8
@@ -34,8 +34,10 @@ SLICE = 1 << 15
 # Opening statements of common licences, by SPDX identifier.
 NOTICES = {
     "Apache-2.0": "Licensed under the Apache License, Version 2.0",
-    "BSD-3-Clause": "Redistribution and use in source and binary forms, with or without modification,"
+    "BSD-2-Clause": "Redistribution and use in source and binary forms, with or without modification,"
     " are permitted provided that the following conditions are met",
+    "BSD-3-Clause": "may be used to endorse or promote products derived from this software without specific"
+    " prior written permission",
     "CC-BY-4.0": "This work is licensed under a Creative Commons Attribution 4.0 International License",
     "CC-BY-NC-4.0": "Licensed under CC BY-NC 4.0",
     "CC-BY-SA-4.0": "Licensed under CC BY-SA 4.0",
@@ -48,6 +50,9 @@ NOTICES = {
     "Proprietary": "All rights reserved",
 }
 
+# The three-clause licence holds all of the two-clause one, and open licences also reserve rights.
+_PARTS = {"BSD-2-Clause": {"BSD-3-Clause"}, "Proprietary": NOTICES.keys() - {"Proprietary"}}
+
 _GNU = {
     "AGPL-3.0": ("Affero General", "3"),
     "GPL-2.0": ("General", "2"),
@@ -153,7 +158,7 @@ class Scanner:
         found: dict[str, float] = {}
         for at in range(0, len(hashes), SLICE):
             self._scan_slice(hashes[at : at + SLICE + self._overlap], found)
-        return sorted(found.items())
+        return sorted((name, share) for name, share in found.items() if found.keys().isdisjoint(_PARTS.get(name, ())))
 
     def _scan_slice(self, hashes: np.ndarray, found: dict[str, float]) -> None:
         values = _values(hashes, max((bands for _, bands, _, _ in self._classes), default=0))
@@ -192,7 +197,7 @@ def scan_licenses(
     def found(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         scanner = Scanner(wanted)
         kind = pa.list_(pa.struct([("license", pa.string()), ("contained", pa.float64())]))
-        for texts in batches:
+        for texts in released(batches):
             rows = [[{"license": n, "contained": s} for n, s in scanner.scan(t.as_py())] for t in texts]
             yield pa.array(rows, kind)
 

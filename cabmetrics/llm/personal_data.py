@@ -24,6 +24,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cabmetrics.llm.units import released
+
 KINDS = ("email", "ip", "card", "phone", "other")
 
 Span = tuple[str, int, int]
@@ -67,7 +69,8 @@ def exact_spans(text: str) -> list[Span]:
     """
     spans = list(_emails(text))
     for m in _IP.finditer(text):
-        if all(len(part.lstrip("0")) <= 3 and int(part) <= 255 for part in m[0].split(".")):
+        parts = [part.lstrip("0") or "0" for part in m[0].split(".")]
+        if all(len(part) <= 3 and int(part) <= 255 for part in parts):
             spans.append(("ip", *m.span()))
     for m in _CARD.finditer(text):
         digits = _digits(m[0])
@@ -138,9 +141,12 @@ def describe(text: str, start: int, end: int) -> list[float]:
 
 
 def _silver(text: str, start: int, end: int, exact: list[Span]) -> int:
-    """Training label: an exact match, or a long mixed value assigned to a telling name."""
+    """Training label: an exact match, a number as long as a card's, whose digits may be mistyped, or a
+    long mixed value assigned to a telling name."""
     if any(a <= start and end <= b for _, a, b in exact):
         return 1
+    if _CARD.fullmatch(text, start, end) and 13 <= len(_digits(text[start:end])) <= 19:
+        return 1
     named = _NEAR_WORD.findall(text[max(0, start - 24) : start])[-1:]
     value = text[start:end]
     mixed = any(c.isdigit() for c in value) and any(c.isalpha() for c in value)
@@ -222,9 +228,14 @@ def examples(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
 
 
 def train(docs: DataFrame, text_column: str = "text", *, rows: int = 2000) -> BoostedTrees:
-    """Fit on at most ``rows`` texts that hold a digit, drawn by a hash of the text."""
-    text = F.col(text_column)
-    drawn = docs.select(text.alias("text")).where(text.rlike("[0-9]{3}")).orderBy(F.xxhash64("text")).limit(rows)
+    """Fit on at most ``rows`` different texts that hold a number, drawn by a hash of the text.
+
+    The hashes are ranked first, so no other text leaves its task.
+    """
+    texts = docs.select(F.col(text_column).alias("text")).where(F.col("text").rlike("[0-9]{3}"))
+    hashed = texts.withColumn("hash", F.xxhash64("text"))
+    last = hashed.select("hash").distinct().orderBy("hash").limit(rows).agg(F.max("hash")).first()[0]
+    drawn = hashed.where(F.col("hash") <= F.lit(last)).groupBy("hash").agg(F.min("text").alias("text"))
     return fit(*examples(sorted(row.text for row in drawn.collect())))
 
 
@@ -257,7 +268,7 @@ def with_spans(docs: DataFrame, model: BoostedTrees, text_column: str = "text",
     @F.arrow_udf("array<struct<kind:string,start:int,end:int>>")
     def spans(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         kind = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32())]))
-        for texts in batches:
+        for texts in released(batches):
             found = [all_spans(t.as_py(), shared.value) for t in texts]
             yield pa.array([[dict(zip(("kind", "start", "end"), s)) for s in row] for row in found], kind)
 
@@ -280,7 +291,7 @@ def redacted(docs: DataFrame, model: BoostedTrees, text_column: str = "text") ->
 
     @F.arrow_udf("string")
     def cleaned(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for texts in batches:
+        for texts in released(batches):
             rows = [t.as_py() for t in texts]
             yield pa.array([redact(t, all_spans(t, shared.value)) for t in rows], pa.string())
 

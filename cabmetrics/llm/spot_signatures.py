@@ -20,6 +20,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cabmetrics.llm.units import released
+
 # Frequent function words of English, German, French and Spanish, and the bar between table cells.
 ANCHORS = frozenset(
     "| a an and are as at be by for from in is it of on or that the this to was with"
@@ -48,9 +50,11 @@ def signatures(text: str, chain: int = CHAIN) -> np.ndarray:
 
 
 def likeness(a: np.ndarray, b: np.ndarray, least: float = 0.0) -> float:
-    """Jaccard similarity of two signature sets; 0 where it is below ``least``, two empty sets included."""
+    """Jaccard similarity of two signature sets, 1 for two empty ones; 0 where it is below ``least``."""
     few, many = sorted((len(a), len(b)))
-    if not few or few < least * many:
+    if not many:
+        return 1.0
+    if few < least * many:
         return 0.0
     shared = len(np.intersect1d(a, b, assume_unique=True))
     similarity = shared / (few + many - shared)
@@ -131,7 +135,7 @@ def fingerprint_with_neighbours(
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         last, done = None, False
-        for rows in batches:
+        for rows in released(batches):
             found = []
             for copy, doc_id, text in zip(rows["copy"], rows["doc_id"], rows["text"]):
                 if done:

@@ -130,3 +130,38 @@ def test_credentials_without_spaces_and_long_ones_are_redacted(spark):
     assert cleaned[:600] == [forms[i % 3].format("<other>", i) for i in range(600)]
     assert cleaned[600:1200] == texts[600:1200]
     assert cleaned[1200] == f'{{{pages},"token":"<other>"}}'
+
+
+def test_bsd_licences_are_told_apart(spark):
+    opening, third = NOTICES["BSD-2-Clause"], NOTICES["BSD-3-Clause"]
+    texts = [f"All rights reserved. {opening}: one, two.", f"{opening}: one, two. Names {third}.", "(c) A. All rights reserved."]
+    found = scan_licenses(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert sorted((r.doc_id, r.license) for r in found) == [(0, "BSD-2-Clause"), (1, "BSD-3-Clause"), (2, "Proprietary")]
+
+
+def test_numbers_of_any_length_are_read():
+    assert personal_data.exact_spans("0" * 5000 + "1.1.1.1") == [("ip", 0, 5007)]
+    assert personal_data.exact_spans("9" * 5000 + ".1.1.1") == []
+
+
+def test_held_out_personal_data_is_found(spark):
+    """Made-up personal data of several kinds, also with mistyped card numbers, among plain numbers."""
+    draw = random.Random(3)
+    digits = lambda n: "".join(draw.choice("0123456789") for _ in range(n))
+    kinds = [
+        lambda: f"a{digits(2)}@mail{digits(1)}.example.com",
+        lambda: f"+1 ({digits(3)}) 555-{digits(4)}",
+        lambda: digits(16),
+        lambda: 'token = "' + "".join(draw.choice("0123456789abcdef") for _ in range(40)) + '"',
+    ]
+    plain = lambda: draw.choice([f"in {digits(4)}", f"version {digits(1)}.{digits(1)}.{digits(3)}", f"room{digits(5)}", f"{digits(6)} of them"])
+    rows = []
+    for i in range(1600):
+        private = i % 2
+        rows.append((i, f"some words {plain()} and {kinds[i // 2 % 4]() if private else plain()} then others"))
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    model = personal_data.train(docs.where("doc_id < 800"), rows=500)
+    found = personal_data.with_spans(docs.where("doc_id >= 800"), model).collect()
+    caught = sum(bool(r.spans) for r in found if r.doc_id % 2)
+    assert caught >= 0.95 * 400
+    assert sum(bool(r.spans) for r in found if r.doc_id % 2 == 0) <= 0.02 * 400
