@@ -18,14 +18,15 @@ from cabmetrics.sources.fs import scratch_dir
 def drop_toxic(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Leave out documents whose expected severity says that they are toxic."""
     model = toxicity.train(docs, spark.read.parquet(f"{root}/labels.parquet"))
-    graded = toxicity.with_severity(docs, model, to="_severity")
-    return graded.where(F.col("_severity") < toxicity.TOXIC).drop("_severity")
+    severity = _new_name(docs)
+    graded = toxicity.with_severity(docs, model, to=severity)
+    return graded.where(F.col(severity) < toxicity.TOXIC).drop(severity)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Keep the first document of each group of near duplicates, and one of repeated rows.
 
-    Rows are repeated if they share id and text; the one with the least other values stays.
+    Rows are repeated if they share id and text; the one whose other values come first as JSON stays.
     """
     groups = near_duplicates.near_duplicate_groups(docs)
     path = scratch_dir(spark, "dropped-documents")
@@ -33,8 +34,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> Dat
     kept = docs.join(spark.read.parquet(path), "doc_id", "left_anti")
     # Few ids occur twice, so only their texts are grouped.
     repeated = docs.groupBy("doc_id").count().where("count > 1").select("doc_id")
-    others = [c for c in docs.columns if c not in ("doc_id", "text")]
-    once = kept.join(repeated, "doc_id", "left_semi").groupBy("doc_id", "text").agg(F.min(F.struct(*others)).alias("least"))
+    others = F.struct(*[c for c in docs.columns if c not in ("doc_id", "text")])
+    once = kept.join(repeated, "doc_id", "left_semi").groupBy("doc_id", "text").agg(F.min_by(others, F.to_json(others)).alias("least"))
     return (
         kept.join(repeated, "doc_id", "left_anti")
         .select(*docs.columns)
@@ -47,8 +48,10 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, root: str) -> Da
 
     Documents of which nothing is left are dropped; those without text before stay.
     """
-    marked = docs.withColumn("_had_text", F.coalesce(F.col("text") != "", F.lit(False)))
-    return _counted(repeated_passages.replace_texts(marked)).where("text <> '' or not _had_text").drop("_had_text")
+    had_text = _new_name(docs)
+    marked = docs.withColumn(had_text, F.coalesce(F.col("text") != "", F.lit(False)))
+    cut = _counted(repeated_passages.replace_texts(marked))
+    return cut.where((F.col("text") != "") | ~F.col(had_text)).drop(had_text)
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
@@ -61,6 +64,11 @@ def pack_sequences(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame
     return packing.pack_documents(docs, tokenizer_file("byte_bpe_50k.json"))
 
 
+def _new_name(docs: DataFrame) -> str:
+    """A name for a column that the documents don't have."""
+    return "_" + max(docs.columns, key=len)
+
+
 def _counted(docs: DataFrame) -> DataFrame:
     return docs.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 
