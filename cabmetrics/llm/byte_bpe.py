@@ -20,12 +20,13 @@ from heapq import heapify, heappop, heappush
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 import xxhash
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-from cabmetrics.llm.units import Memory, encode_texts, word_and_marks
+from cabmetrics.llm.units import Memory, encode_texts, released, word_and_marks
 
 # Splits text into contractions, words, numbers, other symbols and white space.
 SPLIT_PATTERN = (
@@ -87,18 +88,21 @@ class PerfectHash:
         return ((h ^ shift * _ODD & _ALL) * _ODD >> 32 & 0xFFFFFFFF) % self._n
 
 
+def _ranks(rank_file: bytes) -> dict[bytes, int]:
+    pairs = [line.split() for line in rank_file.splitlines() if line.strip()]
+    return {base64.b64decode(key): int(rank) for key, rank in pairs}
+
+
 class Vocabulary:
     """Byte strings and their ranks, which are also their ids."""
 
-    def __init__(self, rank_file: bytes, remembered: int = 400_000):
-        pairs = [line.split() for line in rank_file.splitlines() if line.strip()]
-        ranks = {base64.b64decode(key): int(rank) for key, rank in pairs}
+    def __init__(self, rank_file: bytes, remembered: int = 200_000):
+        ranks = _ranks(rank_file)
         keys = list(ranks)
         self._hash = PerfectHash(keys)
         self._keys, self._ranks = [b""] * len(keys), [0] * len(keys)
         for slot, key in zip(self._hash.slots.tolist(), keys):
             self._keys[slot], self._ranks[slot] = key, ranks[key]
-        self.entries = {rank: key for key, rank in ranks.items()}
         self._bytes = [ranks.get(bytes([b]), NO_ENTRY) for b in range(256)]
         # Every way to put an entry together from two others.
         self._joined = {
@@ -158,8 +162,28 @@ class Vocabulary:
     def encode_all(self, texts: pa.Array) -> list[bytes]:
         return encode_texts(texts, self._units)
 
-    def decode(self, ids: bytes | None) -> bytes:
-        return b"".join(map(self.entries.__getitem__, np.frombuffer(ids or b"", "<u4").tolist()))
+
+class Entries:
+    """The bytes of every id: all that decoding needs."""
+
+    def __init__(self, rank_file: bytes):
+        ranks = _ranks(rank_file)
+        entries: list[bytes | None] = [None] * (max(ranks.values(), default=-1) + 1)
+        for key, rank in ranks.items():
+            entries[rank] = key
+        self._bytes = pa.array(entries, pa.binary())
+
+    def decode_all(self, packed: pa.Array) -> pa.Array:
+        """The bytes of each list of packed ids; none for a null one."""
+        packed = packed.fill_null(b"")
+        lengths = pc.binary_length(packed).to_numpy(zero_copy_only=False)
+        ids = np.frombuffer(b"".join(packed.to_pylist()), "<u4")
+        taken = self._bytes.take(pa.array(ids))
+        if taken.null_count:
+            raise ValueError("an id is not in the vocabulary")
+        ends = np.frombuffer(taken.buffers()[1], np.int32)[: len(ids) + 1]
+        ends = ends[np.r_[0, np.cumsum(lengths, dtype=np.int64) // 4]]
+        return pa.Array.from_buffers(pa.binary(), len(packed), [None, pa.py_buffer(ends), taken.buffers()[2]])
 
 
 @lru_cache(maxsize=2)
@@ -167,6 +191,11 @@ def _vocabulary(rank_file: bytes) -> Vocabulary:
     return Vocabulary(rank_file)
 
 
+@lru_cache(maxsize=2)
+def _entries(rank_file: bytes) -> Entries:
+    return Entries(rank_file)
+
+
 class ByteBpe:
     """Column functions that encode and decode with one vocabulary.
 
@@ -181,14 +210,14 @@ class ByteBpe:
         @F.arrow_udf("binary")
         def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             vocabulary = _vocabulary(shared.value)
-            for texts in batches:
+            for texts in released(batches):
                 yield pa.array(vocabulary.encode_all(texts), pa.binary())
 
         @F.arrow_udf("binary")
         def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            vocabulary = _vocabulary(shared.value)
-            for packed in batches:
-                yield pa.array([vocabulary.decode(ids.as_py()) for ids in packed], pa.binary())
+            entries = _entries(shared.value)
+            for packed in released(batches):
+                yield entries.decode_all(packed)
 
         self._encode, self._decode = encode, decode
 
