@@ -2,7 +2,7 @@
 
 Documents are tokenised in ascending id order and written in blocks. Each block is compressed
 by a grammar in the manner of Re-Pair: frequent pairs of neighbouring symbols are replaced by
-new symbols, round after round, with half the frequency asked of each next round, until no pair
+new symbols, round after round, with a quarter of the frequency asked of each next round, until no pair
 is frequent enough to pay for its rule. Rules never span two documents. A block keeps its rules with the lengths to which they expand, so any slice of a
 document can be decoded without the rest.
 
@@ -11,7 +11,7 @@ The store is a Parquet folder with one row per block:
 ====================  =======================================================================
 shard, block          place of the block: shards in id order, blocks in order within a shard
 start, tokens         ids of the shard before the block, ids in the block
-doc_ids               packed 64-bit ids of the block's documents (-1 for null)
+doc_ids               the block's document ids
 doc_symbols           packed 32-bit counts of each document's symbols
 doc_tokens            packed 32-bit counts of each document's token ids
 first_rule            symbols from here on are rules, smaller ones are token ids
@@ -34,31 +34,29 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cabmetrics.llm.tokens import share_tokenizer, shared_tokenizer
+from cabmetrics.llm.units import released
 
 BLOCK_TOKENS = 1 << 20
 # A pair becomes a rule if a block has it at least this often: a rule takes the room of three symbols.
 LEAST_PAIRS = 4
 
 _SCHEMA = (
-    "shard long, block long, start long, tokens long, doc_ids binary, doc_symbols binary, doc_tokens binary,"
+    "shard long, block long, start long, tokens long, doc_ids array<long>, doc_symbols binary, doc_tokens binary,"
     " first_rule long, rules binary, lengths binary, symbols binary"
 )
 _SLOTS = 1 << 20
 
 
-def _frequent_pairs(pairs: np.ndarray, inside: np.ndarray, least: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The distinct ``pairs`` that occur ``least`` times or more, sorted, where they are, and which is where.
-
-    Only places marked ``inside`` count.
-    """
+def _frequent_pairs(symbols: np.ndarray, at: np.ndarray, least: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct pairs of neighbours that begin ``at`` some places ``least`` times or more: sorted,
+    where they are, and which is where."""
+    pairs = symbols[at].astype(np.uint64) << np.uint64(32) | symbols[at + 1]
     slot = ((pairs * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(44)).view(np.int64)
-    at = np.flatnonzero(inside)
-    likely = np.bincount(slot[at], minlength=_SLOTS) >= least  # never too few
-    at = at[likely[slot[at]]]
-    values, which, counts = np.unique(pairs[at], return_inverse=True, return_counts=True)
+    likely = (np.bincount(slot, minlength=_SLOTS) >= least)[slot]  # never too few
+    values, which, counts = np.unique(pairs[likely], return_inverse=True, return_counts=True)
     frequent = counts >= least
     kept = frequent[which]
-    return values[frequent], at[kept], (np.cumsum(frequent) - 1)[which[kept]]
+    return values[frequent], at[likely][kept], (np.cumsum(frequent) - 1)[which[kept]]
 
 
 def compress(
@@ -72,9 +70,11 @@ def compress(
     first_rule = int(symbols.max(initial=0)) + 1
     rules, lengths = [np.empty((0, 2), np.uint32)], np.empty(0, np.uint32)
     asked = max(least, len(symbols) // 64)
+    counted = 0  # pairs of symbols below this one are known to be rarer than asked
     while True:
-        pairs = symbols[:-1].astype(np.uint64) << np.uint64(32) | symbols[1:]
-        frequent, where, which = _frequent_pairs(pairs, ~ends[:-1], asked)
+        recent = symbols >= counted
+        frequent, where, which = _frequent_pairs(symbols, np.flatnonzero((recent[:-1] | recent[1:]) & ~ends[:-1]), asked)
+        fresh = first_rule + len(lengths)
         if len(frequent):
             # Of overlapping pairs in a row, every other one is replaced.
             run_start = np.maximum.accumulate(np.where(np.diff(where, prepend=-2) > 1, where, 0))
@@ -82,7 +82,6 @@ def compress(
             where, which = where[first_of_two], which[first_of_two]
             new = np.stack([frequent >> np.uint64(32), frequent & np.uint64(0xFFFFFFFF)], 1)
             size = np.r_[np.ones(first_rule, np.uint32), lengths]
-            fresh = first_rule + len(lengths)
             rules.append(new.astype(np.uint32))
             lengths = np.r_[lengths, size[new[:, 0]] + size[new[:, 1]]]
             symbols = symbols.copy()
@@ -94,7 +93,10 @@ def compress(
             symbols, ends = symbols[keep], ends[keep]
         elif asked == least:
             return symbols, ends, first_rule, np.concatenate(rules), lengths
-        asked = max(least, asked // 2)
+        # All places of a frequent pair were replaced or cut, so only pairs with a new symbol can be
+        # as frequent again.
+        counted = fresh if asked == least else 0
+        asked = max(least, asked // 4)
 
 
 def expand(symbols: np.ndarray, first_rule: int, rules: np.ndarray) -> np.ndarray:
@@ -138,7 +140,7 @@ def write_token_store(
     def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = shared_tokenizer(shared)
         shard, block, start = TaskContext.get().partitionId(), 0, 0
-        held: list[tuple[int, bytes]] = []
+        held: list[tuple[int | None, bytes]] = []
         size = 0
 
         def written() -> pa.RecordBatch:
@@ -148,7 +150,7 @@ def write_token_store(
             ends[np.cumsum(tokens) - 1] = True
             symbols, ends, first_rule, rules, lengths = compress(ids, ends)
             counts = np.diff(np.flatnonzero(ends), prepend=-1).astype(np.uint32)
-            doc_ids = np.array([i for i, _ in held], np.int64)
+            doc_ids = [i for i, _ in held]
             ids_in_block = int(tokens.sum())
             values = [shard, block, start, ids_in_block, doc_ids, counts, tokens, first_rule, rules, lengths, symbols]
             return pa.RecordBatch.from_pylist(
@@ -156,10 +158,10 @@ def write_token_store(
                 schema=schema,
             )
 
-        for rows in batches:
+        for rows in released(batches):
             for doc_id, ids in zip(rows[0].to_pylist(), tokenizer.encode_all(rows[1])):
                 packed = ids + end
-                held.append((-1 if doc_id is None else doc_id, packed))
+                held.append((doc_id, packed))
                 size += len(packed) // 4
                 if size >= block_tokens:
                     yield written()
@@ -168,7 +170,8 @@ def write_token_store(
             yield written()
 
     names = [field.split()[0] for field in _SCHEMA.split(",")]
-    schema = pa.schema([(n, pa.int64() if " long" in f else pa.binary()) for n, f in zip(names, _SCHEMA.split(","))])
+    kinds = {"long": pa.int64(), "binary": pa.binary(), "array<long>": pa.list_(pa.int64())}
+    schema = pa.schema([(n, kinds[f.split()[1]]) for n, f in zip(names, _SCHEMA.split(","))])
     ordered = (
         docs.select(F.col(id_column).cast("long").alias("doc_id"), F.col(text_column).alias("text"))
         .repartitionByRange("doc_id")
@@ -182,17 +185,16 @@ def read_token_store(spark: SparkSession, path: str) -> DataFrame:
     ``n_tokens`` and its packed ``ids``."""
 
     def documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in batches:
+        for rows in released(batches):
             for row in rows.to_pylist():
-                read = lambda name, kind="<u4": np.frombuffer(row[name], kind)
+                read = lambda name: np.frombuffer(row[name], "<u4")
                 tokens = read("doc_tokens").astype(np.int64)
                 ids = expand(read("symbols"), row["first_rule"], read("rules").reshape(-1, 2))
                 after = np.cumsum(tokens)
                 packed = ids.astype("<u4").tobytes()
-                doc_ids = read("doc_ids", np.int64)
                 yield pa.record_batch(
                     [
-                        pa.array(doc_ids, pa.int64(), mask=doc_ids == -1),
+                        pa.array(row["doc_ids"], pa.int64()),
                         pa.array(row["start"] + after - tokens, pa.int64()),
                         pa.array(tokens, pa.int64()),
                         pa.array([packed[4 * (b - n) : 4 * b] for b, n in zip(after, tokens)], pa.binary()),

@@ -104,3 +104,10 @@ def test_passages_with_few_copies_shrink_to_a_few_symbols():
     symbols, _, first_rule, rules, _ = compress(ids, ids == 1)
     assert len(symbols) <= 5 * 12
     assert (expand(symbols, first_rule, rules) == ids).all()
+
+
+def test_store_keeps_null_and_negative_ids(spark, tokenizers_dir, workdir):
+    docs = spark.createDataFrame([(None, "a"), (-1, "b"), (0, None)], "doc_id long, text string")
+    write_token_store(docs, f"{tokenizers_dir}/word_bpe_49k.json", f"{workdir}/ids")
+    stored = read_token_store(spark, f"{workdir}/ids").orderBy("start").collect()
+    assert [(r["doc_id"], r["start"], r["n_tokens"]) for r in stored] == [(None, 0, 2), (-1, 2, 2), (0, 4, 1)]
