@@ -7,7 +7,7 @@ day; the estimated variants use HyperLogLog sketches instead and need no identit
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cabmetrics.functions.time import year_month
@@ -143,3 +143,26 @@ def load_differences(df: DataFrame, before: int, after: int) -> DataFrame:
         F.count_if(F.col(VERSION) == before).alias("copies_before"),
         F.count_if(F.col(VERSION) == after).alias("copies_after"),
     ).where("copies_before <> copies_after")
+
+
+def restated_reports(df: DataFrame) -> DataFrame:
+    """Trips and revenue of each month as reported after each load, from the month's first load on.
+
+    A trip counts from the first load that brought it; replays add nothing. The trips are
+    reduced to what each load brought to each month before anything is added up, so the running
+    totals cover one row per load and month.
+    """
+    first_seen = df.groupBy(*IDENTITY).agg(F.min(VERSION).alias(VERSION))
+    brought = first_seen.groupBy(year_month(DAY).alias("month"), VERSION).agg(
+        F.count(F.lit(1)).alias("trips"), F.sum("total_amount").alias("revenue")
+    )
+    since = brought.groupBy("month").agg(F.min(VERSION).alias("_first"))
+    loads = df.select(VERSION).distinct()
+    reports = since.join(loads, F.col(VERSION) >= F.col("_first")).drop("_first")
+    so_far = Window.partitionBy("month").orderBy(VERSION)
+    return reports.join(brought, ["month", VERSION], "left").select(
+        VERSION,
+        "month",
+        F.sum("trips").over(so_far).alias("total_trips_measure"),
+        F.sum("revenue").over(so_far).alias("total_revenue_measure"),
+    )

@@ -1,11 +1,12 @@
-"""Demand over time: trips underway at once and spells of close pickups, from the final rows."""
+"""Demand over time, from the final rows: trips underway at once, spells of close pickups and a forecast."""
 
 from __future__ import annotations
 
-from datetime import timedelta
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cabmetrics.operators.forecast import forecast_hours
 from cabmetrics.operators.intervals import busy_spells, peak_underway
 from cabmetrics.plans.dashboard import FINAL_ROWS_SQL, final_rows
 
@@ -48,3 +49,13 @@ WITH gaps AS (
 )
 SELECT PULocationID, min(t) AS spell_start, max(t) AS spell_end, COUNT(*) AS trips
 FROM spells GROUP BY PULocationID, spell"""
+
+
+def forecast_demand(
+    spark: SparkSession,
+    root: str,
+    cutoff: datetime = datetime(2023, 11, 24),
+    horizon: timedelta = timedelta(days=7),
+) -> DataFrame:
+    """Expected pickups per borough in each hour after ``cutoff``, beside the actual ones: how many cabs to plan."""
+    return forecast_hours(final_rows(spark, root), "pickup_borough", cutoff, horizon)

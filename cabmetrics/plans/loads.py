@@ -29,6 +29,7 @@ from cabmetrics.schema import DAY, IDENTITY, SOURCE_FILE, VERSION
 from cabmetrics.sources import fs
 from cabmetrics.sources.landing import Landing, file_month, file_name
 from cabmetrics.sources.ledger import Ledger
+from cabmetrics.sources.legacy import legacy_trips
 from cabmetrics.sources.table import ServingTable
 
 FIRST_MONTH = 201301
@@ -46,7 +47,7 @@ class FutureMonthError(ValueError):
 
 @dataclass(frozen=True)
 class LoadResult:
-    month: int
+    month: int | None
     version: int
     row_count: int
 
@@ -213,6 +214,20 @@ def backfill(
     return table.compact(days=touched)
 
 
+def load_legacy(
+    trips: DataFrame, areas: DataFrame, lookup: DataFrame, table: ServingTable, now: datetime | None = None
+) -> LoadResult:
+    """Append trips of the oldest layout, whose zones are found from coordinates, under one version.
+
+    See :func:`cabmetrics.sources.legacy.legacy_trips` for ``areas``. The result names no month.
+    """
+    version = version_stamp(now)
+    require_newest(table, None, version)
+    added = Observation()
+    table.append(enrich_for_serving(legacy_trips(trips, areas), lookup, version=version), added)
+    return LoadResult(None, version, int(added.get["rows"]))
+
+
 class UnbalancedLoadError(RuntimeError):
     """The rows appended and set apart are not all the rows a load produced."""
 

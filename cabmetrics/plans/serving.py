@@ -198,3 +198,18 @@ WITH loads AS (
 SELECT pickup_datetime, CAST(SUM(b) AS BIGINT) AS trips_before, CAST(SUM(a) AS BIGINT) AS trips_after,
        CAST(SUM(greatest(b - a, 0)) AS BIGINT) AS withdrawn, CAST(SUM(greatest(a - b, 0)) AS BIGINT) AS added
 FROM copies WHERE a + b > 0 GROUP BY pickup_datetime"""
+
+
+def restated_reports(spark: SparkSession, root: str) -> DataFrame:
+    """What the dashboard reported for each month after each load: why earlier reports changed."""
+    return audit.restated_reports(Warehouse(spark, root).stored)
+
+
+RESTATED_REPORTS_SQL = f"""
+WITH trips AS (
+    SELECT {", ".join(IDENTITY)}, MIN(_version) AS first_load FROM stored_trips GROUP BY ALL
+)
+SELECT l._version, CAST(year(pickup_datetime) * 100 + month(pickup_datetime) AS INTEGER) AS month,
+       COUNT(*) AS total_trips_measure, SUM(total_amount) AS total_revenue_measure
+FROM (SELECT DISTINCT _version FROM stored_trips) l JOIN trips ON first_load <= l._version
+GROUP BY 1, 2"""

@@ -66,6 +66,7 @@ CASES = [
     (demand.peak_trips_underway, demand.PEAK_TRIPS_UNDERWAY_SQL),
     (demand.busy_spells_by_zone, demand.BUSY_SPELLS_BY_ZONE_SQL),
     (serving.corrected_trips, serving.CORRECTED_TRIPS_SQL),
+    (serving.restated_reports, serving.RESTATED_REPORTS_SQL),
     (serving.load_changes, serving.LOAD_CHANGES_SQL),
     (loads.strict_load, loads.STRICT_LOAD_SQL),
     (quality.file_quality_report, quality.FILE_QUALITY_REPORT_SQL),
