@@ -93,18 +93,21 @@ def _estimated(sketches: list[np.ndarray], sizes: np.ndarray) -> np.ndarray:
     return shared / np.maximum(below + below.T - shared, 1)
 
 
-def _due(blocks: np.ndarray) -> np.ndarray:
-    """Pairs to compare: all above the diagonal, or only those of two different blocks."""
-    due = np.triu(np.ones((len(blocks), len(blocks)), bool), 1)
-    return due & (blocks[:, None] != blocks) if (blocks != blocks[0]).any() else due
-
-
 _LINKS = "a long, b long"
 
 
-def _linked(ids: np.ndarray, near: np.ndarray) -> pa.RecordBatch | None:
-    """Links from each row to the first one it is connected to, enough to connect all."""
-    left, right = np.nonzero(near)
+def spanning_links(ids: np.ndarray, near: np.ndarray, blocks: np.ndarray) -> pa.RecordBatch | None:
+    """Links from rows to the first one they are connected to, enough to connect all that ``near`` does.
+
+    The rows of a block also meet on their own. So where two blocks meet, what is connected within
+    one of them counts as one row, and the links of a large group grow with its rows, not with the
+    meetings that they take part in.
+    """
+    left, right = np.nonzero(np.triu(near, 1))
+    across = blocks[left] != blocks[right]
+    if (blocks != blocks[0]).any():
+        within = roots(len(ids), left[~across], right[~across])
+        left, right = within[left[across]], within[right[across]]
     if not len(left):
         return None
     root = roots(len(ids), left, right)
@@ -186,7 +189,7 @@ def near_duplicate_groups(
         for rows in meetings(batches):
             found = [np.frombuffer(s.as_py(), np.uint32) for s in rows["sketch"]]
             near = _estimated(found, rows["n_shingles"].to_numpy()) >= doubtful
-            links = _linked(rows["doc_id"].to_numpy(), near & _due(rows["block"].to_numpy()))
+            links = spanning_links(rows["doc_id"].to_numpy(), near, rows["block"].to_numpy())
             if links:
                 yield links
 
@@ -207,7 +210,7 @@ def near_duplicate_groups(
             sizes = np.array([len(s) for s in found])
             both = overlaps(np.repeat(np.arange(len(found)), sizes), np.concatenate(found), len(found))
             near = 100 * both.astype(np.int64) >= percent * (sizes[:, None] + sizes - both.astype(np.int64))
-            links = _linked(rows["doc_id"].to_numpy(), near & _due(rows["block"].to_numpy()))
+            links = spanning_links(rows["doc_id"].to_numpy(), near, rows["block"].to_numpy())
             if links:
                 yield links
 

@@ -5,7 +5,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from cabmetrics.llm.near_duplicates import near_duplicate_groups
+from cabmetrics.llm.near_duplicates import near_duplicate_groups, spanning_links
 from cabmetrics.llm.repeated_passages import remove_repeats, replace_texts
 from cabmetrics.llm.vector_links import link_vectors
 
@@ -52,6 +52,24 @@ def test_near_duplicates_equal_brute_force(spark, odd_docs, no_docs):
     assert near_duplicate_groups(no_docs).collect() == []
 
 
+def test_links_of_a_large_group_grow_with_its_rows():
+    """Two groups dealt into five blocks; within a group, rows of the same parity are alike, and two others."""
+    ids = np.arange(100, 160)
+    group, block = ids % 3 == 0, ids % 5
+    near = (group[:, None] == group) & (ids[:, None] % 2 == ids % 2)
+    near[0, 1] = near[1, 0] = True
+    links = []
+    for first in range(5):
+        for second in range(first, 5):
+            rows = np.flatnonzero((block == first) | (block == second))
+            found = spanning_links(ids[rows], near[np.ix_(rows, rows)], block[rows])
+            links += zip(*found.to_pydict().values()) if found else []
+    pairs = [(ids[i], ids[j]) for i, j in zip(*np.nonzero(near))]
+    assert _components(ids.tolist(), links) == _components(ids.tolist(), pairs)
+    # Each of the four kinds of rows needs one link less than it has rows in a block, and one for every two blocks.
+    assert len(links) <= len(ids) - 4 * 5 + 4 * 10 + 1
+
+
 def _without_repeats(texts):
     seen, kept = set(), []
     for text in texts:
