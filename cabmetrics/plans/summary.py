@@ -71,7 +71,8 @@ class HourlySummary:
         finds the day partitions that hold those hours, and only these are read in full.
         """
         hour = bucket_start(self.view.timeseries, "hour")
-        touched = rows.where(F.col(VERSION) > reached).select(hour.alias("_hour")).distinct()
+        # At most one entry per hour of the calendar, so the rows of the table are not shuffled to meet them.
+        touched = F.broadcast(rows.where(F.col(VERSION) > reached).select(hour.alias("_hour")).distinct())
         placed = rows.withColumn("_hour", hour).join(touched, "_hour", "left_semi")
         days = [r[0] for r in placed.select(DAY).distinct().collect()]  # at most one entry per calendar day
         return rows.where(F.col(DAY).isin(days)).withColumn("_hour", hour).join(touched, "_hour", "left_semi").drop("_hour")

@@ -65,3 +65,13 @@ def test_empty_table(spark, workdir):
     summary = HourlySummary(spark, f"{workdir}/s", VIEW)
     summary.refresh(table)
     assert summary.read().isEmpty() and summary.reached() is None
+
+
+def test_touched_hours_are_found_without_shuffling_the_table(spark, workdir, table):
+    summary = HourlySummary(spark, f"{workdir}/s", VIEW)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as if all sides were large
+    try:
+        plan = summary._of_touched_hours(table.read(final=False), 99)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
