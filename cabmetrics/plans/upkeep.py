@@ -12,7 +12,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cabmetrics.operators import audit
-from cabmetrics.operators.dedup import latest
 from cabmetrics.operators.enrich import with_zone
 from cabmetrics.schema import DAY, SERVING_COLUMNS, VERSION
 from cabmetrics.sources.table import ServingTable
@@ -67,7 +66,7 @@ def refresh_zone_names(table: ServingTable, zones: DataFrame) -> list[date]:
         differs = differs | (F.col(name) != F.coalesce(f"new_{name}", F.lit("")))
     changed = {r[0] for r in old.where(differs).select(DAY).distinct().collect()}
     days = sorted(changed.union(table.days_with_repeats()))
-    table.rewrite(lambda rows: latest(_renamed(rows, names)), days, unique=True)
+    table.rewrite(lambda rows: _renamed(rows, names), days, unique=True)
     return days
 
 

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cabmetrics.operators.dedup import latest
-from cabmetrics.schema import DAY, IDENTITY, SERVING_COLUMNS, SERVING_SCHEMA, VERSION, serving_ddl
+from cabmetrics.schema import DAY, DROPOFF, IDENTITY, PICKUP, SERVING_COLUMNS, SERVING_SCHEMA, VERSION, serving_ddl
 from cabmetrics.sources import fs
 
 
@@ -45,18 +45,32 @@ def _layout(df: DataFrame) -> DataFrame:
     return rows.sortWithinPartitions(DAY, *rest)
 
 
+def _latest_layout(df: DataFrame) -> DataFrame:
+    """The newest row of each identity, ready for a day-partitioned write.
+
+    Rows are dealt by ranges of day, times and zones. The rows of an identity meet in one range, busy days
+    take several ranges and quiet ones share one, so a single shuffle serves both the deduplication and
+    the layout, and no task groups more than its range.
+    """
+    ranges = df.select(*SERVING_COLUMNS).repartitionByRange(DAY, PICKUP, DROPOFF, "PULocationID", "DOLocationID")
+    return latest(ranges).sortWithinPartitions(DAY, *[c for c in IDENTITY if c != DAY])
+
+
 def write_partitioned(
     df: DataFrame,
     path: str,
     mode: str = "append",
     observation: Observation | None = None,
+    unique: bool = False,
 ) -> None:
     """Write serving rows as Snappy Parquet, one folder per pickup day.
 
+    With ``unique``, only the newest row of each identity is written.
+
     With ``observation``, the rows written are counted under ``rows`` in the write's final
     stage, whose task results count once even when tasks or executors are lost and rerun.
     """
-    laid_out = _layout(df)
+    laid_out = _latest_layout(df) if unique else _layout(df)
     if observation is not None:
         laid_out = laid_out.observe(observation, F.count(F.lit(1)).alias("rows"))
     laid_out.write.mode(mode).option("compression", "snappy").partitionBy(DAY).parquet(path)
@@ -223,7 +237,7 @@ class ServingTable:
         elif isinstance(days, DataFrame):
             # at most one entry per calendar day; fixed before any file changes
             days = [r[0] for r in days.select(DAY).distinct().collect()]
-        self.rewrite(latest, days, unique=True)
+        self.rewrite(lambda rows: rows, days, unique=True)
         return self.read(final=False)
 
     def rewrite(
@@ -232,14 +246,14 @@ class ServingTable:
         """Replace the rows of chosen day partitions (all by default) by ``change`` of them.
 
         ``change`` must leave every row on its day. Only the chosen days are read and replaced;
-        a day that it leaves without rows keeps a file that holds none. With ``unique``, the
-        changed rows hold one row per identity, and the days are logged as compacted.
+        a day that it leaves without rows keeps a file that holds none. With ``unique``, only the
+        newest of the changed rows of each identity stays, and the days are logged as compacted.
         """
         days = None if days is None else sorted(set(days))
         if days == []:
             return
         with fs.exclusive(self.spark, self.lock_path):
-            self._replace(change(self._on(days)), dynamic=True, label="rewrite", days=days)
+            self._replace(change(self._on(days)), dynamic=True, label="rewrite", days=days, unique=unique)
             self._refresh()
             if unique:
                 self._log_clean(self._on(days))
@@ -268,31 +282,33 @@ class ServingTable:
     def replace(self, df: DataFrame, deduplicated: bool = False) -> DataFrame:
         """Replace the whole table with ``df``, staged completely before the old rows go.
 
-        With ``deduplicated``, ``df`` holds one row per identity and every day is logged as
-        clean.
+        With ``deduplicated``, only the newest row of each identity in ``df`` is written and every
+        day is logged as clean.
         """
         with fs.exclusive(self.spark, self.lock_path):
             if fs.exists(self.spark, self.compaction_log_path):
                 # Cleared first: after a crash, no entry may describe rows that are gone.
                 self._compaction_log().limit(0).write.mode("overwrite").parquet(self.compaction_log_path)
-            self._replace(df, dynamic=False, label="rebuild")
+            self._replace(df, dynamic=False, label="rebuild", unique=deduplicated)
             self._refresh()
             if deduplicated:
                 self._log_clean(self.read(final=False))
         return self.read(final=False)
 
-    def _replace(self, df: DataFrame, dynamic: bool, label: str, days: list[date] | None = None) -> None:
+    def _replace(
+        self, df: DataFrame, dynamic: bool, label: str, days: list[date] | None = None, unique: bool = False
+    ) -> None:
         """Write ``df`` to a stage, then replace table partitions from the stage.
 
         The stage is a complete copy of the new partitions, written before the table is
         touched, so a failure while computing them leaves the table as it was. If replacing
         fails, the stage is kept and named in the error, so the table can be restored from
         it; after success it is removed. ``days`` are partitions to empty if ``df`` has no row
-        for them.
+        for them. With ``unique``, one row per identity is written.
         """
         stage = fs.scratch_dir(self.spark, f"stage-{label}")
         try:
-            write_partitioned(df, stage, mode="errorifexists")
+            write_partitioned(df, stage, mode="errorifexists", unique=unique)
         except Exception:
             if fs.exists(self.spark, stage):
                 fs.delete_created(self.spark, stage)

@@ -3,7 +3,7 @@
 import pytest
 
 from cabmetrics.plans import dashboard, enrichment, serving
-from cabmetrics.sources.table import ServingTable
+from cabmetrics.sources.table import ServingTable, _latest_layout
 
 
 def _plan(df) -> str:
@@ -80,3 +80,10 @@ def test_time_range_prunes_day_partitions(spark, data_dir, workdir):
 def test_leaderboard_is_a_top_k(spark, data_dir):
     df = dashboard.dimension_leaderboard(spark, f"{data_dir}/sf0.001")
     assert "TakeOrderedAndProject" in df._jdf.queryExecution().sparkPlan().toString()
+
+
+def test_deduplicating_writes_shuffle_once(spark, data_dir):
+    stored = serving.Warehouse(spark, f"{data_dir}/sf0.001").stored
+    plan = _plan(_latest_layout(stored))
+    assert plan.count("Exchange") == 1 and "Exchange rangepartitioning" in plan
+    assert sorted(_latest_layout(stored).collect()) == sorted(serving.dedup_latest_version(spark, f"{data_dir}/sf0.001").collect())
