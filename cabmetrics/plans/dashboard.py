@@ -56,7 +56,8 @@ def borough_hour_summary(spark: SparkSession, root: str) -> DataFrame:
     """
     wh = Warehouse(spark, root)
     trips = enrich_for_serving(wh.trips, wh.lookup, version=0)
-    unique = trips.select(*IDENTITY).distinct()
+    # Equal rows are brought together first, so tasks that read much of a file don't hold all its rows as groups.
+    unique = trips.select(*IDENTITY).repartition(*IDENTITY).distinct()
     return VIEW.query(
         unique,
         ["total_trips_measure", "total_revenue_measure", "average_trip_duration_measure"],

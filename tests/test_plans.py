@@ -82,6 +82,14 @@ def test_leaderboard_is_a_top_k(spark, data_dir):
     assert "TakeOrderedAndProject" in df._jdf.queryExecution().sparkPlan().toString()
 
 
+@pytest.mark.parametrize(
+    "job, first", [(dashboard.borough_hour_summary, "tpep_pickup_datetime")]
+)
+def test_rows_are_shuffled_before_they_are_grouped(spark, data_dir, job, first):
+    before_shuffle = _plan(job(spark, f"{data_dir}/sf0.001")).split(f"Exchange hashpartitioning({first}")
+    assert len(before_shuffle) == 2 and f"Aggregate(keys=[{first}" not in before_shuffle[1]
+
+
 def test_deduplicating_writes_shuffle_once(spark, data_dir):
     stored = serving.Warehouse(spark, f"{data_dir}/sf0.001").stored
     plan = _plan(_latest_layout(stored))
