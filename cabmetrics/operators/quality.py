@@ -25,11 +25,12 @@ def file_quality_report(landed: DataFrame, valid_ids: DataFrame) -> DataFrame:
     ``landed`` has every column of the files plus ``source_file``; ``valid_ids`` holds the
     distinct zone ids that match a lookup row (``zone_id``). Identical rows are grouped once
     (one shuffle hashed on every column); since a row's flags depend only on its values, the
-    per-file counts then come from the groups, weighted by their copies.
+    per-file counts then come from the groups, weighted by their copies. Rows are shuffled before
+    they are grouped, so tasks that read much of a file don't hold all its rows as groups.
     """
     ids = valid_ids.select(F.col(ZONE_ID).alias("_zone_id"), F.lit(True).alias("_pu_match"))
     flagged = landed.join(ids, landed["PULocationID"] == ids["_zone_id"], "left").drop("_zone_id")
-    groups = flagged.groupBy(*flagged.columns).agg(F.count(F.lit(1)).alias("_copies"))
+    groups = flagged.repartition(*flagged.columns).groupBy(*flagged.columns).agg(F.count(F.lit(1)).alias("_copies"))
     p, d = F.col(PICKUP), F.col(DROPOFF)
     seconds = epoch_seconds(d) - epoch_seconds(p)
     return groups.groupBy(SOURCE_FILE).agg(

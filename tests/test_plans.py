@@ -2,7 +2,7 @@
 
 import pytest
 
-from cabmetrics.plans import dashboard, enrichment, serving
+from cabmetrics.plans import dashboard, enrichment, quality, serving
 from cabmetrics.sources.table import ServingTable, _latest_layout
 
 
@@ -83,7 +83,7 @@ def test_leaderboard_is_a_top_k(spark, data_dir):
 
 
 @pytest.mark.parametrize(
-    "job, first", [(dashboard.borough_hour_summary, "tpep_pickup_datetime")]
+    "job, first", [(dashboard.borough_hour_summary, "tpep_pickup_datetime"), (quality.file_quality_report, "VendorID")]
 )
 def test_rows_are_shuffled_before_they_are_grouped(spark, data_dir, job, first):
     before_shuffle = _plan(job(spark, f"{data_dir}/sf0.001")).split(f"Exchange hashpartitioning({first}")
