@@ -44,15 +44,16 @@ _SCHEMA = (
     "shard long, block long, start long, tokens long, doc_ids array<long>, doc_symbols binary, doc_tokens binary,"
     " first_rule long, rules binary, lengths binary, symbols binary"
 )
-_SLOTS = 1 << 20
 
 
 def _frequent_pairs(symbols: np.ndarray, at: np.ndarray, least: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The distinct pairs of neighbours that begin ``at`` some places ``least`` times or more: sorted,
     where they are, and which is where."""
     pairs = symbols[at].astype(np.uint64) << np.uint64(32) | symbols[at + 1]
-    slot = ((pairs * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(44)).view(np.int64)
-    likely = (np.bincount(slot, minlength=_SLOTS) >= least)[slot]  # never too few
+    # Few pairs are very frequent: a small table, which stays in the processor's cache, then rules out most others.
+    bits = 15 if least >= 256 else 20
+    slot = ((pairs * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(64 - bits)).view(np.int64)
+    likely = np.flatnonzero((np.bincount(slot, minlength=1 << bits) >= least)[slot])  # never too few
     values, which, counts = np.unique(pairs[likely], return_inverse=True, return_counts=True)
     frequent = counts >= least
     kept = frequent[which]
@@ -110,6 +111,21 @@ def expand(symbols: np.ndarray, first_rule: int, rules: np.ndarray) -> np.ndarra
     return symbols
 
 
+def expand_block(symbols: np.ndarray, first_rule: int, rules: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """Token ids of all symbols of a block. Each rule is expanded once and copied to its places."""
+    expanded = expand(rules.ravel(), first_rule, rules)
+    begins = np.cumsum(lengths, dtype=np.int64) - lengths
+    is_rule = symbols >= first_rule
+    used = symbols[is_rule] - first_rule
+    taken = lengths[used].astype(np.int64)
+    size = np.ones(len(symbols), np.int64)
+    size[is_rule] = taken
+    ids = np.repeat(symbols, size)
+    shift = begins[used] - (np.cumsum(taken) - taken)
+    ids[np.repeat(is_rule, size)] = expanded[np.repeat(shift, taken) + np.arange(taken.sum())]
+    return ids
+
+
 def expand_slice(
     symbols: np.ndarray, first_rule: int, rules: np.ndarray, lengths: np.ndarray, start: int, stop: int
 ) -> np.ndarray:
@@ -189,7 +205,7 @@ def read_token_store(spark: SparkSession, path: str) -> DataFrame:
             for row in rows.to_pylist():
                 read = lambda name: np.frombuffer(row[name], "<u4")
                 tokens = read("doc_tokens").astype(np.int64)
-                ids = expand(read("symbols"), row["first_rule"], read("rules").reshape(-1, 2))
+                ids = expand_block(read("symbols"), row["first_rule"], read("rules").reshape(-1, 2), read("lengths"))
                 after = np.cumsum(tokens)
                 packed = ids.astype("<u4").tobytes()
                 yield pa.record_batch(

@@ -24,6 +24,9 @@ SLICE_BYTES = 1 << 22
 # Two white-space characters in a row, or the character that marks the units' ends.
 _NOT_SPLIT = r"[\s\x0b\x1c-\x1f\x{85}\p{Z}]{2}|\x00"
 
+# A capital with an accent of its own: accents may join with small letters only, so it can't be made small before.
+_ACCENTED_CAPITAL = r"[A-Z]\p{M}"
+
 # Marks that form one token candidate after a word (an apostrophe may start a contraction).
 _MARKS = "!#$%&()*+,-./:;<=>?@[]^_{|}~"
 
@@ -109,15 +112,17 @@ def encode_units(lists: pa.ListArray, encode: Callable[[list[str]], list[bytes]]
 def encode_texts(texts: pa.Array, memory: Memory, *, drops_space: bool = False) -> list[bytes]:
     """Packed 32-bit ids of each text, given a memory of the ids of units.
 
-    With ``drops_space`` the tokenizer gives white space no ids; otherwise a word takes the
-    one space before it. Null texts count as empty.
+    With ``drops_space`` the tokenizer gives white space no ids and ignores case; otherwise a word takes
+    the one space before it. Null texts count as empty.
     """
     recall = lambda units: [memory[unit] if unit else b"" for unit in units]
     encoded: list[bytes] = []
     for part in slices(texts):
         whole = []
         if drops_space:
-            lists = pc.split_pattern(pc.replace_substring(part, "\n", " "), " ")
+            # Words that differ only in case are then looked up once.
+            small = pc.if_else(pc.match_substring_regex(part, _ACCENTED_CAPITAL), part, pc.ascii_lower(part))
+            lists = pc.split_pattern(pc.replace_substring(small, "\n", " "), " ")
         else:
             not_split = pc.match_substring_regex(part, _NOT_SPLIT)
             whole = np.flatnonzero(not_split.to_numpy(zero_copy_only=False)).tolist()

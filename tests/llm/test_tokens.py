@@ -8,7 +8,7 @@ from tokenizers import Tokenizer
 
 from cabmetrics.llm.byte_bpe import SPLIT_PATTERN, ByteBpe, PerfectHash
 from cabmetrics.llm.packing import pack_documents
-from cabmetrics.llm.token_store import compress, expand, expand_slice, read_token_store, write_token_store
+from cabmetrics.llm.token_store import compress, expand, expand_block, expand_slice, read_token_store, write_token_store
 from cabmetrics.llm.tokens import UnitTokenizer
 
 
@@ -111,3 +111,27 @@ def test_store_keeps_null_and_negative_ids(spark, tokenizers_dir, workdir):
     write_token_store(docs, f"{tokenizers_dir}/word_bpe_49k.json", f"{workdir}/ids")
     stored = read_token_store(spark, f"{workdir}/ids").orderBy("start").collect()
     assert [(r["doc_id"], r["start"], r["n_tokens"]) for r in stored] == [(None, 0, 2), (-1, 2, 2), (0, 4, 1)]
+
+
+def test_words_that_differ_in_case_are_looked_up_once(tokenizers_dir):
+    path = f"{tokenizers_dir}/word_bpe_49k.json"
+    with open(path, "rb") as f:
+        tokenizer = UnitTokenizer(f.read())
+    whole = Tokenizer.from_file(path)
+    # The last two hold capitals with accents that join with small letters only.
+    texts = ["Harbour harbour HARBOUR", "hArbour \u00c9t\u00e9 \u00e9t\u00e9", "H\u0331arbour T\u0308 J\u030c", "W\u030a x\u0323Y\u030a"]
+    found = [_ids(ids) for ids in tokenizer.encode_all(pa.array(texts))]
+    assert found == [whole.encode(text, add_special_tokens=False).ids for text in texts]
+    looked_up = []
+    tokenizer._memory._compute = lambda unit: looked_up.append(unit) or b""
+    tokenizer.encode_all(pa.array(["Lantern lantern LANTERN"]))
+    assert looked_up == ["lantern"]
+
+
+def test_whole_blocks_expand_to_their_ids():
+    rng = np.random.default_rng(5)
+    for ids in (np.tile(np.arange(3, 40, dtype=np.uint32), 300), rng.integers(0, 9, 20_000).astype(np.uint32)):
+        ends = np.arange(1, len(ids) + 1) % 1000 == 0
+        ends[-1] = True
+        symbols, _, first_rule, rules, lengths = compress(ids, ends)
+        assert (expand_block(symbols, first_rule, rules, lengths) == ids).all()
