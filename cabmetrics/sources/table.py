@@ -26,6 +26,10 @@ from cabmetrics.sources import fs
 # Without adaptive execution, each day is spread over this many hash buckets of the identity.
 DAY_SPREAD_WITHOUT_AQE = 16
 
+# Days are balanced over this many partitions at most. Beyond 200, Spark by default holds all rows that a task reads in
+# memory, to sort them by partition.
+MOST_DAY_PARTITIONS = 200
+
 
 def _layout(df: DataFrame) -> DataFrame:
     """Rows ready for a day-partitioned write: balanced by day, sorted by identity.
@@ -38,7 +42,8 @@ def _layout(df: DataFrame) -> DataFrame:
     rest = [c for c in IDENTITY if c != DAY]
     rows = df.select(*SERVING_COLUMNS)
     if str(rows.sparkSession.conf.get("spark.sql.adaptive.enabled", "true")).lower() == "true":
-        rows = rows.hint("rebalance", DAY)
+        partitions = min(MOST_DAY_PARTITIONS, int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+        rows = rows.hint("rebalance", partitions, DAY)
     else:
         bucket = F.pmod(F.xxhash64(*rest), F.lit(DAY_SPREAD_WITHOUT_AQE))
         rows = rows.repartition(F.col(DAY), bucket)

@@ -1,9 +1,13 @@
 """Physical plan properties that keep the jobs cheap at scale."""
 
+import re
+
 import pytest
+from pyspark.sql import functions as F
 
 from cabmetrics.plans import dashboard, enrichment, quality, serving
-from cabmetrics.sources.table import ServingTable, _latest_layout
+from cabmetrics.schema import DAY, SERVING_SCHEMA
+from cabmetrics.sources.table import ServingTable, _latest_layout, _layout
 
 
 def _plan(df) -> str:
@@ -95,3 +99,15 @@ def test_deduplicating_writes_shuffle_once(spark, data_dir):
     plan = _plan(_latest_layout(stored))
     assert plan.count("Exchange") == 1 and "Exchange rangepartitioning" in plan
     assert sorted(_latest_layout(stored).collect()) == sorted(serving.dedup_latest_version(spark, f"{data_dir}/sf0.001").collect())
+
+
+def test_appended_rows_are_not_held_in_memory_by_many_shuffle_partitions(spark):
+    days = spark.range(9).select(F.date_add(F.lit("2024-01-01").cast("date"), F.col("id").cast("int")).alias(DAY))
+    rows = days.select(DAY, *[F.lit(None).cast(f.dataType).alias(f.name) for f in SERVING_SCHEMA.fields if f.name != DAY])
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "400")
+    try:
+        plan = _plan(_layout(rows))
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert re.findall(r"hashpartitioning\(pickup_datetime#\d+, (\d+)\)", plan) == ["200"]
