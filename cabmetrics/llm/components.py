op4_near_duplicates: compare documents once, not once for every read of the links

Symptom: finding near-duplicate documents took 982 CPU seconds per GB of text, most of them in Python.
Evidence: the search for connected components reads its links five times in its first round, and each read compared the documents anew. Over 0.51 GB the comparison of sketches took 1.85 million rows and 168 task seconds in one stage and another 42 task seconds in the next; the comparison of full sets was repeated in the same way.
Fix: the links that both comparisons find, two numbers each, are written to the scratch folder before components are searched.
Effect: at 0.6 GB of input CPU 1588 -> 885 s, shuffle 2.99 -> 1.91 GB, spill 0.00 -> 0.00 GB, read 1.90 -> 1.63 GB, longest task 43 -> 30 s, peak JVM execution memory of a task 162 -> 162 MB; at 6 GB of input CPU 16426 -> 6231 s, shuffle 36.05 -> 22.20 GB, spill 0.00 -> 0.00 GB, read 18.93 -> 16.25 GB, longest task 101 -> 70 s, peak JVM execution memory of a task 340 -> 340 MB; with hot keys, at 0.6 GB of input CPU 6374 -> 1794 s, shuffle 3.07 -> 1.69 GB, spill 0.00 -> 0.00 GB, read 0.77 -> 0.63 GB, longest task 106 -> 81 s, peak JVM execution memory of a task 192 -> 154 MB.

@@ -18,7 +18,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     """``node`` and ``component_id``, the least node reachable, for every node in ``links``.
 
     ``links`` has two columns of longs; direction, repeats and self-links do not matter, and
-    links with a null end are ignored.
+    links with a null end are ignored. They are read several times, so links that are costly to
+    compute should be stored first.
     """
     spark = links.sparkSession
     a, b = links.columns

@@ -193,8 +193,10 @@ def near_duplicate_groups(
             if links:
                 yield links
 
-    candidates = arrange_meetings(listed, "list", "doc_id", BLOCK_ROWS).mapInArrow(cluster, _LINKS)
-    clusters = connected_components(candidates)
+    # Links are read several times, and comparing sets costs far more than storing what it finds.
+    path = scratch_dir(spark, "candidate-links")
+    arrange_meetings(listed, "list", "doc_id", BLOCK_ROWS).mapInArrow(cluster, _LINKS).write.parquet(path)
+    clusters = connected_components(spark.read.parquet(path))
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         memory = _words_memory()
@@ -218,8 +220,9 @@ def near_duplicate_groups(
     path = scratch_dir(spark, "clustered-sets")
     members.mapInArrow(sets, "doc_id long, cluster long, shingles binary").write.parquet(path)
     full = spark.read.parquet(path)
-    links = arrange_meetings(full, "cluster", "doc_id", BLOCK_ROWS).mapInArrow(verify, _LINKS)
-    connected = connected_components(links)
+    path = scratch_dir(spark, "near-links")
+    arrange_meetings(full, "cluster", "doc_id", BLOCK_ROWS).mapInArrow(verify, _LINKS).write.parquet(path)
+    connected = connected_components(spark.read.parquet(path))
 
     named = leaders.select("name1", "name2", F.col("doc_id").alias("node")).join(connected, "node", "left").select(
         "name1", "name2", F.coalesce("component_id", "node").alias("component_id")

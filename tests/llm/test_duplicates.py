@@ -5,6 +5,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from cabmetrics.llm import near_duplicates
 from cabmetrics.llm.near_duplicates import near_duplicate_groups, spanning_links
 from cabmetrics.llm.repeated_passages import remove_repeats, replace_texts
 from cabmetrics.llm.vector_links import link_vectors
@@ -52,6 +53,21 @@ def test_near_duplicates_equal_brute_force(spark, odd_docs, no_docs):
     assert near_duplicate_groups(no_docs).collect() == []
 
 
+def test_documents_are_compared_once(spark, monkeypatch):
+    """The search for components reads its links several times, so they must not be computed anew each time."""
+    plans = []
+
+    def noted(links):
+        plans.append(links._jdf.queryExecution().toString())
+        return connected_components(links)
+
+    connected_components = near_duplicates.connected_components
+    monkeypatch.setattr(near_duplicates, "connected_components", noted)
+    docs = spark.createDataFrame(list(enumerate(_copies())), "doc_id long, text string")
+    assert near_duplicate_groups(docs).where("doc_id <> component_id").count() > 0
+    assert len(plans) == 2 and not any("MapInArrow" in plan for plan in plans)
+
+
 def test_links_of_a_large_group_grow_with_its_rows():
     """Two groups dealt into five blocks; within a group, rows of the same parity are alike, and two others."""
     ids = np.arange(100, 160)
