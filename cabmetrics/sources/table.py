rebuild_serving_table: sort staged rows in small parts when replacing days

Symptom: rebuilding the serving table spilled 590 MB to disk for 239 MB of landed trips (11.1 million rows, 128 MB of files a task, 200 shuffle partitions, 8 tasks in a heap of 6.3 GB).
Evidence: all of the spill was in the step that copies the staged rows into the table. A write to day partitions sorts each task's rows by day, and its 8 tasks held 1.4 million rows each on average.
Fix: the stage is read through a session with the same settings whose tasks take at most 16 MB of files. Compaction, backfills and other rewrites share this step.
Effect: at 1 GB of input CPU 1665 -> 1057 s, shuffle 3.34 -> 3.34 GB, spill 1.73 -> 0.00 GB, read 3.16 -> 3.16 GB, longest task 38 -> 14 s, peak JVM execution memory of a task 906 -> 638 MB; at 6 GB of input CPU 6897 -> 6493 s, shuffle 19.97 -> 19.97 GB, spill 11.18 -> 0.00 GB, read 17.28 -> 17.27 GB, longest task 48 -> 33 s, peak JVM execution memory of a task 1208 -> 1208 MB; with hot keys, at 1 GB of input CPU 1644 -> 1510 s, shuffle 3.24 -> 3.24 GB, spill 1.68 -> 0.00 GB, read 3.16 -> 3.16 GB, longest task 36 -> 22 s, peak JVM execution memory of a task 906 -> 671 MB.

@@ -30,6 +30,23 @@ DAY_SPREAD_WITHOUT_AQE = 16
 # memory, to sort them by partition.
 MOST_DAY_PARTITIONS = 200
 
+# Bytes of stored files for each task that holds all rows it reads.
+HELD_BYTES = 16 << 20
+
+
+def reading_small_parts(spark: SparkSession) -> SparkSession:
+    """A session with the settings of ``spark`` whose tasks read at most ``HELD_BYTES`` of files each.
+
+    Stored rows take many times their file size in memory. A task that sorts or groups the rows it reads
+    would otherwise hold those of 128 MB of files, and spill them to disk.
+    """
+    session = spark.newSession()
+    for key, value in spark.conf.getAll.items():
+        if session.conf.get(key, None) != value:
+            session.conf.set(key, value)
+    session.conf.set("spark.sql.files.maxPartitionBytes", str(HELD_BYTES))
+    return session
+
 
 def _layout(df: DataFrame) -> DataFrame:
     """Rows ready for a day-partitioned write: balanced by day, sorted by identity.
@@ -318,7 +335,8 @@ class ServingTable:
             if fs.exists(self.spark, stage):
                 fs.delete_created(self.spark, stage)
             raise
-        staged = self.spark.read.schema(SERVING_SCHEMA).parquet(stage)
+        # A write to day partitions sorts the rows of each task by day.
+        staged = reading_small_parts(self.spark).read.schema(SERVING_SCHEMA).parquet(stage)
         filled = set(fs.list_names(self.spark, stage, f"{DAY}=*"))
         emptied = [name for name in (f"{DAY}={day}" for day in days or []) if name not in filled]
         try:

@@ -11,7 +11,7 @@ from cabmetrics.operators.enrich import enrich_for_serving
 from cabmetrics.plans import upkeep
 from cabmetrics.schema import IDENTITY
 from cabmetrics.sources import fs
-from cabmetrics.sources.table import ServingTable, copy_partitioned
+from cabmetrics.sources.table import HELD_BYTES, ServingTable, copy_partitioned, reading_small_parts
 from cabmetrics.sources.zones import zone_lookup, zone_names
 
 JAN_1, JAN_2, JAN_3 = date(2013, 1, 1), date(2013, 1, 2), date(2013, 1, 3)
@@ -109,6 +109,30 @@ def test_staged_rows_are_not_shuffled_again(spark, loaded, workdir, monkeypatch)
     assert len(plans) == 1 and "Exchange" not in plans[0] and "Sort" not in plans[0]
 
 
+def test_staged_rows_are_sorted_in_small_parts(loaded, monkeypatch):
+    sizes = []
+
+    def copied(staged, path, dynamic):
+        sizes.append(staged.sparkSession.conf.get("spark.sql.files.maxPartitionBytes"))
+        copy_partitioned(staged, path, dynamic)
+
+    monkeypatch.setattr("cabmetrics.sources.table.copy_partitioned", copied)
+    loaded.compact()
+    assert sizes == [str(HELD_BYTES)]
+
+
+def test_reading_small_parts_keeps_other_settings(spark):
+    size = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("fs.example.key", "made up")
+    try:
+        session = reading_small_parts(spark)
+    finally:
+        spark.conf.unset("fs.example.key")
+    assert session.conf.get("fs.example.key") == "made up"
+    assert session.conf.get("spark.sql.shuffle.partitions") == spark.conf.get("spark.sql.shuffle.partitions")
+    assert spark.conf.get("spark.sql.files.maxPartitionBytes") == size
+
+
 def test_load_changes_count_copies(spark, loaded, workdir):
     rows = loaded.read(final=False)
     later = rows.where("pickup_datetime <> DATE'2013-01-03'").distinct().withColumn("_version", F.lit(200).cast("long"))
